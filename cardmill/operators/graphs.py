@@ -1,0 +1,86 @@
+"""Connected components and reachability. Both take a number of passes logarithmic in the longest chain."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmill.functions.columns import flag_not_null, tally
+from cardmill.operators.groups import summarize
+from cardmill.operators.joins import join_on
+from cardmill.operators.shaping import add_constants, project, stack
+from cardmill.operators.skew import HotKeys, find_hot_keys
+from cardmill.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that two-column ``links`` tie to another, in either direction.
+
+    A component is named after an arbitrary one of its nodes. This is randomised contraction (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020): every node merges into whichever of itself
+    and its neighbours has the least hash, which shrinks any graph by a constant factor per pass.
+    """
+    forward = links.toDF("node", "other")
+    edges = _simple(stack([forward, project(forward, node="other", other="node")]))
+    components = project(edges, "node", component="node").limit(0)
+    merges: list[tuple[DataFrame, HotKeys]] = []
+    while not edges.isEmpty():
+        leaders, hot = _leaders(edges, seed=len(merges)), find_hot_keys(edges, "node")
+        merges.append((leaders, hot))
+        for _end in ("node", "other"):
+            edges = project(join_on(edges, leaders, "node", hot_left=hot), node="other", other="leader")
+        edges = _simple(edges)
+
+    for leaders, hot in reversed(merges):
+        onward = join_on(leaders, components.withColumnRenamed("node", "leader"), "leader", "left", hot_left=hot)
+        components = project(onward, "node", component=F.coalesce("component", "leader"))
+    return components
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("other")).distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    candidates = project(edges, "node", candidate=F.explode(F.array("node", "other")))
+    return materialize(summarize(candidates, "node", leader=F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))))
+
+
+def reach(links: DataFrame) -> DataFrame:
+    """For every ``source`` of two-column directed ``links``: its ``direct`` and all its ``reached`` nodes,
+    and the ``steps`` of the shortest way to the farthest. A node never counts as reaching itself.
+
+    Exact counts need the pairs that reach each other, so their number is kept down: a node with one way in
+    and none out is only counted on its parent. A hub with a million such leaves then costs one row.
+    """
+    links = materialize(links.toDF("source", "target").where(F.col("source") != F.col("target")).distinct())
+    ends = [project(links, "target", parent="source"), project(links, target="source")]
+    nodes = materialize(summarize(stack(ends), "target", links=F.count("*"), parent=F.max("parent")))
+    is_leaf = (F.col("links") == 1) & F.col("parent").isNotNull()
+    leaves = summarize(nodes.where(is_leaf), F.col("parent").alias("target"), leaves=F.count("*"))
+
+    inner = join_on(links, nodes.where(~is_leaf).select("target"), "target", hot_left=find_hot_keys(links, "target"))
+    paths = _shortest_paths(inner)
+    beyond = join_on(paths, leaves, "target", "left", hot_left=find_hot_keys(paths, "target"))
+    steps = F.col("steps")
+    return summarize(
+        stack([beyond, project(leaves, "leaves", source="target", steps=F.lit(0))]),
+        "source",
+        direct=F.count_if(steps == 1) + tally("leaves", where=steps == 0),
+        reached=F.count_if(steps > 0) + tally("leaves"),
+        steps=F.max(steps + flag_not_null("leaves")),
+    )
+
+
+def _shortest_paths(links: DataFrame) -> DataFrame:
+    """``(source, target, steps)`` for every pair with a way between them.
+
+    With all ways of up to n steps known, a way of up to 2n is one of exactly n followed by a known one.
+    """
+    paths, known = materialize(add_constants(links, steps=1)), 1
+    while not (longest := project(paths.where(F.col("steps") == known), "source", via="target")).isEmpty():
+        onward = project(paths, "target", via="source", steps=F.col("steps") + known)
+        longer = join_on(longest, onward, "via", hot_left=find_hot_keys(longest, "via"), hot_right=find_hot_keys(onward, "via"))
+        found = stack([paths, longer.where(F.col("source") != F.col("target"))])
+        paths, known = materialize(summarize(found, "source", "target", steps=F.min("steps"))), 2 * known
+    return paths
