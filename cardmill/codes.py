@@ -18,12 +18,14 @@ ACTIVE = "A"
 YES = "S"
 CARD_ACTIVE = "ATIVO"
 
-# Insurance: the statuses of a live enrolment, the product codes, and the form field that names the holder.
+# Insurance: the statuses of a live enrolment, the product codes, and the codes of the form fields.
 LIVE_ENROLMENT_STATUSES = ("ATIVA", "PENDENTE_CONFIRMACAO_PROVEDOR", "INCONSISTENTE")
 INSURANCE_PRODUCTS = (1, 2, 3, 4, 5)
 INVOICE_PROTECTION_PRODUCTS = (1, 2)
 DENTAL_PRODUCT = 3
 HOLDER_TAX_ID_FIELD = "contratante.dadosPessoais.cpf"
+PREMIUM_FIELD = "plano.valorPremio"
+SALES_CHANNEL_FIELD = "venda.canal"
 
 # The birth date that is typed in when the real one is unknown.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)

@@ -10,6 +10,7 @@ from cardmill.functions.columns import ColumnOrName, as_column
 
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
+AMOUNT_PATTERN = r"\A[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
@@ -18,6 +19,11 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """One amount divided by another, or null if that is 0. Dividing decimals would keep only a few places."""
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+
+
 def fill_from(number: ColumnOrName, fallback: ColumnOrName) -> Column:
     """The number, or the fallback where it is null or NaN. Zero is a value, not a gap."""
     number = as_column(number)
@@ -32,3 +38,9 @@ def fill_zero(number: ColumnOrName) -> Column:
 def round_money(amount: ColumnOrName) -> Column:
     """The amount rounded to cents, halves to even."""
     return F.bround(amount, 2).cast(MONEY)
+
+
+def parse_money(text: ColumnOrName) -> Column:
+    """An amount typed as ``12``, ``12.5`` or ``12,50``, with or without outer spaces; anything else is null."""
+    number = F.translate(F.trim(text), ",", ".")
+    return F.when(number.rlike(AMOUNT_PATTERN), number.try_cast(MONEY))

@@ -16,4 +16,6 @@ def dependent_reach(spark: SparkSession, source: str) -> DataFrame:
     """How many persons each holder stands behind, directly and through active dependants' own accounts."""
     dependents = unnest(Warehouse(spark, source).read("accounts"), "dependentes", "nu_cpf_cnpj")
     links = dependents.where(F.col("fl_status") == ACTIVE).select(non_empty("nu_cpf_cnpj"), non_empty("nu_cpf"))
-    return project(reach(links), id_pessoa="source", direct_persons="direct", reached_persons="reached", max_steps="steps")
+    return project(
+        reach(links), id_pessoa="source", direct_persons="direct", reached_persons="reached", max_steps="steps"
+    )

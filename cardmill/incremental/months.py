@@ -51,9 +51,7 @@ class InvoiceStatusTable:
         return self._table.read()
 
     def _rows(self, month: date | None = None) -> DataFrame:
-        status = invoice_status(self._warehouse, month)
-        # Rebalancing gives a month as many files as its size calls for, not one per task and not just one.
-        return status.withColumn("year_month", year_month_key("dt_vencimento_fatura")).hint("rebalance", "year_month")
+        return invoice_status(self._warehouse, month).withColumn("year_month", year_month_key("dt_vencimento_fatura"))
 
 
 class AccountBilling:

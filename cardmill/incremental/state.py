@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import new_rows
-from cardmill.operators.shaping import add_constants, conform, stack
+from cardmill.operators.joins import join_on, new_rows
+from cardmill.operators.shaping import conform, stack
 from cardmill.sources.schemas import BOOLEAN, extended
 from cardmill.sources.tables import LOAD, ParquetTable
 
@@ -61,10 +61,16 @@ class KeyedTable:
         self._schema = schema
         self._keys = keys
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later merges don't show in the result."""
+    def read(self, sharing_keys_with: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the rows that agree with some frame in the key columns that it has.
+
+        Narrowing comes before the loads are merged, so a few keys cost a scan of the table but no shuffle.
+        """
         loads = self._changes.loads()
         rows = self._changes.read_loads(loads)
+        if sharing_keys_with is not None:
+            keys = [key for key in self._keys if key in sharing_keys_with.columns]
+            rows = join_on(rows, sharing_keys_with.select(*keys).distinct(), keys, "semi", nulls_match=True)
         if len(loads) > 1:
             values = [name for name in self._changes.schema.names if name not in self._keys]
             rows = summarize(rows, *self._keys, **{name: F.max_by(name, LOAD) for name in values})
@@ -75,13 +81,13 @@ class KeyedTable:
         loads = self._changes.loads()
         if len(loads) >= MAX_UNMERGED_LOADS:
             self._changes.replace(self.read().withColumn(DELETED, F.lit(False)), loads[-1].label)
-        self._changes.append(changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False)), label)
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        self._changes.append(changes, label)
 
     def combined_with(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """For each key in ``rows``, aggregates over those rows together with the key's stored row."""
-        both = stack([self.read(), add_constants(rows, _touched=True)])
-        combined = summarize(both, *self._keys, **aggregates, _touched=F.max("_touched"))
-        return combined.where("_touched").drop("_touched")
+        return summarize(stack([self.read(sharing_keys_with=rows), rows]), *self._keys, **aggregates)
 
     def catch_up(self, log: UniqueLog, changes_from: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the changes that follow from the rows which the log has gained since the last call.

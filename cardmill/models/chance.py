@@ -4,54 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = "_features"
 
-# Categories are hashed into this many slots, so the model's size doesn't grow with the data.
-CATEGORY_SLOTS = 4096
-
-# The ridge penalty weighs as much as this many rows. It tames rare categories and fades as the data grow.
+# The ridge penalty weighs as much as this many rows. It keeps small fits finite and fades as the data grow.
 PRIOR_ROWS = 5.0
 
-MAX_ITERATIONS = 40
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 SCORE_DECIMALS = 6
 
 
-def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Sequence[str] = ()) -> DataFrame:
-    """Add the feature vector. Numbers should be of about unit scale; a null counts as 0."""
-    vector = array_to_vector(F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers)))
-    if not categories:
-        return rows.withColumn(FEATURES, vector)
-    sized = vector.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(numbers)}})
-    hasher = FeatureHasher(
-        inputCols=list(categories), categoricalCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS
-    )
-    assembler = VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol=FEATURES)
-    return assembler.transform(hasher.transform(rows.select("*", sized))).drop("_numbers", "_hashed")
+def with_features(rows: DataFrame, signals: Sequence[Column]) -> DataFrame:
+    """Add the feature vector. Signals should be of about unit scale; a null counts as 0."""
+    numbers = (F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in signals)
+    return rows.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
 
 
 def with_learned_chance(rows: DataFrame, examples: DataFrame, label: str) -> DataFrame:
     """Add a ``score``: the chance that ``label`` is 1, as learned from ``examples``.
 
-    Both frames come from ``with_features``. The examples are read several times, so they should be stored.
-    If they don't show both outcomes there is nothing to learn, and every row gets their smoothed rate.
+    Both frames come from ``with_features``. With few features, Newton's method converges in a handful of
+    passes over the examples, so the scores don't depend on the order of the rows. If the examples don't show
+    both outcomes there is nothing to learn, and every row gets their smoothed rate.
     """
     count, positive = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positive in (0, count):
         return rows.withColumn("score", F.lit((positive + 1) / (count + 2)))
-    regression = LogisticRegression(
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         featuresCol=FEATURES,
         labelCol=label,
+        predictionCol="score",
         regParam=PRIOR_ROWS / count,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    scored = regression.fit(examples).transform(rows)
-    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score"))
+    return regression.fit(examples).transform(rows).withColumn("score", F.round("score", SCORE_DECIMALS))

@@ -34,7 +34,8 @@ def late_payment_model(spark: SparkSession, source: str, run_date: date = DEFAUL
     hot = find_hot_keys(invoices, *ACCOUNT_MONTH)
     described = materialize(join_on(invoices, _track_records(invoices), ACCOUNT_MONTH, hot_left=hot))
     examples = with_features(described, _signals())
-    scored = with_learned_chance(examples.where(F.col("month") == month), examples.where(F.col("month") < month), "late")
+    is_past = F.col("month") < month
+    scored = with_learned_chance(examples.where(~is_past), examples.where(is_past), "late")
     return scored.select("id_fatura", "id_conta", "late", "score")
 
 

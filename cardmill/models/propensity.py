@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cardmill.functions.dates import days_before, parse_date
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.models.chance import with_features, with_learned_chance
 from cardmill.operators.groups import summarize
+from cardmill.operators.joins import join_dimension
 from cardmill.operators.shaping import project, stack
 from cardmill.plans.insurance import insurance_holders, with_insurance_flags
 from cardmill.running import concurrently
@@ -21,6 +23,10 @@ from cardmill.sources.warehouse import Warehouse
 
 COMPANY = "J"
 
+# A product's or store's insured rate is pulled towards the overall one as if by this many more accounts.
+CATEGORIES = ("product", "store")
+PRIOR_ACCOUNTS = 40
+
 # Outside these bounds a monthly income or an age in years is taken for a typing error, and so for unknown.
 PLAUSIBLE_INCOME = (100, 50_000)
 PLAUSIBLE_AGE = (14, 110)
@@ -38,11 +44,21 @@ def insurance_propensity(
     Persons are dealt into folds, and each fold is scored by a model that has seen only the others. So a
     score never reflects the person's own insurance, and a high one on an uninsured account marks a prospect.
     """
-    warehouse = Warehouse(spark, source)
-    accounts = warehouse.read("accounts").select(
-        "id_conta", "nu_cpf_cnpj", "id_produto", "nm_origem_comercial", "vl_renda_titular"
-    )
-    flagged = with_insurance_flags(accounts, insurance_holders(warehouse.read("enrolments")))
+    accounts = materialize(_described_accounts(Warehouse(spark, source), run_date, folds))
+    described = accounts
+    for category in CATEGORIES:
+        tallies = F.array(*(_tally(F.col("fold") == fold) for fold in range(folds)))
+        by_value = summarize(accounts, category, **{f"{category}_folds": tallies})
+        described = join_dimension(described, by_value, category, nulls_match=True)
+    described = materialize(described)
+    scored = concurrently(spark, *(partial(_scored_fold, described, fold) for fold in range(folds)))
+    return stack(scored).select("id_conta", "insured", "score")
+
+
+def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> DataFrame:
+    columns = ("id_conta", "nu_cpf_cnpj", "id_produto", "nm_origem_comercial", "vl_renda_titular")
+    holders = insurance_holders(warehouse.read("enrolments"))
+    flagged = with_insurance_flags(warehouse.read("accounts").select(*columns), holders)
     customers = summarize(
         warehouse.read("customer_master"),
         "id_conta",
@@ -50,26 +66,48 @@ def insurance_propensity(
         company=F.max(flag_equals("fl_tipo_pessoa", COMPANY)),
     )
     person = F.coalesce(plain_tax_id("nu_cpf_cnpj"), "nu_cpf_cnpj", F.col("id_conta").cast("string"))
-    described = project(
+    return project(
         flagged.join(customers, "id_conta", "left"),
         "id_conta",
-        "id_produto",
         "company",
         insured="fl_possui_seguros",
+        product="id_produto",
         store=F.upper(F.trim("nm_origem_comercial")),
         income=_plausible(F.col("vl_renda_titular").cast("double"), PLAUSIBLE_INCOME),
         age=_plausible(days_before("born", run_date) / 365.25, PLAUSIBLE_AGE),
         fold=F.pmod(F.xxhash64(person), F.lit(folds)),
     )
+
+
+def _scored_fold(accounts: DataFrame, fold: int) -> DataFrame:
+    held_out = F.col("fold") == fold
+    count, insured = accounts.agg(_tally(~held_out)).first()[0]
     income, age = F.col("income"), F.col("age")
-    signals = [F.log(income / TYPICAL_INCOME), income.isNull(), (age - TYPICAL_AGE) / 10, age.isNull(), F.col("company")]
-    examples = with_features(materialize(described), signals, ["id_produto", "store"])
+    signals = [
+        F.log(income / TYPICAL_INCOME),
+        income.isNull(),
+        (age - TYPICAL_AGE) / 10,
+        age.isNull(),
+        F.col("company"),
+        *(_category_lift(category, fold, (insured + 1) / (count + 2)) for category in CATEGORIES),
+    ]
+    examples = with_features(accounts, signals)
+    return with_learned_chance(examples.where(held_out), examples.where(~held_out), "insured")
+
+
+def _category_lift(category: str, held_out: int, usual_rate: float) -> Column:
+    """How much more often than usual the accounts with the row's product or store are insured, as a logarithm.
+
+    It counts neither the held-out fold nor the row's own, so an example can't read its label from it.
+    """
+    others = F.filter(f"{category}_folds", lambda _, fold: (fold != held_out) & (fold != F.col("fold")))
+    accounts, insured = (F.aggregate(others[name], F.lit(0.0), lambda a, b: a + b) for name in ("accounts", "insured"))
+    return F.log((insured / usual_rate + PRIOR_ACCOUNTS) / (accounts + PRIOR_ACCOUNTS))
 
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        return with_learned_chance(examples.where(held_out), examples.where(~held_out), "insured")
 
-    return stack(concurrently(spark, score_fold, range(folds))).select("id_conta", "insured", "score")
+def _tally(counted: Column) -> Column:
+    insured = counted & (F.col("insured") == 1)
+    return F.struct(F.count_if(counted).alias("accounts"), F.count_if(insured).alias("insured"))
 
 
 def _plausible(value: Column, bounds: tuple[int, int]) -> Column:

@@ -43,7 +43,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     candidates = project(edges, "node", candidate=F.explode(F.array("node", "other")))
-    return materialize(summarize(candidates, "node", leader=F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))))
+    leader = F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate"))
+    return materialize(summarize(candidates, "node", leader=leader))
 
 
 def reach(links: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def _shortest_paths(links: DataFrame) -> DataFrame:
     paths, known = materialize(add_constants(links, steps=1)), 1
     while not (longest := project(paths.where(F.col("steps") == known), "source", via="target")).isEmpty():
         onward = project(paths, "target", via="source", steps=F.col("steps") + known)
-        longer = join_on(longest, onward, "via", hot_left=find_hot_keys(longest, "via"), hot_right=find_hot_keys(onward, "via"))
+        many_in, many_out = find_hot_keys(longest, "via"), find_hot_keys(onward, "via")
+        longer = join_on(longest, onward, "via", hot_left=many_in, hot_right=many_out)
         found = stack([paths, longer.where(F.col("source") != F.col("target"))])
         paths, known = materialize(summarize(found, "source", "target", steps=F.min("steps"))), 2 * known
     return paths

@@ -84,7 +84,7 @@ def join_attribute(
     The field dictionary narrows the values, by far the largest table, before they are shuffled.
     """
     chosen = join_dimension(values, fields.where(wanted).select(field_key), field_key)
-    return entities.join(chosen, entity_key)
+    return join_on(chosen, entities, entity_key, hot_left=find_hot_keys(values, entity_key))
 
 
 def flag_exists(

@@ -44,7 +44,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     A missing column is an error, and so is, under Spark's default ANSI mode, a value that can't be cast.
     """
     require_columns(rows, schema.names)
-    if rows.schema.simpleString() == schema.simpleString():
+    if rows.schema.toNullable() == schema:
         return rows
     return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
 

@@ -23,6 +23,7 @@ from cardmill.functions.money import MONEY
 from cardmill.operators.groups import summarize
 from cardmill.operators.shaping import add_constants, conform, project, unnest
 from cardmill.plans.insurance import insurance_holders
+from cardmill.sources.database import Database
 from cardmill.sources.schemas import DATE, ID, INT, LIMIT, TEXT, TIME, schema
 from cardmill.sources.warehouse import Warehouse
 
@@ -253,6 +254,11 @@ def run_extracts(warehouse: Warehouse, names: Iterable[str], run: ExtractRun) ->
     return {name: run_extract(warehouse, name, run) for name in names}
 
 
+def extract_key_pool(database: Database, table: str) -> DataFrame:
+    """The queue keys that a database sequence has allocated. They are state of the target, and not in the lake."""
+    return conform(database.read(table, split_by="id_fila"), schema(id_fila=ID))
+
+
 def extract_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The account attributes under the names that the card snapshot uses."""
     return run_extract(Warehouse(spark, source), "t_conta")

@@ -14,8 +14,9 @@ from cardmill.functions.dates import parse_date, parse_day_of_time, within_lookb
 from cardmill.functions.identifiers import is_tax_id, split_tax_id
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import add_constants, truncate_to_widths
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import HotKeys, find_hot_keys
 from cardmill.plans.contacts import top_phones
+from cardmill.running import concurrently
 from cardmill.sources.schemas import DATE, ID, TEXT, schema
 
 FEED_EXTRACTS = ("t_cliente_gold", "t_cliente_cadastro", "t_telefone")
@@ -85,20 +86,33 @@ def screen_new_customers(
     """
     master, registrations = extracts["t_cliente_gold"], extracts["t_cliente_cadastro"]
     is_recent = within_lookback(parse_day_of_time("dtainclusao"), run_date, lookback_days)
-    recent = registrations.where(F.coalesce(is_recent, present("dtainclusao"))).distinct()
+    recent = registrations.where(F.coalesce(is_recent, present("dtainclusao")))
     phones = top_phones(extracts["t_telefone"]).drop("fone_celular_1", "fone_celular_2")
-    many_masters, many_registrations = find_hot_keys(master, "id_conta"), find_hot_keys(registrations, "id_conta")
-    reachable = join_on(recent, phones, "id_conta", hot_left=many_registrations)
+    many_masters, many_registrations = concurrently(
+        master.sparkSession,
+        lambda: find_hot_keys(master, "id_conta"),
+        lambda: find_hot_keys(recent, "id_conta"),
+    )
+    reachable = join_on(recent.distinct(), phones, "id_conta", hot_left=many_registrations)
+    customers = with_master_rows(reachable, master, many_masters, many_registrations)
+    return add_constants(customers, data_selecao=run_date).withColumn("reason", _rejection_reason())
+
 
-    # The master is wide and mostly old, so its copies are removed after the join has narrowed it down,
-    # unless some account has so many rows that they would weigh on the join.
-    if many_masters:
+def with_master_rows(
+    recent: DataFrame, master: DataFrame, hot_in_master: HotKeys, hot_in_recent: HotKeys | None = None
+) -> DataFrame:
+    """Pair rows of recent accounts with each distinct master row of the account.
+
+    The master is wide and mostly old, so its copies are removed after the join has narrowed it down, unless
+    some account has so many rows that they would weigh on the join.
+    """
+    if hot_in_master:
         master = master.distinct()
-    customers = join_on(master, reachable, "id_conta", hot_left=many_masters, hot_right=many_registrations)
-    return add_constants(customers.distinct(), data_selecao=run_date).withColumn("reason", _rejection_reason())
+    return join_on(master, recent, "id_conta", hot_left=hot_in_master, hot_right=hot_in_recent).distinct()
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The candidates that go to quarantine."""
     return screened.where(present("reason"))
 
 

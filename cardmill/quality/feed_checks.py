@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.codes import FEED_LOOKBACK_DAYS
+from cardmill.codes import DEFAULT_RUN_DATE, FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import present
 from cardmill.functions.dates import daily_run_start
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import flag_exists
-from cardmill.operators.shaping import project, stack
+from cardmill.operators.shaping import conform, project, stack
 from cardmill.plans.activity import registration_days
-from cardmill.plans.feed import QUEUE_WIDTHS, bad_birth_date, bad_registration_time, bad_tax_id
+from cardmill.plans.extracts import ExtractRun, run_extracts
+from cardmill.plans.feed import (
+    FEED_EXTRACTS,
+    QUARANTINE_SCHEMA,
+    QUEUE_WIDTHS,
+    bad_birth_date,
+    bad_registration_time,
+    bad_tax_id,
+    rejected,
+    screen_new_customers,
+)
 from cardmill.sources.warehouse import Warehouse
 
 # The source columns that the feed parses, with the feed's own test for each.
@@ -34,6 +45,12 @@ def feed_input_validation(spark: SparkSession, source: str) -> DataFrame:
     return summarize(faults, "column_name", "id_conta", F.col("value").alias("bad_value"), row_count=F.count("*"))
 
 
+def customer_feed_rejects(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The rows that the run date's feed would quarantine and why, without delivering anything."""
+    extracts = run_extracts(Warehouse(spark, source), FEED_EXTRACTS, ExtractRun(run_date))
+    return conform(rejected(screen_new_customers(extracts, run_date)), QUARANTINE_SCHEMA)
+
+
 def width_overflow(spark: SparkSession, source: str) -> DataFrame:
     """The address values that are too long for the queue table, split into what is kept and what is lost."""
     widths = {NARROWED_COLUMNS[name]: width for name, width in QUEUE_WIDTHS.items()}

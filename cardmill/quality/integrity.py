@@ -60,9 +60,8 @@ def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
         rows = warehouse.read(table).where(present("id_conta"))
         return project(rows.groupBy(*rows.columns).count(), "id_conta", "count", table_name=F.lit(table))
 
-    accounts = summarize(
-        stack(map(versions, ACCOUNT_DETAIL_TABLES)), "table_name", "id_conta", rows=F.sum("count"), versions=F.count("*")
-    )
+    counted = stack(map(versions, ACCOUNT_DETAIL_TABLES))
+    accounts = summarize(counted, "table_name", "id_conta", rows=F.sum("count"), versions=F.count("*"))
     return summarize(
         stack([accounts, literal_rows(spark, table_name=ACCOUNT_DETAIL_TABLES)]),
         "table_name",

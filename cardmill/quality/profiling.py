@@ -54,7 +54,8 @@ def approx_frequent_values(spark: SparkSession, source: str, share: float = 0.00
         for table, names in WATCHED_COLUMNS.items()
     )
     # At most 1 / share values can each fill that share; twice as many leaves room for null and for error.
-    merged = summarize(sketches, "column_name", values=F.sum("values"), top=most_frequent("sketch", math.ceil(2 / share)))
+    leading = most_frequent("sketch", math.ceil(2 / share))
+    merged = summarize(sketches, "column_name", values=F.sum("values"), top=leading)
     entries = merged.select("column_name", "values", F.inline("top"))
     frequent = entries.where(present("item") & (F.col("count") >= share * F.col("values")))
     return project(frequent, "column_name", frequent_value="item", rows_estimate="count")
@@ -67,4 +68,5 @@ def _sketch_columns(rows: DataFrame, sketch: Callable[[str], Column]) -> DataFra
         for name in rows.columns
     )
     grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-    return summarize(grouped, "_group", rows=F.count("*"), entries=F.array(*entries)).select("rows", F.inline("entries"))
+    sketched = summarize(grouped, "_group", rows=F.count("*"), entries=F.array(*entries))
+    return sketched.select("rows", F.inline("entries"))

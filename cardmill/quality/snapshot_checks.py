@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
+from cardmill.plans.extracts import run_extract
 from cardmill.plans.insurance import insurance_holders
 from cardmill.sources.warehouse import Warehouse
 
@@ -89,3 +91,26 @@ def double_payments(spark: SparkSession, source: str) -> DataFrame:
     )
     excess = (F.col("vl_pagamento") * (F.col("payments") - 1)).cast(MONEY_TOTAL)
     return alike.where(F.col("payments") > 1).withColumn("excess", excess)
+
+
+def reissued_invoices(spark: SparkSession, source: str) -> DataFrame:
+    """Invoices with different ids but the same account, due date and amount.
+
+    The snapshot shows such invoices as one row only while they are paid alike; billing totals count them all.
+    """
+    keys = ("id_conta", "dt_vencimento", "vl_fatura")
+    invoices = Warehouse(spark, source).read("invoices").where(present(*keys)).dropDuplicates(["id_fatura"])
+    alike = summarize(
+        invoices, *keys, invoices=F.count("*"), first_invoice=F.min("id_fatura"), last_invoice=F.max("id_fatura")
+    )
+    return alike.where(F.col("invoices") > 1)
+
+
+def limit_discrepancies(spark: SparkSession, source: str) -> DataFrame:
+    """The distinct limit rows whose used and available amounts miss the total by a cent or more.
+
+    The snapshot passes them on as they are. A row that lacks one of the amounts can't be checked.
+    """
+    limits = run_extract(Warehouse(spark, source), "t_fat_limite")
+    gap = F.col("vlr_absoluto_limite") - F.col("vlr_limite_utilizado") - F.col("vlr_limite_disponivel")
+    return limits.withColumn("gap", gap).where(F.abs("gap") >= Decimal("0.01")).distinct()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardmill.codes import CYCLE_CLOSE_DAYS, DEFAULT_RUN_DATE
 from cardmill.functions.columns import present
-from cardmill.functions.dates import days_before, month_of, up_to, year_month_key
-from cardmill.functions.money import fill_zero, total
+from cardmill.functions.dates import days_before, in_month, month_of, up_to, year_month_key
+from cardmill.functions.money import MONEY_TOTAL, fill_zero, total
 from cardmill.operators.groups import nth_per_group, summarize
+from cardmill.operators.joins import join_dimension
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import find_hot_keys
 from cardmill.plans.accounts import with_card_product
@@ -101,6 +102,21 @@ def latest_invoice_per_account(spark: SparkSession, source: str, run_date: date
     )
 
 
+def annual_fee_minimums(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """For every account whose card has an annual fee, how far the month's billing is below the product's minimum.
+
+    Of several minimums the lowest counts, and a product without one leaves the shortfall null.
+    """
+    warehouse = Warehouse(spark, source)
+    invoices = warehouse.read("invoices").where(in_month("dt_vencimento", run_date)).dropDuplicates(["id_fatura"])
+    accounts = warehouse.read("accounts").select("id_conta", "id_produto").dropDuplicates(["id_conta"])
+    billing = accounts.join(summarize(invoices, "id_conta", billed=total("vl_fatura")), "id_conta", "left")
+    minimums = summarize(warehouse.read("fee_products"), "id_produto", minimum=F.min("vl_faturamento_minimo"))
+    shortfall = F.when(present("minimum"), F.greatest(F.col("minimum") - F.col("billed"), F.lit(0)))
+    compared = join_dimension(billing.fillna({"billed": 0}), minimums, "id_produto")
+    return compared.withColumn("shortfall", shortfall.cast(MONEY_TOTAL))
+
+
 def _dated_invoices(warehouse: Warehouse) -> DataFrame:
     invoices = warehouse.read("invoices").where(present("dt_vencimento"))
     return invoices.select("id_fatura", "id_conta", "dt_vencimento", "vl_fatura")

@@ -1,4 +1,4 @@
-"""Choosing whom to address, and seeing where insurance is already sold."""
+"""Choosing whom to address in a campaign."""
 
 from __future__ import annotations
 
@@ -41,27 +41,6 @@ def rfm_scores(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DA
     return activity.withColumns(scores)
 
 
-def insurance_penetration(spark: SparkSession, source: str) -> DataFrame:
-    """The share of insured accounts by card product and opening store, with subtotals and the grand total."""
-    warehouse = Warehouse(spark, source)
-    accounts = project(
-        warehouse.read("accounts"), "id_conta", "nu_cpf_cnpj", "id_produto", tx_loja_origem="nm_origem_comercial"
-    )
-    level = F.get(F.lit(["product_store", "product", "store", "all"]), F.grouping_id().cast("int"))
-    counts = (
-        with_insurance_flags(accounts, insurance_holders(warehouse.read("enrolments")))
-        .cube("id_produto", "tx_loja_origem")
-        .agg(
-            level.alias("group_level"),
-            F.count("*").alias("accounts"),
-            F.sum("fl_possui_seguros").alias("insured"),
-            F.sum("fl_possui_odonto").alias("dental"),
-        )
-    )
-    columns = ("group_level", "id_produto", "tx_loja_origem", "accounts", "insured", "dental")
-    return project(counts, *columns, insured_share=F.col("insured") / F.col("accounts"))
-
-
 def dental_offer_audience(
     spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE, active_days: int = 90
 ) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.codes import ACTIVE, DEFAULT_RUN_DATE
-from cardmill.functions.columns import present, tally
+from cardmill.functions.columns import tally
 from cardmill.functions.dates import days_before, in_month, month_of, months_apart, up_to
-from cardmill.functions.money import fill_from, fill_zero, total
+from cardmill.functions.money import fill_from, fill_zero, ratio, total
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
 from cardmill.operators.ordering import values_at_places
@@ -19,6 +19,22 @@ from cardmill.plans.activity import approved, approved_once, registration_days
 from cardmill.scratch import materialize
 from cardmill.sources.warehouse import Warehouse
 
+CARD_STATUS_STATEMENT = """
+SELECT upper(trim(ds_status_cartao)) AS tx_status_cartao,
+       ds_motivo_bloqueio_cartao AS tx_motivo_bloqueio,
+       count(*) AS accounts,
+       count_if(nu_dias_atraso > :grace_days) AS accounts_in_arrears,
+       coalesce(sum(vl_fatura_ativa), 0) AS open_amount
+FROM (SELECT DISTINCT id_conta, ds_status_cartao, ds_motivo_bloqueio_cartao, nu_dias_atraso, vl_fatura_ativa
+      FROM {accounts})
+GROUP BY ALL
+"""
+
+
+def card_status_summary(spark: SparkSession, source: str, grace_days: int = 0) -> DataFrame:
+    """Accounts, arrears and open invoices by card status and reason for a block. Stray case and spaces are mended."""
+    return Warehouse(spark, source).sql(CARD_STATUS_STATEMENT, grace_days=grace_days)
+
 
 def limit_utilisation(spark: SparkSession, source: str) -> DataFrame:
     """Per card product, how much of their limits the accounts use: in total, at the exact median, and beyond.
@@ -30,16 +46,15 @@ def limit_utilisation(spark: SparkSession, source: str) -> DataFrame:
     limits = summarize(
         warehouse.read("credit_limits"), "id_conta", limit=F.max("vl_limite"), used=F.max("vl_devedor_contabil")
     )
-    usage = project(
-        accounts.join(limits, "id_conta", "left"), "id_produto", limit=fill_from("limit", "vl_limite"), used=fill_zero("used")
-    )
-    usage = materialize(usage.where(F.col("limit") > 0).withColumn("ratio", _ratio(F.col("used"), F.col("limit"))))
+    paired = accounts.join(limits, "id_conta", "left")
+    usage = project(paired, "id_produto", limit=fill_from("limit", "vl_limite"), used=fill_zero("used"))
+    usage = materialize(usage.where(F.col("limit") > 0).withColumn("ratio", ratio("used", "limit")))
     totals = summarize(
         usage,
         "id_produto",
         accounts=F.count("*"),
         over_limit=F.count_if(F.col("used") > F.col("limit")),
-        utilisation=_ratio(F.sum("used"), F.sum("limit")),
+        utilisation=ratio(F.sum("used"), F.sum("limit")),
     )
     middles = values_at_places(usage, "id_produto", "ratio", lambda size: [F.floor((size - 1) / 2), F.floor(size / 2)])
     medians = summarize(middles, "id_produto", median_utilisation=F.avg("ratio"))
@@ -115,8 +130,3 @@ def activation_cohorts(spark: SparkSession, source: str) -> DataFrame:
         "active_accounts",
         active_share=F.col("active_accounts") / F.col("cohort_size"),
     )
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    """Dividing decimals would round the quotient to a few places."""
-    return part.cast("double") / whole.cast("double")

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.errors import CardmillError
+from cardmill.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise CardmillError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cardmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardmill-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -31,6 +31,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps see the same rows and a short plan."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that later steps see the same rows and a short plan.
+
+    The files are removed when the application ends. Unlike a checkpoint they can be read column by column,
+    and they tell the optimizer their true size where a checkpoint's estimate would compound in a loop.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    Folder(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -21,6 +21,7 @@ from cardmill.errors import ColumnMismatchError
 from cardmill.operators.shaping import apply_header
 
 BATCH_ROWS = 10_000
+FILL_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def table(self, name: str) -> DatabaseTable:
-        return DatabaseTable(self, name)
+    def table(self, name: str, split_by: str | None = None) -> DatabaseTable:
+        return DatabaseTable(self, name, split_by)
 
     def read(self, relation: str, split_by: str | None = None) -> DataFrame:
         """A table or aliased subquery with lower-case column names. Filters run in the database.
@@ -42,11 +43,9 @@ class Database:
         The outer ranges are open-ended and the first takes the nulls, so every row is read once.
         """
         reader = self.spark.read.format("jdbc").options(**self._spark_options(relation))
-        if split_by:
-            with self.transaction() as session:
-                [(low, high)] = session.query(f"SELECT MIN({split_by}), MAX({split_by}) FROM {relation}")
-            if low is not None:
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
+        low, high = self.bounds(relation, split_by) if split_by else (None, None)
+        if low is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         rows = reader.load()
         return apply_header(rows, rows.columns)
 
@@ -54,6 +53,12 @@ class Database:
         """The result of a statement in the database's own dialect."""
         return self.read(f"({sql}) extracted", split_by)
 
+    def bounds(self, relation: str, column: str) -> tuple[int | None, int | None]:
+        """The least and greatest value of an integer column."""
+        with self.transaction() as session:
+            [(low, high)] = session.query(f"SELECT MIN({column}), MAX({column}) FROM {relation}")
+        return (None, None) if low is None else (int(low), int(high))
+
     def create_from(self, rows: DataFrame, name: str) -> None:
         """Create a table and fill it from the executors, in batches of ``BATCH_ROWS``."""
         # Left to itself, Spark would limit the connections by running the whole last stage in as few tasks.
@@ -121,9 +126,14 @@ class DatabaseTable:
 
     database: Database
     name: str
+    split_by: str | None = None
+
+    def read(self) -> DataFrame:
+        return self.database.read(self.name, self.split_by)
 
-    def read(self, split_by: str | None = None) -> DataFrame:
-        return self.database.read(self.name, split_by)
+    def highest(self, column: str) -> int | None:
+        """The greatest value of an integer column, found by the database."""
+        return self.database.bounds(self.name, column)[1]
 
     def labels(self) -> list[str]:
         """The labels of the loads since the table was last replaced, oldest first."""
@@ -169,17 +179,21 @@ class DatabaseTable:
 
     @contextmanager
     def _side_table(self, rows: DataFrame) -> Iterator[str]:
-        side = f"{self.name}_{uuid.uuid4().hex[:8]}"
-        try:
-            self.database.create_from(rows, side)
-            with self.database.transaction() as session:
-                [(stored,)] = session.query(f"SELECT COUNT(*) FROM {side}")
-            if int(stored) != rows.count():
-                raise OSError(f"a task wrote its rows twice; {self.name} is unchanged and the load can be retried")
-            yield side
-        finally:
-            with suppress(Py4JJavaError), self.database.transaction() as session:
-                session.execute(f"DROP TABLE {side}")
+        """A new table with exactly the given rows. If a repeated task has doubled some, another one is filled."""
+        expected = rows.count()
+        for _ in range(FILL_ATTEMPTS):
+            side = f"{self.name}_{uuid.uuid4().hex[:8]}"
+            try:
+                self.database.create_from(rows, side)
+                with self.database.transaction() as session:
+                    [(stored,)] = session.query(f"SELECT COUNT(*) FROM {side}")
+                if int(stored) == expected:
+                    yield side
+                    return
+            finally:
+                with suppress(Py4JJavaError), self.database.transaction() as session:
+                    session.execute(f"DROP TABLE {side}")
+        raise OSError(f"tasks kept writing their rows twice; {self.name} is unchanged")
 
     @property
     def _journal(self) -> str:

@@ -21,3 +21,7 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all. It is an error if it exists."""
         self._file_system.create(self._path.suffix(f"/{name}"), False).close()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. This is only for one that this run has made."""
+        self._file_system.deleteOnExit(self._path)

@@ -39,6 +39,8 @@ class Target(Protocol):
 
     def labels(self) -> list[str]: ...
 
+    def highest(self, column: str) -> int | None: ...
+
     def append(self, rows: DataFrame, label: str = "") -> None: ...
 
     def replace(self, rows: DataFrame, label: str = "") -> None: ...
@@ -92,6 +94,10 @@ class ParquetTable:
         """The table as it is now; later writes don't show in the result. It is empty before the first."""
         return self.read_loads(self.loads()).drop(LOAD)
 
+    def highest(self, column: str) -> int | None:
+        """The greatest value of an integer column."""
+        return self.read().agg(F.max(column)).first()[0] if self.loads() else None
+
     def read_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of some loads, each with its load's number in a last column."""
         schema = extended(self.schema, **{LOAD: INT})

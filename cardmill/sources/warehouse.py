@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardmill.errors import UnknownNameError
-from cardmill.operators.shaping import conform, require_columns
+from cardmill.operators.shaping import apply_header, conform, require_columns
 from cardmill.sources.schemas import SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -38,6 +38,15 @@ class Warehouse:
             require_columns(self.spark.read.parquet(path), declared.names, table)
         return self.spark.read.schema(declared).parquet(path)
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL that names source tables as ``{table}`` and values as ``:parameter``.
+
+        The result's column names are in lower case, however the statement spells them.
+        """
+        tables = {table: self.read(table) for table in SOURCE_SCHEMAS if f"{{{table}}}" in statement}
+        result = self.spark.sql(statement, parameters, **tables)
+        return apply_header(result, result.columns)
+
     def stream(self, table: str, max_bytes_per_batch: str | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, in batches of at most a size such as ``64g``."""
         declared = _declared_schema(table)

@@ -62,7 +62,7 @@ class PurchaseBursts(StreamJob):
         # A run that was too short to be stored ends within this reach of a new purchase that joins it.
         reach = interval(MAX_GAP * (MIN_ATTEMPTS - 1))
         touched = summarize(new, "id_conta", since=F.min("dt_venda") - reach, until=F.max("dt_venda") + reach)
-        stale = _overlapping(self._bursts.read(), touched)
+        stale = _overlapping(self._bursts.read(sharing_keys_with=new), touched)
         widened = stack([touched, project(stale, "id_conta", since="burst_start", until="burst_end")])
         stretches = materialize(summarize(widened, "id_conta", since=F.min("since"), until=F.max("until")))
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmill.scratch import scratch_folder
+from cardmill.session import overridden
 from cardmill.sources.warehouse import Warehouse
 
 
@@ -55,26 +55,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _overridden(self.spark, self.settings):
+        # A stream copies the session's settings as it starts, so they need to differ only for that moment.
+        with overridden(self.spark, self.settings):
             return writer.start()
 
     def drain(self) -> DataFrame:
         """Process all that has landed, and return the output table."""
         self.start().awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they need to differ only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,9 +9,9 @@ from cardmill.codes import FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import present
 from cardmill.functions.dates import parse_day_of_time
 from cardmill.incremental.state import UniqueLog
-from cardmill.operators.joins import join_on
 from cardmill.operators.skew import find_hot_keys
 from cardmill.plans.extracts import run_extract
+from cardmill.plans.feed import with_master_rows
 from cardmill.sources.schemas import DATE, ID, SOURCE_SCHEMAS, TEXT, extended, schema
 from cardmill.sources.tables import ParquetTable
 from cardmill.streaming.job import StreamJob
@@ -49,8 +49,7 @@ class NewRegistrations(StreamJob):
             self.quarantine.append(batch.where(present("reason")), str(batch_id))
         new = self._delivered.unseen(batch.where(F.col("reason").isNull()).select(*REGISTRATION_KEYS))
         master = run_extract(self.warehouse, "t_cliente_gold").select("id_conta", "cpf_cnpj", "nomerazao", "email")
-        hot = find_hot_keys(master, "id_conta")
-        self._delivered.table.append(join_on(new, master.distinct(), "id_conta", hot_right=hot))
+        self._delivered.table.append(with_master_rows(new, master, find_hot_keys(master, "id_conta")))
 
     def read(self) -> DataFrame:
         return self._delivered.table.read()

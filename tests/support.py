@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cardmill.sources.database import Database
 from cardmill.sources.schemas import SOURCE_SCHEMAS
+from cardmill.sources.tables import Load, ParquetTable
 
 
 def sql_over(source: str) -> duckdb.DuckDBPyConnection:
@@ -67,3 +74,61 @@ def write_sources(folder: Path, **tables: pa.Table | Sequence[Mapping[str, objec
     for table in SOURCE_SCHEMAS:
         land(folder, table, tables.get(table, []))
     return str(folder)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
+    """A DataFrame of tuples, with columns given as ``"name type, ..."``."""
+    declared = StructType.fromDDL(columns)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(declared)), declared)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows whose computation fails on the executors."""
+    return rows.where(F.assert_true(F.rand() > 1, "failure made up for a test").isNull())
+
+
+def stop_before_mark(monkeypatch: pytest.MonkeyPatch, table_name: str) -> None:
+    """Let the next write to a table die with all its files written but not yet marked."""
+    mark = ParquetTable._mark
+    pending = [OSError("stop made up for a test")]
+
+    def stopping_mark(table: ParquetTable, load: Load) -> None:
+        if pending and table.path.endswith(f"/{table_name}"):
+            raise pending.pop()
+        mark(table, load)
+
+    monkeypatch.setattr(ParquetTable, "_mark", stopping_mark)
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
+def codecs(folder: str | Path) -> set[str]:
+    """The compression of the Parquet files under a folder."""
+    footers = [pq.read_metadata(file) for file in data_files(folder)]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(rows.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def execute(database: Database, sql: str) -> None:
+    with database.transaction() as session:
+        session.execute(sql)
+
+
+def create_table(database: Database, name: str, declared: StructType) -> None:
+    spelling = {"string": "VARCHAR(4000)", "timestamp_ntz": "TIMESTAMP"}
+    types = {field.name: field.dataType.simpleString() for field in declared}
+    columns = ", ".join(f"{column} {spelling.get(data_type, data_type)}" for column, data_type in types.items())
+    execute(database, f"CREATE TABLE {name} ({columns})")
