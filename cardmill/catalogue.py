@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cardmill.identity import clusters, dependents, matching
-from cardmill.incremental import months, profiles, spans
+from cardmill.incremental import months, profiles
 from cardmill.jobs import exports, lake, queue, staging
 from cardmill.models import inactivity, late_payment, propensity, segments
 from cardmill.plans import accounts, contacts, extracts, numbering, payments
@@ -46,7 +46,6 @@ QUERIES = {
         contacts.customer_city_lookup,
         numbering.invoice_preview,
         numbering.numbered_purchases,
-        numbering.pooled_account_keys,
         feed_checks.customer_feed_rejects,
         feed_checks.feed_coverage,
         feed_checks.feed_input_validation,
@@ -61,9 +60,7 @@ QUERIES = {
         integrity.repeated_keys,
         profiling.approx_frequent_values,
         profiling.approx_source_profile,
-        spans.purchase_span_upsert,
         profiles.customer_profile_history,
-        profiles.customer_profile_upsert,
         months.billing_changes_merge,
         months.invoice_status_backfill,
         registrations.stream_new_registrations,

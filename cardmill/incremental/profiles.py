@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.codes import DEFAULT_RUN_DATE, FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import present
-from cardmill.incremental.loads import split_by_load_day
 from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
 from cardmill.operators.ordering import OrderedRows, next_value, previous_value, running_total
@@ -59,16 +55,6 @@ def profile_versions(registrations: DataFrame) -> DataFrame:
     )
 
 
-def customer_profile_upsert(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """A new profile table after three loads out of order: earlier years, the last days, and the rest of this year."""
-    cuts = [date(run_date.year, 1, 1), run_date - timedelta(days=FEED_LOOKBACK_DAYS)]
-    history, this_year, recent = split_by_load_day(Warehouse(spark, source).read("registrations"), cuts)
-    profiles = CurrentProfiles(spark, scratch_folder(spark, "profiles"))
-    for batch in (history, recent, this_year):
-        profiles.merge(batch)
-    return profiles.read()
-
-
 def customer_profile_history(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write the table of profile versions, which the daily replacement of the lake would lose."""
     history = ParquetTable(spark, folder or scratch_folder(spark, "profile-history"), HISTORY_SCHEMA)

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.codes import DEFAULT_RUN_DATE
 from cardmill.functions.columns import present
-from cardmill.functions.dates import first_of_month
-from cardmill.incremental.loads import split_by_load_day
 from cardmill.incremental.state import KeyedTable, UniqueLog
 from cardmill.operators.shaping import project
 from cardmill.plans.activity import approved
-from cardmill.scratch import scratch_folder
 from cardmill.sources.schemas import COUNT, DATE, ID, TIME, schema
-from cardmill.sources.warehouse import Warehouse
 
 SPAN_SCHEMA = schema(id_conta=ID, dt_primeira_compra=TIME, dt_ultima_compra=TIME, purchases=COUNT)
 COUNTED_SCHEMA = schema(id_venda=ID, id_conta=ID, dt_venda=TIME, day=DATE)
@@ -45,13 +38,3 @@ class PurchaseSpans:
             dt_ultima_compra=F.max("dt_ultima_compra"),
             purchases=F.sum("purchases"),
         )
-
-
-def purchase_span_upsert(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """A new span table after three loads: earlier months, this month (delivered twice) and the run date."""
-    purchases = Warehouse(spark, source).read("purchases")
-    history, month, today = split_by_load_day(purchases, [first_of_month(run_date), run_date])
-    spans = PurchaseSpans(spark, scratch_folder(spark, "purchase-spans"))
-    for batch in (history, month, month, today):
-        spans.merge(batch)
-    return spans.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.operators.keys import assign_dense_ids, assign_keys_from_pool
+from cardmill.operators.keys import assign_dense_ids
 from cardmill.operators.ordering import OrderedRows
 from cardmill.sources.warehouse import Warehouse
 
@@ -18,18 +18,6 @@ def numbered_purchases(spark: SparkSession, source: str) -> DataFrame:
     return numbered.select("id_venda", "id_conta", "id_fila")
 
 
-def pooled_account_keys(spark: SparkSession, source: str, pool: DataFrame | None = None) -> DataFrame:
-    """A queue key for every account, from a pool of allocated sequence values.
-
-    Without a ``pool`` the payment ids serve as one: like a database sequence, they are unique and have gaps.
-    """
-    warehouse = Warehouse(spark, source)
-    if pool is None:
-        pool = warehouse.read("payments").select("id_pagamento_fatura")
-    accounts = warehouse.read("accounts").select("id_conta").distinct()
-    return assign_keys_from_pool(accounts, pool, ["id_conta"], "id_pessoa_fila")
-
-
 def invoice_preview(spark: SparkSession, source: str, head: int = 5, inner: int = 12) -> DataFrame:
     """A look into a large load: its first invoices by due date and amount, and those just past its middle."""
     columns = ("id_fatura", "id_conta", "dt_vencimento", "vl_fatura")

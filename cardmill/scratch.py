@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,18 +25,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for the tables of a job that runs without locations of its own."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder in the shared one, for tables that are needed only until the application ends."""
+    shared = shared_folder(spark)
+    return f"{shared}/{Folder(spark, shared).new_temporary_folder(purpose)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps see the same rows and a short plan.
 
-    The files are removed when the application ends. Unlike a checkpoint they can be read column by column,
-    and they tell the optimizer their true size where a checkpoint's estimate would compound in a loop.
+    Unlike a checkpoint, the files can be read column by column, and they tell the optimizer their true size
+    where a checkpoint's estimate would compound in a loop.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    Folder(spark, folder).remove_at_exit()
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,10 @@ class Folder:
         """Create an empty file, which appears whole or not at all. It is an error if it exists."""
         self._file_system.create(self._path.suffix(f"/{name}"), False).close()
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. This is only for one that this run has made."""
-        self._file_system.deleteOnExit(self._path)
+    def new_temporary_folder(self, prefix: str) -> str:
+        """Make a folder in this one that is removed again when the application ends, and return its name."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        made = self._path.suffix(f"/{name}")
+        self._file_system.mkdirs(made)
+        self._file_system.deleteOnExit(made)
+        return name

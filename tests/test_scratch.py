@@ -12,10 +12,13 @@ def session_on(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
-def test_scratch_lies_in_the_folder_that_the_cluster_names():
-    cluster = session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared/"})
-    assert scratch_folder(cluster, "lake").startswith("hdfs:///shared/lake-")
-    assert scratch_folder(cluster, "lake") != scratch_folder(cluster, "lake")
+def test_the_shared_folder_is_the_one_that_the_cluster_names():
+    assert shared_folder(session_on("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
+
+
+def test_every_scratch_folder_is_a_new_one_in_the_shared_folder(spark):
+    assert scratch_folder(spark, "lake").startswith(f"{shared_folder(spark)}/lake-")
+    assert scratch_folder(spark, "lake") != scratch_folder(spark, "lake")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
