@@ -46,8 +46,11 @@ QUERIES = {
         contacts.customer_city_lookup,
         numbering.invoice_preview,
         numbering.numbered_purchases,
+        feed_checks.city_mismatches,
         feed_checks.customer_feed_rejects,
+        feed_checks.displaced_phones,
         feed_checks.feed_coverage,
+        feed_checks.feed_input_repairs,
         feed_checks.feed_input_validation,
         feed_checks.width_overflow,
         snapshot_checks.double_payments,
@@ -55,9 +58,11 @@ QUERIES = {
         snapshot_checks.limit_discrepancies,
         snapshot_checks.reissued_invoices,
         snapshot_checks.snapshot_reconciliation,
+        snapshot_checks.unseen_payments,
         integrity.load_delay_report,
         integrity.orphan_keys,
         integrity.repeated_keys,
+        integrity.tax_id_conflicts,
         profiling.approx_frequent_values,
         profiling.approx_source_profile,
         profiles.customer_profile_history,

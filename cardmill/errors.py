@@ -10,7 +10,11 @@ class UnknownNameError(CardmillError):
 
 
 class MissingDatasetError(CardmillError):
-    """A lake dataset has never been published, or not for the run date."""
+    """A source table doesn't exist, or a lake dataset hasn't been published for the run date."""
+
+
+class OutdatedRunError(CardmillError):
+    """A target has already been delivered for a later date than the run's."""
 
 
 class ColumnMismatchError(CardmillError):

@@ -13,6 +13,7 @@ from cardmill.functions.columns import ColumnOrName, as_column
 # yyyy-M-d and nothing else. A cast alone would also take spaces, a time of day or a bare year.
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DATE_LENGTH = 10
+DAY_FIRST_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -26,6 +27,12 @@ def parse_day_of_time(text: ColumnOrName) -> Column:
     return parse_date(F.substring(text, 1, DATE_LENGTH))
 
 
+def guess_date(text: ColumnOrName) -> Column:
+    """The date that was probably meant: outer spaces and a time of day are ignored, and d/M/yyyy is understood."""
+    day = F.regexp_extract(F.trim(text), r"\A[^ T]*", 0)
+    return parse_date(F.regexp_replace(day, DAY_FIRST_PATTERN, "$3-$2-$1"))
+
+
 def first_of_month(day: date, months_ahead: int = 0) -> date:
     """The first day of the month that is ``months_ahead`` after the month of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_ahead, 12)

@@ -11,10 +11,15 @@ from cardmill.functions.columns import ColumnOrName, as_column
 TAX_ID_PATTERN = r"\A[0-9]{0,20}\z"
 CHECK_DIGITS = 2
 
+# Written in full it has 11 digits for a person and 14 for a company, which this punctuation may separate.
+FULL_TAX_ID_PATTERN = r"\A([0-9]{11}|[0-9]{14})\z"
+TAX_ID_PUNCTUATION = r"[-./\s]"
+
 # A mobile number is a two-digit area code and nine more digits.
 AREA_CODE_LENGTH = 2
 MOBILE_LENGTH = 11
-DIALABLE_MOBILE_PATTERN = r"\A[1-9][0-9]{10}\z"
+DIALABLE_MOBILE = "[1-9][0-9]{10}"
+COUNTRY_CODE = "55"
 
 POSTAL_NUMBER_PATTERN = r"\A[0-9]{1,8}\z"
 
@@ -48,6 +53,12 @@ def plain_tax_id(text: ColumnOrName) -> Column:
     return non_empty(F.ltrim(digits(text), F.lit("0")))
 
 
+def unpunctuated_tax_id(text: ColumnOrName) -> Column:
+    """A tax id without its punctuation, if a whole one remains; otherwise null."""
+    bare = F.regexp_replace(text, TAX_ID_PUNCTUATION, "")
+    return F.when(bare.rlike(FULL_TAX_ID_PATTERN), bare)
+
+
 def pseudonym(tax_id: ColumnOrName) -> Column:
     """The upper-case MD5 of a tax id. It hides the id from a reader, but tax ids can be enumerated."""
     return F.upper(F.md5(tax_id))
@@ -64,7 +75,12 @@ def split_phone(text: ColumnOrName) -> tuple[Column, Column]:
 
 def is_dialable_mobile(text: ColumnOrName) -> Column:
     """Whether a phone can be dialled as it stands: eleven digits, the first not 0."""
-    return as_column(text).rlike(DIALABLE_MOBILE_PATTERN)
+    return as_column(text).rlike(rf"\A{DIALABLE_MOBILE}\z")
+
+
+def dialable_mobile(text: ColumnOrName) -> Column:
+    """A phone without punctuation and country code, if it can then be dialled; otherwise null."""
+    return non_empty(F.regexp_extract(digits(text), rf"\A(?:{COUNTRY_CODE})?({DIALABLE_MOBILE})\z", 1))
 
 
 def postal_number(text: ColumnOrName) -> Column:

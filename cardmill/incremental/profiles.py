@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.columns import present
 from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
-from cardmill.operators.ordering import OrderedRows, next_value, previous_value, running_total
+from cardmill.operators.ordering import Windowed, next_value, per_key_in_order, previous_value, running_total
 from cardmill.plans.extracts import EXTRACTS
 from cardmill.scratch import scratch_folder
 from cardmill.sources.schemas import ID, INT, TEXT, TIME, extended, schema
@@ -45,14 +45,19 @@ class CurrentProfiles:
 
 def profile_versions(registrations: DataFrame) -> DataFrame:
     """Each account's successive profiles with the period in which each was current; the last is open-ended."""
-    order = ["id_conta", "valid_from"]
-    loaded = _profiles(registrations).withColumnRenamed("dt_carga", "valid_from")
-    states = summarize(loaded, *order, profile=F.max(F.struct(*VERSIONED_COLUMNS)))
-    compared = OrderedRows(states, order).windowed("id_conta", before=previous_value("profile"))
-    changes = compared.where(~F.col("profile").eqNullSafe(F.col("before"))).select(*order, "profile.*")
-    return OrderedRows(changes, order).windowed(
-        "id_conta", version=running_total(F.lit(1)), valid_to=next_value("valid_from")
-    )
+
+    def versions(loads: DataFrame, windowed: Windowed) -> DataFrame:
+        states = summarize(loads, "id_conta", "valid_from", profile=F.max(F.struct(*VERSIONED_COLUMNS)))
+        compared = windowed(states, before=previous_value("profile"))
+        changes = compared.where(~F.col("profile").eqNullSafe(F.col("before")))
+        return windowed(
+            changes.select("id_conta", "valid_from", "profile.*"),
+            version=running_total(F.lit(1)),
+            valid_to=next_value("valid_from"),
+        )
+
+    loads = _profiles(registrations).withColumnRenamed("dt_carga", "valid_from")
+    return per_key_in_order(loads, "id_conta", ["valid_from"], versions)
 
 
 def customer_profile_history(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ class PurchaseSpans:
     def merge(self, purchases: DataFrame) -> None:
         """Take in a load of purchases, which may overlap earlier loads in any way."""
         batch = approved(purchases).where(present("id_conta"))
-        self._counted.add(batch.withColumn("day", F.col("dt_venda").cast("date")))
+        self._counted.add(project(batch, "id_venda", "id_conta", "dt_venda", day=F.col("dt_venda").cast("date")))
         self._spans.catch_up(self._counted, self._widened_spans)
 
     def read(self) -> DataFrame:

@@ -7,16 +7,19 @@ could ever clear that state, and files that are skipped by their statistics cost
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardmill.functions.columns import flag
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on, new_rows
-from cardmill.operators.shaping import conform, stack
+from cardmill.operators.joins import few_enough, join_on, new_rows, prefilter
+from cardmill.operators.shaping import stack
+from cardmill.operators.skew import Transform
 from cardmill.sources.schemas import BOOLEAN, extended
-from cardmill.sources.tables import LOAD, ParquetTable
+from cardmill.sources.tables import LOAD, Load, ParquetTable
 
 DELETED = "deleted"
 
@@ -24,11 +27,40 @@ DELETED = "deleted"
 MAX_UNMERGED_LOADS = 16
 
 
+class Days(NamedTuple):
+    """A range of days since 1970, which is empty if it is reversed, and whether undated rows belong to it."""
+
+    first: int
+    last: int
+    undated: int
+
+    @classmethod
+    def spanned_by(cls, rows: DataFrame, first_day: Column, last_day: Column) -> Days:
+        first, last = (F.unix_date(day.cast("date")) for day in (first_day, last_day))
+        extremes = summarize(rows, first=F.min(first), last=F.max(last), undated=F.max(flag(first.isNull())))
+        return cls(*extremes.fillna({"first": 1, "last": 0, "undated": 0}).first())
+
+    @classmethod
+    def from_label(cls, label: str) -> Days:
+        return cls(*map(int, label.split("_")))
+
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, self))
+
+    def overlaps(self, other: Days) -> bool:
+        return bool(self.undated and other.undated) or max(self.first, other.first) <= min(self.last, other.last)
+
+    def contain(self, day: Column) -> Column:
+        dated = day.between(*(F.date_from_unix_date(F.lit(bound)) for bound in (self.first, self.last)))
+        return dated | day.isNull() if self.undated else dated
+
+
 class UniqueLog:
     """An append-only table that takes each key once, however often it is delivered.
 
-    ``day`` is a date column that all deliveries of a key share. A batch is compared only with the stored
-    rows of its own range of days, so its cost doesn't grow with the log.
+    ``day`` is a date column that all deliveries of a key share. Every load is labelled with its range of days
+    and sorted by them, so a batch is compared only with its own days and its cost doesn't grow with the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], day: str) -> None:
@@ -36,21 +68,20 @@ class UniqueLog:
         self._keys = keys
         self._day = F.col(day)
 
-    def add(self, batch: DataFrame) -> None:
-        """Store those rows of the batch that the log doesn't have."""
-        self.table.append(self.unseen(conform(batch, self.table.schema)))
+    def add(self, batch: DataFrame, complete: Transform = lambda rows: rows) -> None:
+        """Store the batch's distinct rows whose keys are new, with any columns that ``complete`` adds to them."""
+        days = Days.spanned_by(batch, self._day, self._day)
+        unseen = batch.distinct()
+        if self._loads_of(days):
+            unseen = new_rows(unseen, self.rows_of(days).transform(prefilter(batch.select(*self._keys))), self._keys)
+        self.table.append(complete(unseen).sortWithinPartitions(self._day), days.label)
 
-    def unseen(self, batch: DataFrame) -> DataFrame:
-        """The batch's distinct rows whose keys aren't stored."""
-        if not self.table.loads():
-            return batch.distinct()
-        return new_rows(batch.distinct(), self.around(batch, self._day, self._day), self._keys)
+    def rows_of(self, days: Days) -> DataFrame:
+        """The stored rows of some days. Loads that hold none of them aren't opened."""
+        return self.table.read_loads(self._loads_of(days)).drop(LOAD).where(days.contain(self._day))
 
-    def around(self, rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-        """The stored rows from the least ``first_day`` to the greatest ``last_day`` of ``rows``, and undated ones."""
-        bounds = rows.agg(F.unix_date(F.min(first_day).cast("date")), F.unix_date(F.max(last_day).cast("date")))
-        low, high = (F.date_from_unix_date(F.lit(bound)) for bound in bounds.first())
-        return self.table.read().where(self._day.between(low, high) | self._day.isNull())
+    def _loads_of(self, days: Days) -> list[Load]:
+        return [load for load in self.table.loads() if days.overlaps(Days.from_label(load.label))]
 
 
 class KeyedTable:
@@ -68,9 +99,10 @@ class KeyedTable:
         """
         loads = self._changes.loads()
         rows = self._changes.read_loads(loads)
-        if sharing_keys_with is not None:
-            keys = [key for key in self._keys if key in sharing_keys_with.columns]
-            rows = join_on(rows, sharing_keys_with.select(*keys).distinct(), keys, "semi", nulls_match=True)
+        if loads and sharing_keys_with is not None:
+            keys = sharing_keys_with.select(*(key for key in self._keys if key in sharing_keys_with.columns))
+            wanted = F.broadcast(keys) if few_enough(keys) else keys.distinct()
+            rows = join_on(rows, wanted, keys.columns, "semi", nulls_match=True)
         if len(loads) > 1:
             values = [name for name in self._changes.schema.names if name not in self._keys]
             rows = summarize(rows, *self._keys, **{name: F.max_by(name, LOAD) for name in values})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.identifiers import pseudonym
 from cardmill.operators.ordering import OrderedRows, running_total
 from cardmill.operators.shaping import conform
+from cardmill.operators.skew import told_apart
 from cardmill.plans.extracts import run_extract
 from cardmill.scratch import scratch_folder
 from cardmill.sources.schemas import COUNT, ID, INT, TEXT, schema
@@ -23,8 +24,8 @@ def phones_sorted_export(spark: SparkSession, source: str, folder: str | None =
 
     The files are written in parallel, and hold the rows in that order when they are read by name.
     """
-    phones = run_extract(Warehouse(spark, source), "t_telefone")
-    ordered = OrderedRows(phones, [F.asc_nulls_last("id_conta"), F.desc_nulls_last("fone_celular")])
+    phones = told_apart(run_extract(Warehouse(spark, source), "t_telefone"), "copy")
+    ordered = OrderedRows(phones, [F.asc_nulls_last("id_conta"), F.desc_nulls_last("fone_celular"), "copy"])
     export = ParquetTable(spark, folder or scratch_folder(spark, "phones"), PHONE_EXPORT_SCHEMA)
     export.replace(ordered.windowed("id_conta", position="row_position", phone_rank=running_total(F.lit(1))))
     return export.read()

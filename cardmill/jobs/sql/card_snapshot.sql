@@ -38,13 +38,13 @@ WITH holders AS (
            if(fl_envia_sms = 'S', 1, 0) AS fl_servico_sms, if(fl_ativa = 'S', 1, 0) AS fl_fatura_ativa_mes,
            dt_pagamento_ult_fatura, coalesce(disponivel_rotativo, 0)::DOUBLE AS vlr_limite_disponivel,
            a.vl_limite, vl_fatura_ativa, vl_faturamento_minimo
-    FROM invoices i
+    FROM (SELECT DISTINCT * FROM invoices) i
     JOIN flagged a ON a.id_conta = i.id_conta
-    JOIN fee_products f ON f.id_produto IS NOT DISTINCT FROM a.id_produto
+    JOIN (SELECT DISTINCT * FROM fee_products) f ON f.id_produto IS NOT DISTINCT FROM a.id_produto
     LEFT JOIN paid p ON p.id_fatura = i.id_fatura AND p.id_conta = i.id_conta
-    LEFT JOIN registrations r ON r.id_conta = a.id_conta
+    LEFT JOIN (SELECT DISTINCT * FROM registrations) r ON r.id_conta = a.id_conta
     LEFT JOIN spans s ON s.id_conta = a.id_conta
-    LEFT JOIN credit_limits l ON l.id_conta = a.id_conta
+    LEFT JOIN (SELECT DISTINCT * FROM credit_limits) l ON l.id_conta = a.id_conta
     WHERE dt_vencimento BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'
 )
 SELECT * EXCLUDE (vl_limite, vl_fatura_ativa, vl_faturamento_minimo) FROM snapshot

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.operators.shaping import project
+
 FEATURES = "_features"
 
 # The ridge penalty weighs as much as this many rows. It keeps small fits finite and fades as the data grow.
 PRIOR_ROWS = 5.0
 
-TOLERANCE = 1e-3
+TOLERANCE = 1e-5
 SCORE_DECIMALS = 6
 
 
@@ -27,19 +29,12 @@ def with_features(rows: DataFrame, signals: Sequence[Column]) -> DataFrame:
 def with_learned_chance(rows: DataFrame, examples: DataFrame, label: str) -> DataFrame:
     """Add a ``score``: the chance that ``label`` is 1, as learned from ``examples``.
 
-    Both frames come from ``with_features``. With few features, Newton's method converges in a handful of
-    passes over the examples, so the scores don't depend on the order of the rows. If the examples don't show
-    both outcomes there is nothing to learn, and every row gets their smoothed rate.
+    Both frames come from ``with_features``. If the examples don't show both outcomes there is nothing to
+    learn, and every row gets their smoothed rate.
     """
     count, positive = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     if positive in (0, count):
         return rows.withColumn("score", F.lit((positive + 1) / (count + 2)))
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        featuresCol=FEATURES,
-        labelCol=label,
-        predictionCol="score",
-        regParam=PRIOR_ROWS / count,
-        tol=TOLERANCE,
-    )
-    return regression.fit(examples).transform(rows).withColumn("score", F.round("score", SCORE_DECIMALS))
+    regression = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=PRIOR_ROWS / count, tol=TOLERANCE)
+    scored = regression.fit(examples).transform(rows)
+    return project(scored, *rows.columns, score=F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS))

@@ -13,15 +13,17 @@ from cardmill.functions.dates import first_of_month, month_of
 from cardmill.functions.money import total
 from cardmill.models.chance import with_features, with_learned_chance
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import find_hot_keys, per_key
 from cardmill.plans.payments import with_payment_aggregates
 from cardmill.scratch import materialize
 from cardmill.sources.warehouse import Warehouse
 
 ACCOUNT_MONTH = ["id_conta", "month"]
 
+# What a track record adds up over an account's earlier invoices.
+TRACKED = ("bills", "late", "ignored", "size")
+
 
 def late_payment_model(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The last full month's invoices, each with its chance of being late and whether it was.
@@ -29,31 +31,32 @@ def late_payment_model(spark: SparkSession, source: str, run_date: date = DEFAUL
     The model learns from all earlier invoices. Every invoice is described by what was known when its due
     month began, so the scores are those that collections could have had on that day.
     """
-    month = first_of_month(run_date, -1)
-    invoices = materialize(_outcomes(Warehouse(spark, source), before=first_of_month(run_date)))
-    hot = find_hot_keys(invoices, *ACCOUNT_MONTH)
-    described = materialize(join_on(invoices, _track_records(invoices), ACCOUNT_MONTH, hot_left=hot))
-    examples = with_features(described, _signals())
-    is_past = F.col("month") < month
+    warehouse = Warehouse(spark, source)
+    is_owed = present("id_conta") & (F.col("vl_fatura") > 0) & (F.col("dt_vencimento") < first_of_month(run_date))
+    invoices = warehouse.read("invoices").where(is_owed)
+    outcomes, hot = _outcomes(invoices, warehouse.read("payments")), find_hot_keys(invoices, "id_conta")
+    described = per_key(outcomes, "id_conta", _with_track_record, _with_monthly_track_record, hot)
+    examples = with_features(materialize(described), _signals())
+    is_past = F.col("month") < first_of_month(run_date, -1)
     scored = with_learned_chance(examples.where(~is_past), examples.where(is_past), "late")
     return scored.select("id_fatura", "id_conta", "late", "score")
 
 
-def _outcomes(warehouse: Warehouse, before: date) -> DataFrame:
-    is_owed = present("id_conta") & (F.col("vl_fatura") > 0) & (F.col("dt_vencimento") < before)
+def _outcomes(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     paid_on = F.col("dt_pagamento")
-    invoices = with_payment_aggregates(
-        warehouse.read("invoices").where(is_owed).select("id_fatura", "id_conta", "dt_vencimento", "vl_fatura"),
-        warehouse.read("payments"),
+    paid = with_payment_aggregates(
+        invoices.select("id_fatura", "id_conta", "dt_vencimento", "vl_fatura"),
+        payments,
         in_time=total("vl_pagamento", where=paid_on <= F.col("dt_vencimento")),
         ahead=total("vl_pagamento", where=paid_on < month_of("dt_vencimento")),
     )
     return project(
-        invoices,
+        paid,
         "id_fatura",
         "id_conta",
         month=month_of("dt_vencimento"),
         due_day=F.dayofmonth("dt_vencimento"),
+        bills=F.lit(1),
         size=F.log1p("vl_fatura"),
         prepaid=flag(F.col("ahead") >= F.col("vl_fatura")),
         late=flag(F.col("in_time") < F.col("vl_fatura")),
@@ -61,15 +64,18 @@ def _outcomes(warehouse: Warehouse, before: date) -> DataFrame:
     )
 
 
-def _track_records(invoices: DataFrame) -> DataFrame:
-    """How each account had paid before each of its months. The window sees one row per month."""
-    months = summarize(
-        invoices, *ACCOUNT_MONTH, bills=F.count("*"), late=F.sum("late"), ignored=F.sum("ignored"), size=F.sum("size")
-    )
-    in_order = Window.partitionBy("id_conta").orderBy("month")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    sums = {f"past_{name}": F.sum(name).over(earlier) for name in ("bills", "late", "ignored", "size")}
-    return project(months, *ACCOUNT_MONTH, **sums, last_late=F.lag(F.col("late") / F.col("bills")).over(in_order))
+def _with_track_record(bills: DataFrame) -> DataFrame:
+    """Add how the account had paid before the row's month, and in the month just before it."""
+    months = Window.partitionBy("id_conta").orderBy(F.unix_date("month"))
+    earlier, last_month = months.rangeBetween(Window.unboundedPreceding, -1), months.rangeBetween(-31, -1)
+    sums = {f"past_{name}": F.sum(name).over(earlier) for name in TRACKED}
+    return bills.withColumns({**sums, "last_late": F.sum("late").over(last_month) / F.sum("bills").over(last_month)})
+
+
+def _with_monthly_track_record(bills: DataFrame) -> DataFrame:
+    """The same for the few accounts with very many invoices, from one broadcast row per account and month."""
+    months = summarize(bills, *ACCOUNT_MONTH, **{name: F.sum(name) for name in TRACKED})
+    return bills.join(F.broadcast(_with_track_record(months).drop(*TRACKED)), ACCOUNT_MONTH)
 
 
 def _signals() -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.codes import DEFAULT_RUN_DATE, PLACEHOLDER_BIRTH_DATE
-from cardmill.functions.columns import flag_equals
+from cardmill.functions.columns import flag, flag_equals
 from cardmill.functions.dates import days_before, parse_date
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.models.chance import with_features, with_learned_chance
@@ -51,7 +52,7 @@ def insurance_propensity(
         by_value = summarize(accounts, category, **{f"{category}_folds": tallies})
         described = join_dimension(described, by_value, category, nulls_match=True)
     described = materialize(described)
-    scored = concurrently(spark, *(partial(_scored_fold, described, fold) for fold in range(folds)))
+    scored = concurrently(spark, *(partial(_scored_fold, described, fold, folds) for fold in range(folds)))
     return stack(scored).select("id_conta", "insured", "score")
 
 
@@ -79,9 +80,10 @@ def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> Dat
     )
 
 
-def _scored_fold(accounts: DataFrame, fold: int) -> DataFrame:
+def _scored_fold(accounts: DataFrame, fold: int, folds: int) -> DataFrame:
     held_out = F.col("fold") == fold
     count, insured = accounts.agg(_tally(~held_out)).first()[0]
+    training_folds = [other for other in range(folds) if other != fold]
     income, age = F.col("income"), F.col("age")
     signals = [
         F.log(income / TYPICAL_INCOME),
@@ -89,19 +91,22 @@ def _scored_fold(accounts: DataFrame, fold: int) -> DataFrame:
         (age - TYPICAL_AGE) / 10,
         age.isNull(),
         F.col("company"),
-        *(_category_lift(category, fold, (insured + 1) / (count + 2)) for category in CATEGORIES),
+        *(_category_lift(category, training_folds, (insured + 1) / (count + 2)) for category in CATEGORIES),
     ]
     examples = with_features(accounts, signals)
     return with_learned_chance(examples.where(held_out), examples.where(~held_out), "insured")
 
 
-def _category_lift(category: str, held_out: int, usual_rate: float) -> Column:
+def _category_lift(category: str, training_folds: Sequence[int], usual_rate: float) -> Column:
     """How much more often than usual the accounts with the row's product or store are insured, as a logarithm.
 
     It counts neither the held-out fold nor the row's own, so an example can't read its label from it.
     """
-    others = F.filter(f"{category}_folds", lambda _, fold: (fold != held_out) & (fold != F.col("fold")))
-    accounts, insured = (F.aggregate(others[name], F.lit(0.0), lambda a, b: a + b) for name in ("accounts", "insured"))
+    tallies = F.col(f"{category}_folds")
+    accounts, insured = (
+        sum(tallies[fold][name] * flag(F.col("fold") != fold) for fold in training_folds)
+        for name in ("accounts", "insured")
+    )
     return F.log((insured / usual_rate + PRIOR_ACCOUNTS) / (accounts + PRIOR_ACCOUNTS))
 
 

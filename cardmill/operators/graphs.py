@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Todor, "In-database connected component analysis", 2020): every node merges into whichever of itself
     and its neighbours has the least hash, which shrinks any graph by a constant factor per pass.
     """
-    forward = links.toDF("node", "other")
-    edges = _simple(stack([forward, project(forward, node="other", other="node")]))
+    both_ways = F.stack(F.lit(2), "one", "another", "another", "one").alias("node", "other")
+    edges = _simple(links.toDF("one", "another").select(both_ways))
     components = project(edges, "node", component="node").limit(0)
     merges: list[tuple[DataFrame, HotKeys]] = []
     while not edges.isEmpty():

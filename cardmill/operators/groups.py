@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmill.functions.columns import ColumnOrName
-from cardmill.operators.joins import join_on
-from cardmill.operators.skew import HotKeys, find_hot_keys
+from cardmill.functions.columns import ColumnOrName, present
+from cardmill.operators.shaping import stack
+from cardmill.operators.skew import find_hot_keys, is_hot, per_key
 
 
 def summarize(rows: DataFrame, /, *keys: ColumnOrName, **aggregates: Column) -> DataFrame:
@@ -17,16 +17,38 @@ def summarize(rows: DataFrame, /, *keys: ColumnOrName, **aggregates: Column) ->
     return rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
-def with_group_aggregates(
-    rows: DataFrame, key: str, hot: HotKeys | None = None, /, **aggregates: Column
-) -> DataFrame:
-    """Put aggregates of each row's group on the row, in place of columns with the same names.
+def summarize_details(parents: DataFrame, details: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """Each parent, of which there is one per key, with aggregates over the details that have its key.
 
-    Rows with a null key belong to no group and get nulls. A window would do the same by sending each group
-    to one task; this aggregates first and joins back with the hot keys spread.
+    The aggregates see the columns of both sides; a parent without details has one row of nulls. The join and
+    the aggregation share a shuffle. The details of a hot key aren't shuffled at all: its one parent row is
+    broadcast to them.
+    """
+    details = details.where(present(key))
+    if hot := find_hot_keys(details, key):
+        busy = is_hot(key, hot)
+        parts = [
+            parents.where(~busy).join(details.where(~busy), key, "left"),
+            details.where(busy).join(F.broadcast(parents.where(busy)), key),
+        ]
+    else:
+        parts = [parents.join(details, key, "left")]
+    return stack(summarize(part, *parents.columns, **aggregates) for part in parts)
+
+
+def with_group_aggregates(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """Put aggregate functions of each row's group on the row. Rows with a null key have no group and get nulls.
+
+    A hot key's rows stay where they are, and its one row of aggregates is broadcast to them.
     """
-    hot = find_hot_keys(rows, key) if hot is None else hot
-    return join_on(rows.drop(*aggregates), summarize(rows, key, **aggregates), key, "left", hot_left=hot)
+    group = Window.partitionBy(key)
+    windows = {name: F.when(present(key), aggregate.over(group)) for name, aggregate in aggregates.items()}
+    return per_key(
+        rows,
+        key,
+        lambda ordinary: ordinary.withColumns(windows),
+        lambda hot: hot.join(F.broadcast(summarize(hot, key, **aggregates)), key, "left"),
+    )
 
 
 def top_per_group(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardmill.errors import ColumnMismatchError
 from cardmill.functions.columns import flag_not_null
-from cardmill.operators.skew import HotKeys, find_hot_keys, salt
+from cardmill.operators.skew import HotKeys, Transform, find_hot_keys, salt, told_apart
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_KEYS = 1_000_000
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 
@@ -76,6 +77,22 @@ def join_dimension(
     return join_on(facts, dimension, key, how, nulls_match=nulls_match, condition=condition, hot_left=hot)
 
 
+def few_enough(keys: DataFrame) -> bool:
+    """Whether rows of ids or dates may be broadcast. This counts them right away."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
+def prefilter(keys: DataFrame) -> Transform:
+    """A step for a large table that is about to be joined with a batch, given the batch's ids or dates.
+
+    If those are few, the step drops the rows that can't match as they are scanned, so the table is never
+    shuffled for a small batch. Otherwise it does nothing, and leaves them to the join.
+    """
+    if not few_enough(keys):
+        return lambda rows: rows
+    return lambda rows: join_on(rows, F.broadcast(keys), keys.columns, "semi", nulls_match=True)
+
+
 def join_attribute(
     entities: DataFrame, values: DataFrame, fields: DataFrame, entity_key: str, field_key: str, wanted: Column
 ) -> DataFrame:
@@ -84,7 +101,9 @@ def join_attribute(
     The field dictionary narrows the values, by far the largest table, before they are shuffled.
     """
     chosen = join_dimension(values, fields.where(wanted).select(field_key), field_key)
-    return join_on(chosen, entities, entity_key, hot_left=find_hot_keys(values, entity_key))
+    if hot := find_hot_keys(values, entity_key):
+        chosen = told_apart(chosen, "_copy")
+    return join_on(chosen, entities, entity_key, hot_left=hot).drop("_copy")
 
 
 def flag_exists(

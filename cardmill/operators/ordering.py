@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cardmill.functions.columns import ColumnOrName
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
+from cardmill.operators.skew import find_hot_keys, per_key
 from cardmill.scratch import materialize
 from cardmill.session import shuffle_partitions
 
@@ -39,6 +41,12 @@ class BlockWindow:
     """A row's result, from what its block received and a window over the key's rows in the block."""
 
 
+class Windowed(Protocol):
+    """Adds window functions over each key's rows as columns."""
+
+    def __call__(self, rows: DataFrame, /, **functions: BlockWindow) -> DataFrame: ...
+
+
 def running_total(value: ColumnOrName) -> BlockWindow:
     """The sum of a key's values up to and including the row. Nulls count as 0."""
 
@@ -64,20 +72,28 @@ def next_value(value: ColumnOrName) -> BlockWindow:
 
 def _neighbour(value: ColumnOrName, at_edge: Callable[..., Column], shift: Callable[..., Column]) -> BlockWindow:
     def within(received: Column, rows: WindowSpec) -> Column:
-        return F.when(shift(ROW).over(rows).isNull(), received).otherwise(shift(value).over(rows))
+        return F.when(shift(F.lit(True)).over(rows).isNull(), received).otherwise(shift(value).over(rows))
 
     return BlockWindow(at_edge(value, ROW), lambda summary, blocks: shift(summary).over(blocks), within)
 
 
 class OrderedRows:
-    """Rows sorted into blocks and stored, so that every later pass and every retried task sees the same blocks."""
+    """Rows sorted into blocks and stored, so that every later pass and every retried task sees the same blocks.
 
-    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
-        # Rows that tie are told apart by their input partition, so that even copies can span blocks.
-        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-        in_order = ranged.drop("_origin").sortWithinPartitions(*order)
+    With ``distinct``, copies are removed in the shuffle that sorts, unless one row has too many for a block.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName], distinct: bool = False) -> None:
+        if not distinct:
+            # Rows that tie are told apart by their input partition, so that even copies can span blocks.
+            spread = rows.withColumn("_origin", F.spark_partition_id())
+            ranged = spread.repartitionByRange(*order, "_origin").drop("_origin")
+        elif find_hot_keys(rows, *rows.columns):
+            ranged = rows.distinct().repartitionByRange(*order)
+        else:
+            ranged = rows.repartitionByRange(*order).distinct()
         tags = {BLOCK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
-        self._blocks = materialize(in_order.withColumns(tags))
+        self._blocks = materialize(ranged.sortWithinPartitions(*order).withColumns(tags))
 
     def count(self) -> int:
         return sum(size for size, _ in self._extents.values())
@@ -130,6 +146,24 @@ class OrderedRows:
         return F.col(ROW) + F.get(F.expr(f"array({shifts})"), F.col(BLOCK))
 
 
+def per_key_in_order(
+    rows: DataFrame, key: str, order: Sequence[ColumnOrName], work: Callable[[DataFrame, Windowed], DataFrame]
+) -> DataFrame:
+    """``per_key`` for work with ordered windows, which it adds through the function that it is passed.
+
+    That gives ordinary keys a plain window, and works through hot keys block by block.
+    """
+
+    def whole(part: DataFrame, **functions: BlockWindow) -> DataFrame:
+        window = Window.partitionBy(key).orderBy(*order)
+        return part.withColumns({name: function.within(F.lit(None), window) for name, function in functions.items()})
+
+    def in_blocks(part: DataFrame, **functions: BlockWindow) -> DataFrame:
+        return OrderedRows(part, [key, *order]).windowed(key, **functions)
+
+    return per_key(rows, key, lambda ordinary: work(ordinary, whole), lambda hot: work(hot, in_blocks))
+
+
 def values_at_places(
     rows: DataFrame, key: str, value: str, places: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:

@@ -55,7 +55,7 @@ def near_duplicates(rows: DataFrame, block: str, text: str) -> DataFrame:
     """
     shorter = _signatures(project(rows, block, text_a=text), "text_a", UNMOVED)
     longer = _signatures(project(rows, block, text_b=text), "text_b", ALIGNMENTS)
-    keys = [block, "_signature"]
+    keys = ["_signature", block]
     once = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     candidates = join_on(longer, shorter, keys, condition=once, hot_left=find_hot_keys(shorter, *keys))
     compared = project(candidates, block, "text_a", "text_b", distance=F.levenshtein("text_a", "text_b", MAX_EDITS))

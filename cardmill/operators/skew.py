@@ -1,48 +1,90 @@
-"""Finding the keys that are too large for one task, and cutting them into pieces for a join.
+"""Finding the keys that are too large for one task, so that groupings and joins can treat them apart.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. It can't when
-one side was just aggregated on the join key, which is the usual shape here.
+Adaptive execution never splits a window, and splits a skewed join only when both sides come straight from a
+shuffle. It can't when one side was just aggregated on the join key, which is the usual shape here.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.scratch import materialize
 from cardmill.session import shuffle_partitions
 
 # For each hot key, the number of pieces to cut it into. Keys go by their hash, which covers null and
 # composite keys and keeps tax ids out of query plans; a collision merely splits one more key.
 HotKeys = Mapping[int, int]
 
+Transform = Callable[[DataFrame], DataFrame]
+
 MIN_HOT_ROWS = 500
+COUNTED_SHARE = 0.02
 PIECES_PER_PARTITION = 4
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """The keys with more rows than an average shuffle partition, of which there are fewer than partitions.
 
-    This counts the key columns once, right away. The answer only steers how a join is spread over tasks,
-    never what it returns, so it can be taken from a stored table that is cheaper to scan than the join's input.
+    This reads the key columns right away and counts a small share of them. The answer only steers how work is
+    spread over tasks, never its result, so it can come from any table that has the keys in like proportions.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    sizes = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = sizes.where(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).take(partitions + 1)
-    counts = dict(largest)
+    counted = rows.select(*keys).sample(fraction=COUNTED_SHARE, seed=0)
+    sizes = counted.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    large = sizes.where(F.col("count") >= MIN_HOT_ROWS * COUNTED_SHARE)
+    counts = dict(large.orderBy(F.desc("count")).take(partitions + 1))
     average = counts.pop(None, 0) / partitions
     return {key: math.ceil(PIECES_PER_PARTITION * n / average) for key, n in counts.items() if n > average}
 
 
+def is_hot(key: str, hot: HotKeys) -> Column:
+    return F.xxhash64(key).isin(*hot)
+
+
+def partition_unless_hot(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Partition rows by a key, so that the following steps that group or join by it share this one shuffle.
+
+    If some key is hot the rows are left as they are, and every step aggregates before a shuffle of its own.
+    """
+    return rows if hot else rows.repartition(key)
+
+
+def per_key(rows: DataFrame, key: str, work: Transform, hot_work: Transform, hot: HotKeys | None = None) -> DataFrame:
+    """Apply ``work`` to the rows of ordinary keys, and ``hot_work`` to those of keys too large for one task.
+
+    ``work`` gets its rows partitioned by the key, so whatever groups by it needs no further shuffle.
+    ``hot_work`` must give the same result without gathering a key. The hot keys are looked for in ``rows``
+    unless they are given.
+    """
+    hot = find_hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return work(rows.repartition(key))
+    ordinary = work(rows.where(~is_hot(key, hot)).repartition(key))
+    return ordinary.unionByName(hot_work(rows.where(is_hot(key, hot))))
+
+
+def told_apart(rows: DataFrame, name: str) -> DataFrame:
+    """Add a tag by which copies that must all stay can be spread. It is constant unless a row has too many.
+
+    The tags depend on the order in which rows are read, so they are stored before anything relies on them.
+    """
+    if find_hot_keys(rows, *rows.columns):
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    return rows.withColumn(name, F.lit(0))
+
+
 def salt(
     large: DataFrame, other: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Add a further join key that deals a hot key's rows in ``large`` over its pieces.
 
     ``other`` gets a copy of that key's rows for each piece, so every pair of rows still meets exactly once.
-    A row's piece follows from its content, and so is the same when a lost task runs again.
+    A row's piece follows from its content, and so is the same when a lost task runs again. For the same reason
+    copies stay together, so remove them or tell them apart first.
     """
     pieces = _pieces(keys, hot)
     return (

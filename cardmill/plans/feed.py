@@ -12,9 +12,9 @@ from cardmill.codes import FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import ColumnOrName, present
 from cardmill.functions.dates import parse_date, parse_day_of_time, within_lookback
 from cardmill.functions.identifiers import is_tax_id, split_tax_id
-from cardmill.operators.joins import join_on
+from cardmill.operators.joins import join_on, prefilter
 from cardmill.operators.shaping import add_constants, truncate_to_widths
-from cardmill.operators.skew import HotKeys, find_hot_keys
+from cardmill.operators.skew import HotKeys, find_hot_keys, partition_unless_hot
 from cardmill.plans.contacts import top_phones
 from cardmill.running import concurrently
 from cardmill.sources.schemas import DATE, ID, TEXT, schema
@@ -87,14 +87,16 @@ def screen_new_customers(
     master, registrations = extracts["t_cliente_gold"], extracts["t_cliente_cadastro"]
     is_recent = within_lookback(parse_day_of_time("dtainclusao"), run_date, lookback_days)
     recent = registrations.where(F.coalesce(is_recent, present("dtainclusao")))
-    phones = top_phones(extracts["t_telefone"]).drop("fone_celular_1", "fone_celular_2")
-    many_masters, many_registrations = concurrently(
+    only_recent, many_masters, many_registrations = concurrently(
         master.sparkSession,
+        lambda: prefilter(recent.select("id_conta")),
         lambda: find_hot_keys(master, "id_conta"),
         lambda: find_hot_keys(recent, "id_conta"),
     )
-    reachable = join_on(recent.distinct(), phones, "id_conta", hot_left=many_registrations)
-    customers = with_master_rows(reachable, master, many_masters, many_registrations)
+    phones = top_phones(only_recent(extracts["t_telefone"])).drop("fone_celular_1", "fone_celular_2")
+    once = partition_unless_hot(recent, "id_conta", many_registrations).distinct()
+    reachable = join_on(once, phones, "id_conta", hot_left=many_registrations)
+    customers = with_master_rows(reachable, only_recent(master), many_masters, many_registrations)
     return add_constants(customers, data_selecao=run_date).withColumn("reason", _rejection_reason())
 
 
@@ -117,9 +119,13 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 
 def queue_records(screened: DataFrame) -> DataFrame:
-    """The accepted candidates with the queue's types and widths. They still have ``id_conta`` and no key."""
+    """The accepted candidates with the queue's types and widths, but no key yet.
+
+    Beside the queue's columns they keep the account and the whole registration time, which tell them apart.
+    """
     body, check_digits = split_tax_id("cpf_cnpj")
     parsed = {
+        "dt_cadastro": F.col("dtainclusao"),
         "dtainclusao": parse_day_of_time("dtainclusao"),
         "dtanascfund": parse_date("dtanascfund"),
         "nrocgccpf": body,

@@ -14,7 +14,7 @@ from cardmill.codes import (
 )
 from cardmill.operators.joins import flag_exists_by_category, join_attribute
 from cardmill.operators.shaping import project, unnest
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import find_hot_keys, partition_unless_hot
 
 
 def live_enrolments(enrolments: DataFrame) -> DataFrame:
@@ -51,4 +51,5 @@ def with_insurance_flags(accounts: DataFrame, holders: DataFrame) -> DataFrame:
     }
     holders = holders.withColumnRenamed("cpf", "nu_cpf_cnpj")
     hot = find_hot_keys(accounts, "nu_cpf_cnpj")
-    return flag_exists_by_category(accounts.distinct(), holders, "nu_cpf_cnpj", categories, hot)
+    once = partition_unless_hot(accounts, "nu_cpf_cnpj", hot).distinct()
+    return flag_exists_by_category(once, holders, "nu_cpf_cnpj", categories, hot)

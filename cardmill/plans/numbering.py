@@ -13,7 +13,7 @@ from cardmill.sources.warehouse import Warehouse
 def numbered_purchases(spark: SparkSession, source: str) -> DataFrame:
     """Every purchase once, numbered from 0 by account and time, the same way on every run."""
     columns = ("id_conta", "dt_venda", "id_venda")
-    purchases = Warehouse(spark, source).read("purchases").select(*columns).distinct()
+    purchases = Warehouse(spark, source).read("purchases").select(*columns)
     numbered = assign_dense_ids(purchases, [F.asc_nulls_last(name) for name in columns], "id_fila")
     return numbered.select("id_venda", "id_conta", "id_fila")
 
@@ -21,9 +21,9 @@ def numbered_purchases(spark: SparkSession, source: str) -> DataFrame:
 def invoice_preview(spark: SparkSession, source: str, head: int = 5, inner: int = 12) -> DataFrame:
     """A look into a large load: its first invoices by due date and amount, and those just past its middle."""
     columns = ("id_fatura", "id_conta", "dt_vencimento", "vl_fatura")
-    invoices = Warehouse(spark, source).read("invoices").select(*columns).distinct()
+    invoices = Warehouse(spark, source).read("invoices").select(*columns)
     order = [F.asc_nulls_last("dt_vencimento"), F.desc_nulls_last("vl_fatura"), F.asc("id_fatura")]
-    ordered = OrderedRows(invoices, order)
+    ordered = OrderedRows(invoices, order, distinct=True)
     middle = ordered.count() // 2
     position = F.col("row_position")
     shown = (position < head) | position.between(middle + 1, middle + inner)

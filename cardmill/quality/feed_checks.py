@@ -1,4 +1,4 @@
-"""What the customer feed rejects, misses and cuts off."""
+"""What the customer feed rejects, misses, cuts off or passes on unchecked."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.codes import DEFAULT_RUN_DATE, FEED_LOOKBACK_DAYS
-from cardmill.functions.columns import present
-from cardmill.functions.dates import daily_run_start
+from cardmill.functions.columns import flag, present
+from cardmill.functions.dates import daily_run_start, guess_date
+from cardmill.functions.identifiers import dialable_mobile, is_dialable_mobile, plain_name, unpunctuated_tax_id
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import flag_exists
 from cardmill.operators.shaping import conform, project, stack
 from cardmill.plans.activity import registration_days
-from cardmill.plans.extracts import ExtractRun, run_extracts
+from cardmill.plans.contacts import top_phones, with_cities
+from cardmill.plans.extracts import ExtractRun, run_extract, run_extracts
 from cardmill.plans.feed import (
     FEED_EXTRACTS,
     QUARANTINE_SCHEMA,
@@ -45,6 +47,17 @@ def feed_input_validation(spark: SparkSession, source: str) -> DataFrame:
     return summarize(faults, "column_name", "id_conta", F.col("value").alias("bad_value"), row_count=F.count("*"))
 
 
+def feed_input_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """The values that the feed can't parse but whose meaning is plain, each with the text that should replace it.
+
+    It is a work list for mending the sources. The feed itself never guesses.
+    """
+    is_tax_id = F.col("column_name") == "nu_cpf_cnpj"
+    repaired = F.when(is_tax_id, unpunctuated_tax_id("bad_value")).otherwise(guess_date("bad_value").cast("string"))
+    faults = feed_input_validation(spark, source).drop("row_count")
+    return faults.withColumn("repaired", repaired).where(present("repaired"))
+
+
 def customer_feed_rejects(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The rows that the run date's feed would quarantine and why, without delivering anything."""
     extracts = run_extracts(Warehouse(spark, source), FEED_EXTRACTS, ExtractRun(run_date))
@@ -67,6 +80,37 @@ def width_overflow(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def displaced_phones(spark: SparkSession, source: str) -> DataFrame:
+    """The accounts for which neither of the feed's two phones can be dialled, although they have one that can.
+
+    The feed ranks phones as text and doesn't clean them, so junk such as ``999`` can push a good number out.
+    """
+    phones = run_extract(Warehouse(spark, source), "t_telefone")
+    delivered = ("fone_celular_1", "fone_celular_2")
+    is_served = F.greatest(*(flag(is_dialable_mobile(name)) for name in delivered)) == 1
+    unserved = top_phones(phones).where(~is_served).select("id_conta", *delivered)
+    usable = project(phones, "id_conta", dialable=dialable_mobile("fone_celular")).dropna()
+    return unserved.join(summarize(usable, "id_conta", dialable=F.max("dialable")), "id_conta")
+
+
+def city_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """The addresses whose city is none of those that their postal code lies in, each with the city to propose.
+
+    Case and spacing don't count as a difference. A postal code that is in no city's range can't be checked.
+    """
+    warehouse = Warehouse(spark, source)
+    address = ("id_conta", "nu_cep", "nm_cidade")
+    addresses = warehouse.read("customer_master").select(*address).distinct()
+    compared = summarize(
+        with_cities(addresses, run_extract(warehouse, "t_gecidade")).where(present("seqcidade")),
+        *address,
+        seqcidade=F.min("seqcidade"),
+        cidade=F.min_by("cidade", "seqcidade"),
+        agreeing=F.count_if(plain_name("cidade") == plain_name("nm_cidade")),
+    )
+    return compared.where(F.col("agreeing") == 0).drop("agreeing")
+
+
 def feed_coverage(spark: SparkSession, source: str, lookback_days: int = FEED_LOOKBACK_DAYS) -> DataFrame:
     """Per registration day, how many accounts the feed can deliver and why it silently misses the others.
 

@@ -1,76 +1,92 @@
-"""Whether the sources' keys lead somewhere, how often they repeat, and how late their rows arrive."""
+"""Whether the sources' keys lead somewhere, repeat or disagree, and how late their rows arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present, tally
 from cardmill.functions.dates import parse_day_of_time
-from cardmill.operators.groups import summarize
-from cardmill.operators.shaping import add_constants, literal_rows, project, stack
+from cardmill.functions.identifiers import plain_tax_id
+from cardmill.operators.groups import summarize, with_group_aggregates
+from cardmill.operators.shaping import project, stack
 from cardmill.sources.warehouse import Warehouse
 
 ACCOUNT_DETAIL_TABLES = ("customer_master", "registrations", "credit_limits", "instalment_plans", "phones")
+TAX_ID_TABLES = ("accounts", "customer_master", "registrations")
 
-# The table that each key column points to, and the tables that use each key.
-PARENT_TABLES = {"id_conta": "accounts", "id_fatura": "invoices", "id_produto": "fee_products"}
-FOREIGN_KEYS = (
-    *((table, "id_conta") for table in ("invoices", "payments", "purchases", *ACCOUNT_DETAIL_TABLES)),
-    ("payments", "id_fatura"),
-    ("accounts", "id_produto"),
+# Each key column, the table that it points to, and the tables that use it.
+REFERENCES = (
+    ("id_conta", "accounts", ("invoices", "payments", "purchases", *ACCOUNT_DETAIL_TABLES)),
+    ("id_fatura", "invoices", ("payments",)),
+    ("id_produto", "fee_products", ("accounts",)),
 )
 
 
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
-    """For each foreign key, how many rows leave it null and how many point to a parent that doesn't exist.
-
-    All keys are checked in one join of distinct values. An empty table still gets its row of zeros.
-    """
+    """For each foreign key, how many rows leave it null and how many point to a parent that doesn't exist."""
     warehouse = Warehouse(spark, source)
-    used = stack(
-        project(warehouse.read(table), child_table=F.lit(table), key_column=F.lit(column), key=column)
-        for table, column in FOREIGN_KEYS
-    )
-    existing = stack(
-        project(warehouse.read(table), key_column=F.lit(column), key=column)
-        for column, table in PARENT_TABLES.items()
-    )
-    checked = summarize(used, "child_table", "key_column", "key", rows=F.count("*")).join(
-        add_constants(existing.distinct(), found=True), ["key_column", "key"], "left"
-    )
-    tables, columns = zip(*FOREIGN_KEYS)
-    is_orphan = present("key") & F.col("found").isNull()
-    return summarize(
-        stack([checked, literal_rows(spark, child_table=tables, key_column=columns)]),
-        "child_table",
-        "key_column",
-        row_count=tally("rows"),
-        null_rows=tally("rows", where=F.col("key").isNull()),
-        orphan_rows=tally("rows", where=is_orphan),
-        orphan_keys=F.count_if(is_orphan),
-    )
+    return stack(_check_references(warehouse, *reference) for reference in REFERENCES)
+
+
+def _check_references(warehouse: Warehouse, key: str, parent: str, children: Sequence[str]) -> DataFrame:
+    """All tables are counted by the key in one aggregation, so there is no join and the parent is read once."""
+    tables = (parent, *children)
+    keys = stack(project(warehouse.read(table), key, origin=F.lit(number)) for number, table in enumerate(tables))
+    uses = summarize(keys, key, **{table: F.count_if(F.col("origin") == number) for number, table in enumerate(tables)})
+
+    def findings(child: str) -> Column:
+        is_orphan = present(key) & (F.col(parent) == 0) & (F.col(child) > 0)
+        return F.struct(
+            F.lit(child).alias("child_table"),
+            F.lit(key).alias("key_column"),
+            tally(child).alias("row_count"),
+            tally(child, where=~present(key)).alias("null_rows"),
+            tally(child, where=is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
+        )
+
+    return summarize(uses, findings=F.array(*map(findings, children))).select(F.inline("findings"))
 
 
 def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Copies and conflicting rows per account, in the tables whose repeats multiply rows in a join."""
     warehouse = Warehouse(spark, source)
 
-    def versions(table: str) -> DataFrame:
+    def repeats(table: str) -> DataFrame:
         rows = warehouse.read(table).where(present("id_conta"))
-        return project(rows.groupBy(*rows.columns).count(), "id_conta", "count", table_name=F.lit(table))
-
-    counted = stack(map(versions, ACCOUNT_DETAIL_TABLES))
-    accounts = summarize(counted, "table_name", "id_conta", rows=F.sum("count"), versions=F.count("*"))
-    return summarize(
-        stack([accounts, literal_rows(spark, table_name=ACCOUNT_DETAIL_TABLES)]),
-        "table_name",
-        row_count=tally("rows"),
-        distinct_rows=tally("versions"),
-        accounts=F.count("id_conta"),
-        conflicting_accounts=F.count_if(F.col("versions") > 1),
-        max_rows=F.coalesce(F.max("rows"), F.lit(0)),
+        versions = summarize(rows, *rows.columns, rows=F.count("*"))
+        return summarize(
+            summarize(versions, "id_conta", rows=F.sum("rows"), versions=F.count("*")),
+            table_name=F.lit(table),
+            row_count=tally("rows"),
+            distinct_rows=tally("versions"),
+            accounts=F.count("*"),
+            conflicting_accounts=F.count_if(F.col("versions") > 1),
+            max_rows=F.coalesce(F.max("rows"), F.lit(0)),
+        )
+
+    return stack(map(repeats, ACCOUNT_DETAIL_TABLES))
+
+
+def tax_id_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """For accounts whose sources disagree on the holder's tax id beyond its formatting, what each source says.
+
+    The snapshot takes the tax id from the accounts and the feed from the customer master, so the CRM would
+    file such an account under two persons.
+    """
+    warehouse = Warehouse(spark, source)
+    stated = stack(
+        project(warehouse.read(table), "id_conta", table_name=F.lit(table), nu_cpf_cnpj="nu_cpf_cnpj")
+        for table in TAX_ID_TABLES
+    )
+    plain = plain_tax_id("nu_cpf_cnpj")
+    compared = with_group_aggregates(
+        stated.where(present("id_conta", plain)), "id_conta", least=F.min(plain), greatest=F.max(plain)
     )
+    return compared.where(F.col("least") != F.col("greatest")).select(*stated.columns).distinct()
 
 
 def load_delay_report(spark: SparkSession, source: str) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from cardmill.codes import DEFAULT_RUN_DATE
 from cardmill.functions.columns import present, varies
-from cardmill.functions.dates import in_month, parse_day_of_time
+from cardmill.functions.dates import first_of_month, in_month, parse_day_of_time
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
-from cardmill.plans.extracts import run_extract
+from cardmill.plans.extracts import ExtractRun, run_extract
 from cardmill.plans.insurance import insurance_holders
+from cardmill.plans.payments import with_month_payments
 from cardmill.sources.warehouse import Warehouse
 
 
@@ -77,6 +78,24 @@ def insurance_match_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def unseen_payments(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The month's invoices whose ``vlr_pago`` in the snapshot isn't what was ``paid`` on them by the month's end.
+
+    The snapshot misses payments of earlier months, and those of a month in which only other accounts paid.
+    A reminder that went by the snapshot alone would reach customers who owe nothing.
+    """
+    warehouse = Warehouse(spark, source)
+    invoices = run_extract(warehouse, "t_fatura", ExtractRun(run_date)).where(present("id_conta"))
+    compared = with_month_payments(
+        invoices.drop("fl_ativa", "fl_servico_sms"),
+        warehouse.read("payments").where(F.col("dt_pagamento") < first_of_month(run_date, 1)),
+        paid_earlier=total("vl_pagamento", where=F.col("dt_pagamento") < first_of_month(run_date)),
+        paid=total("vl_pagamento"),
+    )
+    unseen = compared.where(F.col("paid") != F.coalesce("vlr_pago", F.lit(0)))
+    return unseen.select("id_fatura", "id_conta", "vlr_fatura", "vlr_pago", "paid_earlier", "paid")
+
+
 def double_payments(spark: SparkSession, source: str) -> DataFrame:
     """Payments of the same amount on the same invoice, account and day, and the excess that they add."""
     payments = Warehouse(spark, source).read("payments")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cardmill.codes import CYCLE_CLOSE_DAYS, DEFAULT_RUN_DATE
 from cardmill.functions.columns import present
 from cardmill.functions.dates import days_before, in_month, month_of, up_to, year_month_key
-from cardmill.functions.money import MONEY_TOTAL, fill_zero, total
+from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import nth_per_group, summarize
-from cardmill.operators.joins import join_dimension
+from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import find_hot_keys, partition_unless_hot
 from cardmill.plans.accounts import with_card_product
-from cardmill.plans.payments import with_payment_aggregates
+from cardmill.plans.payments import paid_up_to, with_payment_aggregates
 from cardmill.sources.warehouse import Warehouse
 
 # The age bands of overdue amounts: each column's first and last day.
@@ -51,8 +51,12 @@ def receivables_aging(spark: SparkSession, source: str, run_date: date = DEFAULT
     """Each account's overdue balance by age. Overpaying one invoice doesn't reduce another."""
     warehouse = Warehouse(spark, source)
     invoices = _dated_invoices(warehouse).where(present("id_conta") & (F.col("dt_vencimento") < run_date))
-    payments = warehouse.read("payments").where(up_to("dt_pagamento", run_date))
-    overdue = with_payment_aggregates(invoices, payments, open=fill_zero("vl_fatura") - total("vl_pagamento"))
+    overdue = (
+        invoices.dropDuplicates(["id_fatura"])
+        .join(paid_up_to(warehouse.read("payments"), run_date), "id_fatura", "left")
+        .fillna(0, ["vl_fatura", "vlr_pago"])
+        .withColumn("open", F.col("vl_fatura") - F.col("vlr_pago"))
+    )
     age = days_before("dt_vencimento", run_date)
     bands = {
         name: total("open", where=age.between(first, last) if last else age >= first)
@@ -70,11 +74,10 @@ def payment_roll_rates(spark: SparkSession, source: str, run_date: date = DEFAUL
     """
     warehouse = Warehouse(spark, source)
     is_owed = present("id_conta") & (F.col("vl_fatura") > 0) & (F.col("dt_vencimento") < run_date)
-    invoices = with_payment_aggregates(
-        _dated_invoices(warehouse).where(is_owed),
-        warehouse.read("payments"),
-        paid=total("vl_pagamento", where=F.col("dt_pagamento") <= F.col("dt_vencimento")),
-    )
+    owed = _dated_invoices(warehouse).where(is_owed)
+    in_time = total("vl_pagamento", where=F.col("dt_pagamento") <= F.col("dt_vencimento"))
+    invoices = with_payment_aggregates(owed, warehouse.read("payments"), paid=in_time)
+    invoices = partition_unless_hot(invoices, "id_conta", find_hot_keys(owed, "id_conta"))
     paid = F.sum("paid")
     state = F.when(paid >= F.sum("vl_fatura"), "paid").when(paid > 0, "short").otherwise("unpaid")
     states = summarize(invoices, "id_conta", month_of("dt_vencimento").alias("due_month"), from_state=state)
@@ -94,12 +97,8 @@ def latest_invoice_per_account(spark: SparkSession, source: str, run_date: date
     is_issued = up_to("dt_vencimento", run_date + timedelta(days=CYCLE_CLOSE_DAYS))
     issued = warehouse.read("invoices").where(present("id_conta") & is_issued)
     latest = nth_per_group(issued, ["id_conta"], [F.desc("dt_vencimento"), F.desc("id_fatura")], 1)
-    return with_payment_aggregates(
-        project(latest, "id_conta", "id_fatura", dt_vencimento_fatura="dt_vencimento", vlr_fatura="vl_fatura"),
-        warehouse.read("payments").where(up_to("dt_pagamento", run_date)),
-        vlr_pago=F.when(F.count("dt_pagamento") > 0, total("vl_pagamento")),
-        dt_pagamento_ult_fatura=F.max("dt_pagamento"),
-    )
+    shown = project(latest, "id_conta", "id_fatura", dt_vencimento_fatura="dt_vencimento", vlr_fatura="vl_fatura")
+    return join_on(shown, paid_up_to(warehouse.read("payments"), run_date), "id_fatura", "left")
 
 
 def annual_fee_minimums(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.codes import CYCLE_CLOSE_DAYS
-from cardmill.functions.columns import present
+from cardmill.functions.columns import present, tally
 from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import summarize
-from cardmill.operators.ordering import OrderedRows, running_total
+from cardmill.operators.ordering import Windowed, per_key_in_order, running_total
 from cardmill.operators.shaping import project, stack
-from cardmill.plans.activity import approved_once
+from cardmill.operators.skew import per_key
+from cardmill.plans.activity import approved
 from cardmill.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,7 @@ def account_ledger(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, source)
     purchases = project(
-        approved_once(warehouse.read("purchases").where(present("id_conta", "dt_venda", "vl_venda"))),
+        approved(warehouse.read("purchases")).where(present("id_conta", "dt_venda", "vl_venda")),
         entry_type=F.lit("purchase"),
         entry_id="id_venda",
         id_conta="id_conta",
@@ -38,42 +39,49 @@ def account_ledger(spark: SparkSession, source: str) -> DataFrame:
         amount=-F.col("vl_pagamento"),
     )
     # At equal times "payment" sorts before "purchase", as it should.
-    entries = OrderedRows(stack([purchases, payments]), ["id_conta", "entry_time", "entry_type", "entry_id"])
-    ledger = entries.windowed("id_conta", balance=running_total("amount"))
+    order = ["entry_time", "entry_type", "entry_id"]
+    return per_key_in_order(stack([purchases, payments]), "id_conta", order, _with_balances)
+
+
+def _with_balances(entries: DataFrame, windowed: Windowed) -> DataFrame:
+    ledger = windowed(entries.distinct(), balance=running_total("amount"))
     return ledger.withColumn("balance", F.col("balance").cast(MONEY_TOTAL))
 
 
 def purchases_by_billing_cycle(spark: SparkSession, source: str) -> DataFrame:
     """For each account and due date, what was billed beside what was bought in the cycle that it closes.
 
-    This is an as-of join without a join: purchases and invoices are summed on one calendar per account, and
-    each day takes the next due date on it. So the window sees a row per day, however much an account buys.
+    This is an as-of join without a join: purchases and invoices are laid on one calendar per account, and
+    each takes the next due date on it. A busy account is first summed to a row per day.
     """
     warehouse = Warehouse(spark, source)
-    purchases = approved_once(warehouse.read("purchases").where(present("id_conta", "dt_venda")))
-    invoices = warehouse.read("invoices").where(present("id_conta", "dt_vencimento")).dropDuplicates(["id_fatura"])
-    earliest_due = F.date_add(F.col("dt_venda").cast("date"), CYCLE_CLOSE_DAYS)
-    events = [
-        project(purchases, "id_conta", "id_venda", "vl_venda", day=earliest_due),
-        project(invoices, "id_conta", "dt_vencimento", "vl_fatura", day="dt_vencimento"),
-    ]
-    calendar = summarize(
-        stack(events),
+    purchases = project(
+        approved(warehouse.read("purchases")).where(present("id_conta", "dt_venda")),
+        "id_conta",
+        entry_id="id_venda",
+        day=F.date_add(F.col("dt_venda").cast("date"), CYCLE_CLOSE_DAYS),
+        purchases=F.lit(1),
+        purchased="vl_venda",
+    )
+    invoices = project(
+        warehouse.read("invoices").where(present("id_conta", "dt_vencimento")),
         "id_conta",
-        "day",
-        due=F.max("dt_vencimento"),
-        billed=F.sum("vl_fatura"),
-        purchases=F.count("id_venda"),
-        purchased=F.sum("vl_venda"),
+        entry_id="id_fatura",
+        day="dt_vencimento",
+        due="dt_vencimento",
+        billed="vl_fatura",
     )
-    from_the_end = Window.partitionBy("id_conta").orderBy(F.desc("day"))
-    assigned = calendar.withColumn("dt_vencimento", F.min("due").over(from_the_end))
-    return summarize(
-        assigned.where(present("dt_vencimento")),
+    sums = {"billed": total("billed"), "purchases": tally("purchases"), "purchased": total("purchased")}
+
+    def cycles(calendar: DataFrame) -> DataFrame:
+        from_the_end = Window.partitionBy("id_conta").orderBy(F.desc("day"))
+        assigned = calendar.withColumn("dt_vencimento", F.min("due").over(from_the_end))
+        return summarize(assigned.where(present("dt_vencimento")), "id_conta", "dt_vencimento", **sums)
+
+    compared = per_key(
+        stack([purchases, invoices]),
         "id_conta",
-        "dt_vencimento",
-        billed=total("billed"),
-        purchases=F.sum("purchases"),
-        purchased=total("purchased"),
-        difference=(total("billed") - total("purchased")).cast(MONEY_TOTAL),
+        lambda ordinary: cycles(ordinary.distinct()),
+        lambda busy: cycles(summarize(busy.distinct(), "id_conta", "day", "due", **sums)),
     )
+    return compared.withColumn("difference", (F.col("billed") - F.col("purchased")).cast(MONEY_TOTAL))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardmill.errors import UnknownNameError
+from cardmill.errors import MissingDatasetError, UnknownNameError
 from cardmill.operators.shaping import apply_header, conform, require_columns
 from cardmill.sources.schemas import SOURCE_SCHEMAS
 
@@ -30,13 +31,12 @@ class Warehouse:
     verify: bool = False
 
     def read(self, table: str) -> DataFrame:
-        declared = _declared_schema(table)
-        if self._in_catalog:
-            return conform(self.spark.table(self._catalog_name(table)), declared)
-        path = f"{self.location}/{table}.parquet"
-        if self.verify:
-            require_columns(self.spark.read.parquet(path), declared.names, table)
-        return self.spark.read.schema(declared).parquet(path)
+        try:
+            return self._open(table, _declared_schema(table))
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise MissingDatasetError(f"{self.location} has no table {table}") from error
+            raise
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL that names source tables as ``{table}`` and values as ``:parameter``.
@@ -58,6 +58,14 @@ class Warehouse:
         # The braces make the path a pattern, which is the only way for a stream to take a single file too.
         return reader.schema(declared).parquet(f"{self.location}/{{{table}.parquet}}")
 
+    def _open(self, table: str, declared: StructType) -> DataFrame:
+        if self._in_catalog:
+            return conform(self.spark.table(self._catalog_name(table)), declared)
+        path = f"{self.location}/{table}.parquet"
+        if self.verify:
+            require_columns(self.spark.read.parquet(path), declared.names, table)
+        return self.spark.read.schema(declared).parquet(path)
+
     @property
     def _in_catalog(self) -> bool:
         return str(self.location).startswith(CATALOG_PREFIX)

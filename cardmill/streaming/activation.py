@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
-from cardmill.incremental.state import KeyedTable, UniqueLog
+from cardmill.incremental.state import Days, KeyedTable, UniqueLog
 from cardmill.operators.groups import summarize
+from cardmill.operators.joins import prefilter
 from cardmill.operators.shaping import project, stack
 from cardmill.plans.activity import approved, registration_days
 from cardmill.sources.schemas import BOOLEAN, COUNT, DATE, ID, TIME, schema
@@ -53,7 +54,8 @@ class CardActivations(StreamJob):
         return self._activations.read()
 
     def _touched_weeks(self, new: DataFrame) -> DataFrame:
-        nearby = self._events.around(new, F.date_sub("day", ACTIVATION_DAYS), F.date_add("day", ACTIVATION_DAYS))
+        reached = Days.spanned_by(new, F.date_sub("day", ACTIVATION_DAYS), F.date_add("day", ACTIVATION_DAYS))
+        nearby = self._events.rows_of(reached).transform(prefilter(new.select("id_conta")))
         days = summarize(
             stack([nearby, project(new, "id_conta", "day", touched=F.lit(True))]),
             "id_conta",

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cardmill.codes import APPROVED
 from cardmill.functions.columns import flag, flag_equals, present
 from cardmill.functions.dates import interval
-from cardmill.incremental.state import KeyedTable, UniqueLog
+from cardmill.incremental.state import Days, KeyedTable, UniqueLog
 from cardmill.operators.groups import summarize
+from cardmill.operators.joins import prefilter
 from cardmill.operators.shaping import add_constants, project, stack
 from cardmill.scratch import materialize
 from cardmill.sources.schemas import COUNT, DATE, ID, INT, TIME, schema
@@ -66,7 +67,8 @@ class PurchaseBursts(StreamJob):
         widened = stack([touched, project(stale, "id_conta", since="burst_start", until="burst_end")])
         stretches = materialize(summarize(widened, "id_conta", since=F.min("since"), until=F.max("until")))
 
-        attempts = self._attempts.around(stretches, F.col("since"), F.col("until"))
+        days = Days.spanned_by(stretches, F.col("since"), F.col("until"))
+        attempts = self._attempts.rows_of(days).transform(prefilter(stretches.select("id_conta")))
         found = add_constants(_bursts_among(_overlapping(_slots(attempts), stretches)), deleted=False)
         revised = found.join(stale.select(*BURST_KEYS), BURST_KEYS, "full")
         return revised.fillna({"deleted": True})

@@ -9,6 +9,7 @@ from cardmill.codes import FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import present
 from cardmill.functions.dates import parse_day_of_time
 from cardmill.incremental.state import UniqueLog
+from cardmill.operators.joins import prefilter
 from cardmill.operators.skew import find_hot_keys
 from cardmill.plans.extracts import run_extract
 from cardmill.plans.feed import with_master_rows
@@ -47,9 +48,10 @@ class NewRegistrations(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) not in self.quarantine.labels():
             self.quarantine.append(batch.where(present("reason")), str(batch_id))
-        new = self._delivered.unseen(batch.where(F.col("reason").isNull()).select(*REGISTRATION_KEYS))
+        usable = batch.where(F.col("reason").isNull()).select(*REGISTRATION_KEYS)
         master = run_extract(self.warehouse, "t_cliente_gold").select("id_conta", "cpf_cnpj", "nomerazao", "email")
-        self._delivered.table.append(with_master_rows(new, master, find_hot_keys(master, "id_conta")))
+        theirs, hot = master.transform(prefilter(usable.select("id_conta"))), find_hot_keys(master, "id_conta")
+        self._delivered.add(usable, complete=lambda new: with_master_rows(new, theirs, hot))
 
     def read(self) -> DataFrame:
         return self._delivered.table.read()

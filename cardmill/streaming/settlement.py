@@ -9,7 +9,7 @@ from cardmill.functions.columns import present
 from cardmill.functions.money import MONEY, MONEY_TOTAL, total
 from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on
+from cardmill.operators.joins import prefilter
 from cardmill.scratch import materialize
 from cardmill.sources.schemas import BOOLEAN, COUNT, DATE, ID, schema
 from cardmill.streaming.job import StreamJob
@@ -54,10 +54,10 @@ class InvoicePayments(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored, the batch has a known size. If that is small, it narrows the invoices before they are shuffled.
+        # The batch is stored because every use of it would otherwise update the state again.
         paid = materialize(batch)
-        amounts = summarize(self.warehouse.read("invoices"), "id_fatura", vlr_fatura=F.max("vl_fatura"))
-        changed = paid.join(join_on(amounts, paid, "id_fatura", "semi"), "id_fatura", "left")
+        invoices = self.warehouse.read("invoices").transform(prefilter(paid.select("id_fatura")))
+        changed = paid.join(summarize(invoices, "id_fatura", vlr_fatura=F.max("vl_fatura")), "id_fatura", "left")
         self._paid.merge(changed.withColumn("settled", F.col("vlr_pago") >= F.col("vlr_fatura")))
 
     def read(self) -> DataFrame:

@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardmill.operators import skew
+from cardmill.operators import joins, skew
 from cardmill.session import build_session, overridden
 from cardmill.sources.database import Database
 from tests.odd_rows import odd_tables
 from tests.support import write_sources
 
+# The tests run many plans over few rows, so the JVM's optimizing compiler would cost more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START_JVM}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # A zone with daylight saving, so that any dependence on the zone shows.
@@ -49,6 +52,8 @@ def odd_source(tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Send a few rows down the paths that large data take: shuffled joins, many blocks and salted keys."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "COUNTED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -35,6 +35,11 @@ def test_parse_day_of_time_reads_the_first_ten_characters(check):
     check(dates.parse_day_of_time, "string", {**cases, "01/06/2023": None, "2023-06-31 09:00:00": None})
 
 
+def test_guess_date_reads_the_day_first_and_ignores_the_time(check):
+    meant = dict.fromkeys(["5/1/1980", "05/01/1980 10:00", " 1980-01-05", "1980-1-5T10:00"], date(1980, 1, 5))
+    check(dates.guess_date, "string", {**meant, **dict.fromkeys(["01/13/1980", "5/1/80", "1980-02-30", "", None])})
+
+
 def test_in_month_includes_future_days_but_no_other_year(check):
     cases = {
         datetime(2023, 5, 31, 23, 59, 59): False,
@@ -67,6 +72,16 @@ def test_split_tax_id(check):
     check(identifiers.split_tax_id, "string", {**cases, **unusable})
 
 
+def test_unpunctuated_tax_id_needs_all_digits(check):
+    cases = {"000.123.456-01": "00012345601", "00.000.000/0001-91 ": "00000000000191"}
+    check(identifiers.unpunctuated_tax_id, "string", {**cases, **dict.fromkeys(["123.456-01", "x00012345601", None])})
+
+
+def test_dialable_mobile_tells_the_country_code_from_an_area_code(check):
+    cases = {"(11) 90000-0001": "11900000001", "+55 11 900000001": "11900000001", "55900000001": "55900000001"}
+    check(identifiers.dialable_mobile, "string", {**cases, **dict.fromkeys(["01900000001", "1130000001", "", None])})
+
+
 def test_split_phone_counts_code_points(check):
     cases = {
         "11900000001": ("11", "900000001"),

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardmill.operators.groups import nth_per_group, pivot_top_values, top_per_group, with_group_aggregates
+from cardmill.operators.groups import (
+    nth_per_group,
+    pivot_top_values,
+    summarize_details,
+    top_per_group,
+    with_group_aggregates,
+)
 from tests.support import assert_same_rows, frame, plan_of
 
 ROWS = [(1, "21"), (1, "999"), (1, "11"), (2, "5"), (2, "5"), (3, None), (3, "7"), (None, "1")]
@@ -30,3 +36,12 @@ def test_group_aggregates_are_null_for_a_null_key(rows):
     groups = {1: (3, "999"), 2: (2, "5"), 3: (2, "7"), None: (None, None)}
     result = with_group_aggregates(rows, "k", size=F.count("*"), top=F.max("v"))
     assert_same_rows(result, [(k, v, *groups[k]) for k, v in ROWS])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_details_of_a_hot_parent_are_not_shuffled_to_it(spark):
+    parents = frame(spark, [(1, 10), (2, 0), (3, 0), (None, 0)], "k int, floor int")
+    details = frame(spark, [*((1, n) for n in range(40)), (2, 5), *[(None, 1)] * 20, *[(9, 1)] * 20], "k int, v int")
+    result = summarize_details(parents, details, "k", above=F.count_if(F.col("v") > F.col("floor")))
+    assert "BroadcastHashJoin" in plan_of(result)
+    assert_same_rows(result, [(1, 10, 29), (2, 0, 1), (3, 0, 0), (None, 0, 0)])

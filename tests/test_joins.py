@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmill.errors import ColumnMismatchError
 from cardmill.operators import joins
-from cardmill.operators.joins import flag_exists_by_category, join_dimension, join_on, new_rows
+from cardmill.operators.joins import flag_exists_by_category, join_dimension, join_on, new_rows, prefilter
 from cardmill.operators.ranges import join_ranges
 from cardmill.operators.skew import find_hot_keys
 from cardmill.plans.insurance import insurance_holders_from_forms
@@ -60,6 +60,14 @@ def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, monkeypatch,
     assert_same_rows(joined, by_hand("left", nulls_match=True))
 
 
+@pytest.mark.parametrize(("limit", "kept_keys"), [(3, {None, 2}), (2, {None, 1, 2, 3, 5})])
+def test_a_prefilter_drops_rows_only_if_its_keys_are_few(spark, monkeypatch, limit, kept_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    narrowed = frame(spark, LEFT, "k long, a int").transform(prefilter(frame(spark, zip([2, 2, None]), "k long")))
+    assert ") Exchange" not in plan_of(narrowed)
+    assert_same_rows(narrowed, [row for row in LEFT if row[0] in kept_keys])
+
+
 def test_flags_add_no_rows_and_a_null_key_sets_none(spark):
     persons = frame(spark, [("a",), ("b",), ("c",), (None,)], "k string")
     held = frame(spark, [("a", 1), ("a", 3), ("a", 3), ("b", None), (None, 3)], "k string, product int")

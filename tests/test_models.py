@@ -76,6 +76,12 @@ def test_late_payments(spark, source, tmp_path):
     assert_same_scores(scored, checked(spark, late_payment_model, known_in_april), "id_fatura")
 
 
+def test_a_busy_account_gets_the_same_track_record_by_either_way(spark, odd_source, request):
+    gathered = checked(spark, late_payment_model, odd_source)
+    request.getfixturevalue("as_if_large")
+    assert_same_scores(gathered, checked(spark, late_payment_model, odd_source), "id_fatura")
+
+
 def test_inactivity(spark, source, tmp_path):
     scored = checked(spark, inactivity_model, source)
     before_cutoff = altered(source, tmp_path, purchases="FROM purchases WHERE dt_venda < '2023-04-16'")

@@ -9,6 +9,7 @@ from cardmill.operators.keys import assign_dense_ids, assign_keys_from_pool
 from cardmill.operators.ordering import (
     OrderedRows,
     next_value,
+    per_key_in_order,
     preview_rows,
     previous_value,
     running_total,
@@ -31,10 +32,12 @@ def test_block_windows_equal_plain_windows(spark, keys):
         extras = zip(accumulate(value or 0 for value in values), [None, *values], [*values[1:], None])
         expected += [(*row, *extra) for row, extra in zip(group, extras)]
 
-    result = OrderedRows(frame(spark, rows, "k int, step int, v int"), ["k", "step"]).windowed(
-        "k", so_far=running_total("v"), before=previous_value("v"), after=next_value("v")
-    )
-    assert [tuple(row) for row in result.collect()] == expected
+    table = frame(spark, rows, "k int, step int, v int")
+    functions = {"so_far": running_total("v"), "before": previous_value("v"), "after": next_value("v")}
+    in_blocks = OrderedRows(table, ["k", "step"]).windowed("k", **functions)
+    assert [tuple(row) for row in in_blocks.collect()] == expected
+    by_size = per_key_in_order(table, "k", ["step"], lambda part, windowed: windowed(part, **functions))
+    assert_same_rows(by_size, expected)
 
 
 def test_copies_of_one_row_are_spread_over_blocks(spark):
@@ -50,6 +53,12 @@ def test_dense_ids_do_not_depend_on_the_layout(spark, partitions):
     assert_same_rows(numbered, [(value, 509 - value) for value in range(500)])
 
 
+@pytest.mark.parametrize("copies", [2, 300], ids=["few", "many"])
+def test_copies_get_one_dense_id(spark, copies):
+    rows = frame(spark, zip([*range(200), *[7] * copies]), "id long")
+    assert_same_rows(assign_dense_ids(rows, ["id"], "n"), [(value, value) for value in range(200)])
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_rows_than_blocks(spark, size):
     ordered = OrderedRows(spark.range(size), ["id"])

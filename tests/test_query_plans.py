@@ -7,7 +7,7 @@ import pytest
 from cardmill.plans.contacts import customer_city_lookup
 from cardmill.plans.extracts import ExtractRun, extract_month_invoices, extract_purchase_span, run_extracts
 from cardmill.plans.feed import FEED_EXTRACTS, screen_new_customers
-from cardmill.plans.payments import month_invoice_status
+from cardmill.plans.payments import invoice_payment_totals, month_invoice_status
 from cardmill.plans.snapshot import SNAPSHOT_EXTRACTS, build_card_snapshot
 from cardmill.reports.statements import account_ledger, purchases_by_billing_cycle
 from cardmill.session import overridden
@@ -44,9 +44,11 @@ def test_the_purchase_span_reads_three_columns(plan):
     [
         (month_invoice_status, 2),
         (customer_city_lookup, 1),
-        (purchases_by_billing_cycle, 4),
-        (feed, 4),
-        (snapshot, 14),
+        (invoice_payment_totals, 1),
+        (account_ledger, 1),
+        (purchases_by_billing_cycle, 1),
+        (feed, 3),
+        (snapshot, 12),
     ],
 )
 def test_shuffles_are_shared(plan, query, shuffles):
