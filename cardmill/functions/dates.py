@@ -39,6 +39,11 @@ def first_of_month(day: date, months_ahead: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def days_up_to(last: date, count: int) -> list[date]:
+    """That many consecutive days, ending with ``last``."""
+    return [last - timedelta(days=back) for back in reversed(range(count))]
+
+
 def in_month(column: ColumnOrName, day: date) -> Column:
     """Whether a date or time is in the calendar month of ``day``, as a range that the scan can use."""
     column = as_column(column)

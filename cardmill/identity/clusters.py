@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
 from cardmill.functions.identifiers import digits, plain_email, plain_tax_id
-from cardmill.operators.graphs import connected_components
+from cardmill.operators.components import connected_components
 from cardmill.operators.groups import top_per_group, with_group_aggregates
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project, stack

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.codes import ACTIVE
 from cardmill.functions.identifiers import non_empty
-from cardmill.operators.graphs import reach
+from cardmill.operators.reach import reach
 from cardmill.operators.shaping import project, unnest
 from cardmill.sources.warehouse import Warehouse
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import ColumnOrName
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on
+from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import find_hot_keys, per_key
 from cardmill.scratch import materialize
@@ -175,7 +175,7 @@ def values_at_places(
     numbered = OrderedRows(rows.select(key, value), [key, value]).numbered("_position")
     extents = summarize(numbered, key, first=F.min("_position"), size=F.count("*"))
     positions = F.array(*(F.col("first") + place for place in places(F.col("size"))))
-    return numbered.join(project(extents, _position=F.explode(positions)), "_position").drop("_position")
+    return join_dimension(numbered, project(extents, _position=F.explode(positions)), "_position").drop("_position")
 
 
 def preview_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int = 5) -> DataFrame:

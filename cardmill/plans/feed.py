@@ -75,18 +75,22 @@ def bad_tax_id(text: ColumnOrName) -> Column:
     return present(text) & ~is_tax_id(text)
 
 
+def may_be_recent(run_date: date, lookback_days: int) -> Column:
+    """Whether a registration is in the look-back. One whose time can't be read may be, until it is mended."""
+    is_recent = within_lookback(parse_day_of_time("dtainclusao"), run_date, lookback_days)
+    return F.coalesce(is_recent, present("dtainclusao"))
+
+
 def screen_new_customers(
     extracts: Mapping[str, DataFrame], run_date: date, lookback_days: int = FEED_LOOKBACK_DAYS
 ) -> DataFrame:
     """The feed's candidates, each with the ``reason`` for which it is rejected, or null.
 
-    There is one per distinct master row and distinct registration time in the look-back, for accounts that
-    have a phone row. A registration time that can't be read may be recent, so it is a rejected candidate
-    on every run until it is mended.
+    There is one per distinct master row and distinct registration that may be recent, for accounts that have
+    a phone row.
     """
-    master, registrations = extracts["t_cliente_gold"], extracts["t_cliente_cadastro"]
-    is_recent = within_lookback(parse_day_of_time("dtainclusao"), run_date, lookback_days)
-    recent = registrations.where(F.coalesce(is_recent, present("dtainclusao")))
+    master = extracts["t_cliente_gold"]
+    recent = extracts["t_cliente_cadastro"].where(may_be_recent(run_date, lookback_days))
     only_recent, many_masters, many_registrations = concurrently(
         master.sparkSession,
         lambda: prefilter(recent.select("id_conta")),

@@ -2,10 +2,12 @@
 
 Where SQL can state a query's whole result, ``sql/<function name>.sql`` in the query's package does so in
 DuckDB's dialect, as plainly as possible and without regard for scale. The tests hold each query to it.
+``{{name}}`` in such a file stands for another one in the same folder.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -14,4 +16,6 @@ def specification(query: Callable[..., object], name: str | None = None) -> str
     """The SQL named after a query, or another file beside it; ``None`` if there is none."""
     package = query.__module__.rpartition(".")[0]
     file = files(package) / "sql" / f"{name or query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    if not file.is_file():
+        return None
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: specification(query, other[1]), file.read_text(encoding="utf-8"))

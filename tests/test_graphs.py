@@ -3,7 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from cardmill.operators.graphs import connected_components, reach
+from cardmill.operators.components import connected_components
+from cardmill.operators.reach import reach
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -46,14 +47,34 @@ def test_components_equal_a_search(spark):
     assert sorted(tuple(sorted(nodes)) for nodes in members.values()) == sorted(expected)
 
 
-def test_reach_equals_a_search(spark):
-    links = awkward_links()
+def linked_hubs(seed):
+    """Four hubs in a row, each with its own crowd, and stray links that lead past them and back."""
+    chance = random.Random(seed)
+    crowds = {hub: range(100 * hub, 100 * hub + 70) for hub in (1, 2, 3, 4)}
+    nodes = [node for crowd in crowds.values() for node in crowd[:8]]
+    return [
+        *((hub, node) for hub, crowd in crowds.items() for node in crowd[3:]),
+        *((crowd[0], hub) for hub, crowd in crowds.items()),
+        *[(105, 2), (2, 3), (305, 400)],
+        *((chance.choice(nodes), chance.choice(nodes)) for _ in range(15 * seed)),
+    ]
+
+
+@pytest.mark.parametrize("links", [awkward_links(), linked_hubs(0), linked_hubs(3)], ids=["mixed", "row", "tangle"])
+def test_reach_equals_a_search(spark, links):
     expected = [
         (start, list(steps.values()).count(1), len(steps) - 1, max(steps.values())) for start, steps in distances(links)
     ]
     assert_same_rows(reach(frame(spark, links, "a long, b long")), expected)
 
 
+def test_the_ten_billion_pairs_through_a_hub_are_counted_but_not_built(spark):
+    spokes = spark.range(1, 100_001)
+    counts = reach(spokes.selectExpr("id", "0L").union(spokes.selectExpr("0L", "id")))
+    kinds = counts.groupBy("direct", "reached", "steps").count()
+    assert_same_rows(kinds, [(100_000, 100_000, 1, 1), (1, 100_000, 2, 100_000)])
+
+
 def test_no_links(spark):
     links = frame(spark, [], "a long, b long")
     assert connected_components(links).isEmpty()
