@@ -18,6 +18,7 @@ from cardmill.operators.groups import summarize
 from cardmill.operators.joins import few_enough, join_on, new_rows, prefilter
 from cardmill.operators.shaping import stack
 from cardmill.operators.skew import Transform
+from cardmill.scratch import materialize
 from cardmill.sources.schemas import BOOLEAN, extended
 from cardmill.sources.tables import LOAD, Load, ParquetTable
 
@@ -70,8 +71,11 @@ class UniqueLog:
 
     def add(self, batch: DataFrame, complete: Transform = lambda rows: rows) -> None:
         """Store the batch's distinct rows whose keys are new, with any columns that ``complete`` adds to them."""
-        days = Days.spanned_by(batch, self._day, self._day)
         unseen = batch.distinct()
+        if self.table.loads():
+            # The comparison looks at the batch several times, and its source may be costly to open.
+            batch = unseen = materialize(unseen)
+        days = Days.spanned_by(batch, self._day, self._day)
         if self._loads_of(days):
             unseen = new_rows(unseen, self.rows_of(days).transform(prefilter(batch.select(*self._keys))), self._keys)
         self.table.append(complete(unseen).sortWithinPartitions(self._day), days.label)

@@ -15,7 +15,7 @@ from cardmill.functions.dates import days_before, parse_date
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.models.chance import with_features, with_learned_chance
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_dimension
+from cardmill.operators.joins import flag_exists, join_dimension
 from cardmill.operators.shaping import project, stack
 from cardmill.plans.insurance import insurance_holders, with_insurance_flags
 from cardmill.running import concurrently
@@ -44,6 +44,7 @@ def insurance_propensity(
 
     Persons are dealt into folds, and each fold is scored by a model that has seen only the others. So a
     score never reflects the person's own insurance, and a high one on an uninsured account marks a prospect.
+    Only a person's first account serves as an example, or a company with thousands would decide the model.
     """
     accounts = materialize(_described_accounts(Warehouse(spark, source), run_date, folds))
     described = accounts
@@ -67,10 +68,12 @@ def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> Dat
         company=F.max(flag_equals("fl_tipo_pessoa", COMPANY)),
     )
     person = F.coalesce(plain_tax_id("nu_cpf_cnpj"), "nu_cpf_cnpj", F.col("id_conta").cast("string"))
+    first_accounts = summarize(warehouse.read("accounts"), person.alias("person"), id_conta=F.min("id_conta"))
     return project(
-        flagged.join(customers, "id_conta", "left"),
+        flag_exists(flagged, first_accounts, "id_conta", "example").join(customers, "id_conta", "left"),
         "id_conta",
         "company",
+        "example",
         insured="fl_possui_seguros",
         product="id_produto",
         store=F.upper(F.trim("nm_origem_comercial")),
@@ -93,8 +96,9 @@ def _scored_fold(accounts: DataFrame, fold: int, folds: int) -> DataFrame:
         F.col("company"),
         *(_category_lift(category, training_folds, (insured + 1) / (count + 2)) for category in CATEGORIES),
     ]
-    examples = with_features(accounts, signals)
-    return with_learned_chance(examples.where(held_out), examples.where(~held_out), "insured")
+    described = with_features(accounts, signals)
+    examples = described.where(~held_out & (F.col("example") == 1))
+    return with_learned_chance(described.where(held_out), examples, "insured")
 
 
 def _category_lift(category: str, training_folds: Sequence[int], usual_rate: float) -> Column:
@@ -110,7 +114,8 @@ def _category_lift(category: str, training_folds: Sequence[int], usual_rate: flo
     return F.log((insured / usual_rate + PRIOR_ACCOUNTS) / (accounts + PRIOR_ACCOUNTS))
 
 
-def _tally(counted: Column) -> Column:
+def _tally(among: Column) -> Column:
+    counted = among & (F.col("example") == 1)
     insured = counted & (F.col("insured") == 1)
     return F.struct(F.count_if(counted).alias("accounts"), F.count_if(insured).alias("insured"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import ColumnOrName, present
 from cardmill.operators.shaping import stack
-from cardmill.operators.skew import find_hot_keys, is_hot, per_key
+from cardmill.operators.skew import find_hot_keys, is_hot, per_key, require_equal_types
 
 
 def summarize(rows: DataFrame, /, *keys: ColumnOrName, **aggregates: Column) -> DataFrame:
@@ -26,6 +26,7 @@ def summarize_details(parents: DataFrame, details: DataFrame, key: str, /, **agg
     """
     details = details.where(present(key))
     if hot := find_hot_keys(details, key):
+        require_equal_types(parents, details, [key])
         busy = is_hot(key, hot)
         parts = [
             parents.where(~busy).join(details.where(~busy), key, "left"),

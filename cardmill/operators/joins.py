@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.errors import ColumnMismatchError
 from cardmill.functions.columns import flag_not_null
 from cardmill.operators.skew import HotKeys, Transform, find_hot_keys, salt, told_apart
 
@@ -40,8 +39,6 @@ def join_on(
         return _join_hot_right(left, right, keys, how, nulls_match, condition, hot_left, hot_right)
 
     salts = []
-    if hot_left or hot_right:
-        _require_equal_types(left, right, keys)
     if hot_left:
         salts.append("_left_piece")
         left, right = salt(left, right, keys, hot_left, salts[-1])
@@ -150,10 +147,3 @@ def _join_hot_right(
         return join_on(left, right_keys, keys, how, **options)
     paired = join_on(left, right, keys, "inner", hot_right=hot_right, **options)
     return paired.unionByName(join_on(left, right_keys, keys, "anti", **options), allowMissingColumns=True)
-
-
-def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Equal numbers of different types hash differently, and would be split on one side only."""
-    for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
-            raise ColumnMismatchError(f"{key} must have the same type on both sides of a salted join")

@@ -23,7 +23,6 @@ from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import find_hot_keys, per_key
 from cardmill.scratch import materialize
-from cardmill.session import shuffle_partitions
 
 BLOCK = "_block"
 ROW = "_row"
@@ -96,7 +95,7 @@ class OrderedRows:
         self._blocks = materialize(ranged.sortWithinPartitions(*order).withColumns(tags))
 
     def count(self) -> int:
-        return sum(size for size, _ in self._extents.values())
+        return sum(size for size, _ in self._extents)
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """The rows with their positions, from ``start`` and without gaps. This needs no further shuffle."""
@@ -108,13 +107,12 @@ class OrderedRows:
         The order must begin with ``key``, and null is a key like any other. The result is still in order,
         within its partitions and across them.
         """
-        spark = self._blocks.sparkSession
         blocks = self._blocks.withColumn(position, self._position(0)) if position else self._blocks
         informed = join_on(blocks, F.broadcast(self._received(key, functions)), [BLOCK, key], "left", nulls_match=True)
         in_block = Window.partitionBy(BLOCK, key).orderBy(ROW)
         results = {name: function.within(F.col(f"_{name}"), in_block) for name, function in functions.items()}
         return (
-            informed.repartitionById(shuffle_partitions(spark), BLOCK)
+            informed.repartitionById(len(self._extents), BLOCK)
             .withColumns(results)
             .sortWithinPartitions(ROW)
             .drop(BLOCK, ROW, *(f"_{name}" for name in functions))
@@ -134,15 +132,15 @@ class OrderedRows:
         )
 
     @cached_property
-    def _extents(self) -> dict[int, tuple[int, int]]:
-        """Each block's size and first row tag. Within a block the tags are consecutive."""
-        extents = summarize(self._blocks, BLOCK, size=F.count("*"), first=F.min(ROW))
-        return {block: (size, first) for block, size, first in extents.collect()}
+    def _extents(self) -> list[tuple[int, int]]:
+        """The size and first row tag of each block in turn. Within a block the tags are consecutive."""
+        measured = summarize(self._blocks, BLOCK, size=F.count("*"), first=F.min(ROW))
+        filled = {block: (size, first) for block, size, first in measured.collect()}
+        return [filled.get(block, (0, 0)) for block in range(max(filled, default=0) + 1)]
 
     def _position(self, start: int) -> Column:
-        extents = [self._extents.get(block, (0, 0)) for block in range(max(self._extents, default=0) + 1)]
-        starts = accumulate((size for size, _ in extents), initial=start)
-        shifts = ", ".join(f"{block_start - first}L" for block_start, (_, first) in zip(starts, extents))
+        starts = accumulate((size for size, _ in self._extents), initial=start)
+        shifts = ", ".join(f"{block_start - first}L" for block_start, (_, first) in zip(starts, self._extents))
         return F.col(ROW) + F.get(F.expr(f"array({shifts})"), F.col(BLOCK))
 
 

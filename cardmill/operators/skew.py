@@ -6,12 +6,12 @@ shuffle. It can't when one side was just aggregated on the join key, which is th
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.errors import ColumnMismatchError
 from cardmill.scratch import materialize
 from cardmill.session import shuffle_partitions
 
@@ -32,16 +32,15 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     This reads the key columns right away and counts a small share of them. The answer only steers how work is
     spread over tasks, never its result, so it can come from any table that has the keys in like proportions.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
     counted = rows.select(*keys).sample(fraction=COUNTED_SHARE, seed=0)
-    sizes = counted.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    large = sizes.where(F.col("count") >= MIN_HOT_ROWS * COUNTED_SHARE)
-    counts = dict(large.orderBy(F.desc("count")).take(partitions + 1))
-    average = counts.pop(None, 0) / partitions
-    return {key: math.ceil(PIECES_PER_PARTITION * n / average) for key, n in counts.items() if n > average}
+    sizes, size = counted.groupBy(F.xxhash64(*keys).alias("key")).count(), F.col("count")
+    average = sizes.agg(F.sum(size) / shuffle_partitions(rows.sparkSession)).scalar()
+    hot = sizes.where((size > average) & (size >= MIN_HOT_ROWS * COUNTED_SHARE))
+    return dict(hot.select("key", F.ceil(PIECES_PER_PARTITION * size / average)).collect())
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
+    """Whether a row has one of the hot keys. It is never null, not even for a null key."""
     return F.xxhash64(key).isin(*hot)
 
 
@@ -86,6 +85,7 @@ def salt(
     A row's piece follows from its content, and so is the same when a lost task runs again. For the same reason
     copies stay together, so remove them or tell them apart first.
     """
+    require_equal_types(large, other, keys)
     pieces = _pieces(keys, hot)
     return (
         large.withColumn(name, F.pmod(F.hash(*large.columns), pieces)),
@@ -93,6 +93,13 @@ def salt(
     )
 
 
+def require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal numbers of different types hash differently, and would be found hot on one side of a join only."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise ColumnMismatchError(f"{key} must have the same type on both sides of a join with hot keys")
+
+
 def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
     pieces_of = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
     return F.coalesce(F.try_element_at(pieces_of, F.xxhash64(*keys)).cast("int"), F.lit(1))

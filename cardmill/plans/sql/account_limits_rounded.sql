@@ -2,7 +2,7 @@ WITH filled AS (
     SELECT a.id_conta,
            [coalesce(l.vl_limite, a.vl_limite), coalesce(vl_devedor_contabil, 0), coalesce(disponivel_rotativo, 0)]
                ::DECIMAL(28, 4)[] AS amounts
-    FROM accounts a LEFT JOIN credit_limits l USING (id_conta)
+    FROM (SELECT DISTINCT * FROM accounts) a LEFT JOIN credit_limits l USING (id_conta)
 ), rounded AS (
     -- A half after an even cent is cut off, and everything else goes to the nearest cent.
     SELECT id_conta,

@@ -5,7 +5,7 @@ WITH answers AS (
            max(upper(trim(vl_resposta, ' '))) FILTER (ds_codigo = 'venda.canal') AS channel,
            max(try_cast(replace(regexp_extract(vl_resposta, '^ *(\d+([.,]\d\d?)?) *$', 1), ',', '.') AS DECIMAL(18, 2)))
                FILTER (ds_codigo = 'plano.valorPremio') AS premium
-    FROM enrolments LEFT JOIN answers USING (id_adesao)
+    FROM (SELECT DISTINCT * FROM enrolments) LEFT JOIN answers USING (id_adesao)
     WHERE id_produto BETWEEN 1 AND 5 AND ds_status IN ('ATIVA', 'PENDENTE_CONFIRMACAO_PROVEDOR', 'INCONSISTENTE')
     GROUP BY id_adesao, id_produto
 )

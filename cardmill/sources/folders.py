@@ -20,6 +20,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the name is that of a file in the folder, and not of a further folder."""
+        return self._file_system.isFile(self._path.suffix(f"/{name}"))
+
     def mark(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all. It is an error if it exists."""
         self._file_system.create(self._path.suffix(f"/{name}"), False).close()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cardmill.errors import MissingDatasetError, UnknownNameError
 from cardmill.operators.shaping import apply_header, conform, require_columns
+from cardmill.sources.folders import Folder
 from cardmill.sources.schemas import SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -31,12 +34,13 @@ class Warehouse:
     verify: bool = False
 
     def read(self, table: str) -> DataFrame:
-        try:
-            return self._open(table, _declared_schema(table))
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
-                raise MissingDatasetError(f"{self.location} has no table {table}") from error
-            raise
+        declared, path = _declared_schema(table), f"{self.location}/{table}.parquet"
+        with self._expecting(table):
+            if self._in_catalog:
+                return conform(self.spark.table(self._catalog_name(table)), declared)
+            if self.verify:
+                require_columns(self.spark.read.parquet(path), declared.names, table)
+            return self.spark.read.schema(declared).parquet(path)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL that names source tables as ``{table}`` and values as ``:parameter``.
@@ -49,22 +53,26 @@ class Warehouse:
 
     def stream(self, table: str, max_bytes_per_batch: str | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, in batches of at most a size such as ``64g``."""
-        declared = _declared_schema(table)
+        declared, name = _declared_schema(table), f"{table}.parquet"
         reader = self.spark.readStream
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        if self._in_catalog:
-            return conform(reader.table(self._catalog_name(table)), declared)
-        # The braces make the path a pattern, which is the only way for a stream to take a single file too.
-        return reader.schema(declared).parquet(f"{self.location}/{{{table}.parquet}}")
-
-    def _open(self, table: str, declared: StructType) -> DataFrame:
-        if self._in_catalog:
-            return conform(self.spark.table(self._catalog_name(table)), declared)
-        path = f"{self.location}/{table}.parquet"
-        if self.verify:
-            require_columns(self.spark.read.parquet(path), declared.names, table)
-        return self.spark.read.schema(declared).parquet(path)
+        with self._expecting(table):
+            if self._in_catalog:
+                return conform(reader.table(self._catalog_name(table)), declared)
+            if Folder(self.spark, str(self.location)).has_file(name):
+                # A stream takes a single file only as a pattern, and would lose partition columns under one.
+                name = f"{{{name}}}"
+            return reader.schema(declared).parquet(f"{self.location}/{name}")
+
+    @contextmanager
+    def _expecting(self, table: str) -> Iterator[None]:
+        try:
+            yield
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise MissingDatasetError(f"{self.location} has no table {table}") from error
+            raise
 
     @property
     def _in_catalog(self) -> bool:

@@ -55,13 +55,11 @@ class CardActivations(StreamJob):
 
     def _touched_weeks(self, new: DataFrame) -> DataFrame:
         reached = Days.spanned_by(new, F.date_sub("day", ACTIVATION_DAYS), F.date_add("day", ACTIVATION_DAYS))
-        nearby = self._events.rows_of(reached).transform(prefilter(new.select("id_conta")))
         days = summarize(
-            stack([nearby, project(new, "id_conta", "day", touched=F.lit(True))]),
+            self._events.rows_of(reached).transform(prefilter(new.select("id_conta"))),
             "id_conta",
             "day",
             registered=F.max("registered"),
-            touched=F.max("touched"),
             first=F.min("dt_venda"),
             purchases=F.count("id_venda"),
         )
@@ -74,9 +72,9 @@ class CardActivations(StreamJob):
             dtainclusao="day",
             dt_primeira_compra=F.min("first").over(week),
             purchases=F.sum("purchases").over(week),
-            touched=F.max("touched").over(week),
         )
-        return weeks.where(F.col("registered") & F.col("touched") & (F.col("purchases") > 0))
+        was_read_in_full = F.unix_date("dtainclusao") + ACTIVATION_DAYS <= reached.last
+        return weeks.where(F.col("registered") & was_read_in_full & (F.col("purchases") > 0))
 
 
 def stream_card_activation(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -114,6 +114,22 @@ def test_insurance_propensity(spark, source, tmp_path):
     assert_same_scores(theirs, rescored, "id_conta")
 
 
+def test_one_holder_of_a_third_of_the_accounts_does_not_distort_the_others_scores(spark, source, tmp_path):
+    # The company's tax id and its policy are made up.
+    policy = f"SELECT -1, 1, 'ATIVA', [{{id_campo: 1, ds_codigo: '{HOLDER_TAX_ID_FIELD}', vl_resposta: '77'}}]"
+    with_a_company = altered(
+        source,
+        tmp_path,
+        accounts="SELECT * REPLACE (if(id_conta % 3 = 0, '77', nu_cpf_cnpj) AS nu_cpf_cnpj) FROM accounts",
+        customer_master="FROM customer_master",
+        enrolments=f"FROM enrolments UNION ALL {policy}",
+    )
+    scored = checked(spark, insurance_propensity, with_a_company)
+    company, others = scored[scored.id_conta % 3 == 0], scored[scored.id_conta % 3 != 0]
+    assert company.insured.all()
+    assert others.score.mean() == pytest.approx(others.insured.mean(), abs=0.05)
+
+
 def test_segments_are_tighter_than_fifths_of_spending(spark, source):
     accounts = checked(spark, account_segments, source).sort_values(["spent", "id_conta"], ignore_index=True)
     logs = np.log1p(accounts[list(MEASURES)].astype(float))

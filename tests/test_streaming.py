@@ -3,6 +3,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardmill.errors import MissingDatasetError
+from cardmill.sources.warehouse import Warehouse
 from cardmill.specs import specification
 from cardmill.streaming.activation import CardActivations, stream_card_activation
 from cardmill.streaming.bursts import PurchaseBursts, stream_purchase_bursts
@@ -66,6 +68,17 @@ def test_a_registration_may_arrive_after_its_purchases(spark, tmp_path):
     assert_same_rows(job.drain(), [(1, date(2023, 6, 14), NOON + timedelta(6), 1)])
 
 
+def test_a_late_purchase_just_before_a_registration_leaves_its_week_alone(spark, tmp_path):
+    def bought(days):
+        return {"id_venda": days, "id_conta": 1, "fl_status": "A", "dt_venda": NOON + timedelta(days)}
+
+    registered = [{"id_conta": 1, "dt_cadastro": "2023-06-14"}]
+    job = CardActivations(spark, write_sources(tmp_path, registrations=registered, purchases=[bought(0), bought(6)]))
+    job.drain()
+    land(tmp_path, "purchases", [bought(-1)])
+    assert_same_rows(job.drain(), [(1, date(2023, 6, 14), NOON, 2)])
+
+
 def test_set_aside_registrations_are_quarantined_once(spark, tmp_path, monkeypatch):
     cases = [(1, "2023-06-12", None), (1, "2023-06-11", "late"), (None, "2023-06-14", "no account")]
     cases += [(1, "pendente", "no registration date"), (1, None, "no registration date")]
@@ -88,3 +101,14 @@ def test_a_backlog_is_cut_into_batches_and_settings_are_restored(spark, tmp_path
     assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1]
     assert_same_rows(job.read().select("payments", "vlr_pago"), [(2, 12)])
     assert {key: spark.conf.get(key, None) for key in before} == before
+
+
+def test_a_stream_takes_a_column_from_the_names_of_partition_folders(spark, odd_source, tmp_path):
+    purchases = Warehouse(spark, odd_source).read("purchases")
+    purchases.write.parquet(f"{tmp_path}/purchases.parquet", partitionBy="cod_loja")
+    assert_matches_sql(stream_store_daily(spark, str(tmp_path)), specification(stream_store_daily), odd_source)
+
+
+def test_a_stream_does_not_wait_for_a_table_that_does_not_exist(spark, tmp_path):
+    with pytest.raises(MissingDatasetError):
+        stream_store_daily(spark, str(tmp_path))
