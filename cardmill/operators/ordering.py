@@ -86,13 +86,13 @@ class OrderedRows:
         if not distinct:
             # Rows that tie are told apart by their input partition, so that even copies can span blocks.
             spread = rows.withColumn("_origin", F.spark_partition_id())
-            ranged = spread.repartitionByRange(*order, "_origin").drop("_origin")
+            in_order = spread.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
         elif find_hot_keys(rows, *rows.columns):
-            ranged = rows.distinct().repartitionByRange(*order)
+            in_order = rows.distinct().orderBy(*order)
         else:
-            ranged = rows.repartitionByRange(*order).distinct()
+            in_order = rows.repartitionByRange(*order).distinct().orderBy(*order)
         tags = {BLOCK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
-        self._blocks = materialize(ranged.sortWithinPartitions(*order).withColumns(tags))
+        self._blocks = materialize(in_order.withColumns(tags))
 
     def count(self) -> int:
         return sum(size for size, _ in self._extents)

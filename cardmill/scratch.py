@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.errors import CardmillError
-from cardmill.sources.folders import Folder
+from cardmill.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -25,9 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared one, for tables that are needed only until the application ends."""
-    shared = shared_folder(spark)
-    return f"{shared}/{Folder(spark, shared).new_temporary_folder(purpose)}"
+    """A new folder in the shared one. It lasts until the application ends, or a ``scratch_scope`` around the call."""
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as it ends, so that a job which never ends doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +52,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     where a checkpoint's estimate would compound in a loop.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="append")
+    folder = f"{scratch_folder(spark, 'intermediate')}/rows"
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

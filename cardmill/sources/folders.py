@@ -28,10 +28,16 @@ class Folder:
         """Create an empty file, which appears whole or not at all. It is an error if it exists."""
         self._file_system.create(self._path.suffix(f"/{name}"), False).close()
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a folder in this one that is removed again when the application ends, and return its name."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._path.suffix(f"/{name}")
-        self._file_system.mkdirs(made)
-        self._file_system.deleteOnExit(made)
-        return name
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmill.scratch import scratch_folder
+from cardmill.scratch import scratch_folder, scratch_scope
 from cardmill.session import overridden
 from cardmill.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         writer = (
             self.rows()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_clean_up)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -63,3 +63,7 @@ class StreamJob(ABC):
         """Process all that has landed, and return the output table."""
         self.start().awaitTermination()
         return self.read()
+
+    def _apply_and_clean_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)

@@ -53,6 +53,11 @@ def test_dense_ids_do_not_depend_on_the_layout(spark, partitions):
     assert_same_rows(numbered, [(value, 509 - value) for value in range(500)])
 
 
+def test_dense_ids_follow_an_order_that_is_computed(spark):
+    numbered = assign_dense_ids(frame(spark, zip(range(200)), "id long"), [F.col("id") / -2], "n")
+    assert_same_rows(numbered, [(value, 199 - value) for value in range(200)])
+
+
 @pytest.mark.parametrize("copies", [2, 300], ids=["few", "many"])
 def test_copies_get_one_dense_id(spark, copies):
     rows = frame(spark, zip([*range(200), *[7] * copies]), "id long")

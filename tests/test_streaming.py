@@ -3,6 +3,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardmill import scratch
 from cardmill.errors import MissingDatasetError
 from cardmill.sources.warehouse import Warehouse
 from cardmill.specs import specification
@@ -112,3 +113,9 @@ def test_a_stream_takes_a_column_from_the_names_of_partition_folders(spark, odd_
 def test_a_stream_does_not_wait_for_a_table_that_does_not_exist(spark, tmp_path):
     with pytest.raises(MissingDatasetError):
         stream_store_daily(spark, str(tmp_path))
+
+
+def test_a_batch_leaves_no_intermediate_rows_behind(spark, odd_source, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
+    assert not PurchaseBursts(spark, odd_source, f"{tmp_path}/job").drain().isEmpty()
+    assert not list((tmp_path / "shared").iterdir())
