@@ -45,7 +45,8 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def _identifiers(master: DataFrame, phones: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct ``(id_conta, kind, identifier)`` of the given accounts, each in its plain form."""
-    own_phones = join_on(phones.distinct(), accounts, "id_conta", hot_left=find_hot_keys(phones, "id_conta"))
+    hot = find_hot_keys(phones, "id_conta")
+    own_phones = join_on(phones.distinct() if hot else phones, accounts, "id_conta", hot_left=hot)
     number = digits("telefone_celular")
     plain = [
         project(master, "id_conta", tax_id=plain_tax_id("nu_cpf_cnpj"), email=plain_email("ds_email")),

@@ -1,32 +1,40 @@
 """Finding all pairs of texts that are at most two edits apart, without comparing all pairs.
 
-Cut the shorter text of such a pair into five segments: two edits can damage only two of them, so the other
-three occur in the longer text, at nearly the same places. Each choice of two damaged segments gives a
-signature over the rest, and only texts that share a signature are compared. This extends the partition
-scheme of Li, Deng, Wang and Feng ("Pass-Join", 2011) from one intact segment to three, so that a common
-first name alone is never enough to make two names candidates. No pair is missed.
+Cut the shorter text of such a pair into segments: two edits can damage only two of them, so the others occur
+in the longer text, at nearly the same places. Each choice of two damaged segments gives a signature over the
+rest, and only texts that share a signature are compared. No pair is missed.
+
+With three segments this is the partition scheme of Li, Deng, Wang and Feng ("Pass-Join", 2011). In a crowded
+block a common first name alone would then make too many candidates, so its texts are cut into five, at the
+price of four times as many signatures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmill.operators.groups import with_group_aggregates
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import find_hot_keys
+from cardmill.scratch import materialize
 
 MAX_EDITS = 2
-SEGMENTS = 5
+FEW_SEGMENTS, MANY_SEGMENTS = 3, 5
+
+# From about this many texts in a block, the further signatures cost less than the comparisons that they save.
+CROWDED_BLOCK = 1_000
 
 
 class Alignment(NamedTuple):
     """One way in which a text can differ from a text that is no longer than it."""
 
+    segments: int
     first: int
     """The first of the two segments that may be damaged."""
     second: int
@@ -36,45 +44,50 @@ class Alignment(NamedTuple):
     """How far the segments between the two have moved."""
 
 
-def _alignments() -> Iterable[Alignment]:
-    for first, second in combinations(range(SEGMENTS), 2):
-        for growth in range(MAX_EDITS + 1):
-            # Segments that are apart have one edit each; neighbours have nothing between them to move.
-            shifts = [0] if second == first + 1 else [shift for shift in (-1, 0, 1) if growth - shift <= 1]
-            yield from (Alignment(first, second, growth, shift) for shift in shifts)
-
-
-ALIGNMENTS = tuple(_alignments())
-UNMOVED = tuple(alignment for alignment in ALIGNMENTS if alignment.growth == alignment.shift == 0)
-
-
 def near_duplicates(rows: DataFrame, block: str, text: str) -> DataFrame:
     """``(block, text_a, text_b, distance)`` for each pair of texts in a block that are one or two edits apart.
 
     ``rows`` must be distinct in the two columns. An edit inserts, deletes or replaces one code point.
     """
-    shorter = _signatures(project(rows, block, text_a=text), "text_a", UNMOVED)
-    longer = _signatures(project(rows, block, text_b=text), "text_b", ALIGNMENTS)
+    texts = materialize(with_group_aggregates(rows.select(block, text), block, _block_size=F.count("*")))
+    shorter = _signatures(texts.withColumnRenamed(text, "text_a"), "text_a", _unmoved_alignments)
+    longer = _signatures(texts.withColumnRenamed(text, "text_b"), "text_b", _alignments)
     keys = ["_signature", block]
     once = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
-    candidates = join_on(longer, shorter, keys, condition=once, hot_left=find_hot_keys(shorter, *keys))
+    # Spark's size estimates ignore that a text has many signatures, and could make it broadcast them.
+    candidates = join_on(longer, shorter.hint("merge"), keys, condition=once, hot_left=find_hot_keys(shorter, *keys))
     compared = project(candidates, block, "text_a", "text_b", distance=F.levenshtein("text_a", "text_b", MAX_EDITS))
     return compared.where(F.col("distance") > 0).distinct()
 
 
-def _signatures(rows: DataFrame, text: str, alignments: Iterable[Alignment]) -> DataFrame:
-    table = F.expr(f"array({', '.join(f'struct{tuple(alignment)}' for alignment in alignments)})")
-    first, second, growth, shift = (F.col(name) for name in Alignment._fields)
+def _alignments(segments: int) -> Iterable[Alignment]:
+    for first, second in combinations(range(segments), 2):
+        for growth in range(MAX_EDITS + 1):
+            # Segments that are apart have one edit each; neighbours have nothing between them to move.
+            shifts = [0] if second == first + 1 else [shift for shift in (-1, 0, 1) if growth - shift <= 1]
+            yield from (Alignment(segments, first, second, growth, shift) for shift in shifts)
+
+
+def _unmoved_alignments(segments: int) -> Iterable[Alignment]:
+    return (alignment for alignment in _alignments(segments) if alignment.growth == alignment.shift == 0)
+
+
+def _signatures(rows: DataFrame, text: str, alignments: Callable[[int], Iterable[Alignment]]) -> DataFrame:
+    segments, first, second, growth, shift = (F.col(name) for name in Alignment._fields)
     length = F.length(text) - growth
 
+    def table(count: int) -> Column:
+        return F.expr(f"array({', '.join(f'struct{tuple(alignment)}' for alignment in alignments(count))})")
+
     def between(segment: Column, end_segment: Column, moved: Column) -> Column:
-        start, end = (F.floor(edge * length / SEGMENTS).cast("int") for edge in (segment, end_segment))
+        start, end = (F.floor(edge * length / segments).cast("int") for edge in (segment, end_segment))
         return F.substr(F.col(text), start + moved + 1, end - start)
 
+    chosen = F.when(F.col("_block_size") >= CROWDED_BLOCK, table(MANY_SEGMENTS)).otherwise(table(FEW_SEGMENTS))
+    aligned = rows.select("*", F.inline(chosen).alias(*Alignment._fields)).where(length >= 0)
     intact = (
         between(F.lit(0), first, F.lit(0)),
         between(first + 1, second, shift),
-        between(second + 1, F.lit(SEGMENTS), growth),
+        between(second + 1, segments, growth),
     )
-    aligned = rows.select("*", F.inline(table).alias(*Alignment._fields)).where(length >= 0)
-    return project(aligned, *rows.columns, _signature=F.xxhash64(length, first, second, *intact))
+    return project(aligned, *rows.columns, _signature=F.xxhash64(length, first, second, *intact)).drop("_block_size")

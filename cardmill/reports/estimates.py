@@ -10,7 +10,7 @@ from cardmill.functions.dates import month_of
 from cardmill.functions.sketches import distinct_estimate, distinct_sketch
 from cardmill.operators.groups import summarize
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import find_hot_keys, partition_unless_hot
 from cardmill.plans.accounts import with_card_product
 from cardmill.plans.activity import approved
 from cardmill.sources.warehouse import Warehouse
@@ -42,8 +42,9 @@ def approx_invoice_quantiles(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     invoices = warehouse.read("invoices").where(present("id_conta", "dt_vencimento", "vl_fatura"))
     hot = find_hot_keys(invoices, "id_conta")
+    once = partition_unless_hot(invoices, "id_conta", hot).dropDuplicates(["id_conta", "id_fatura"])
     groups = summarize(
-        with_card_product(invoices.dropDuplicates(["id_fatura"]), warehouse.read("accounts"), "inner", hot),
+        with_card_product(once, warehouse.read("accounts"), "inner", hot),
         "id_produto",
         month_of("dt_vencimento").alias("due_month"),
         invoices=F.count("*"),

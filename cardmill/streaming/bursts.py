@@ -14,6 +14,7 @@ from cardmill.incremental.state import Days, KeyedTable, UniqueLog
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import prefilter
 from cardmill.operators.shaping import add_constants, project, stack
+from cardmill.operators.skew import per_key
 from cardmill.scratch import materialize
 from cardmill.sources.schemas import COUNT, DATE, ID, INT, TIME, schema
 from cardmill.streaming.job import StreamJob
@@ -69,11 +70,21 @@ class PurchaseBursts(StreamJob):
 
         days = Days.spanned_by(stretches, F.col("since"), F.col("until"))
         attempts = self._attempts.rows_of(days).transform(prefilter(stretches.select("id_conta")))
-        found = add_constants(_bursts_among(_overlapping(_slots(attempts), stretches)), deleted=False)
-        revised = found.join(stale.select(*BURST_KEYS), BURST_KEYS, "full")
+        found = per_key(
+            attempts,
+            "id_conta",
+            lambda ordinary: _bursts_among(_overlapping(_singles(ordinary), stretches)),
+            lambda busy: _bursts_among(_overlapping(_slots(busy), stretches)),
+        )
+        revised = add_constants(found, deleted=False).join(stale.select(*BURST_KEYS), BURST_KEYS, "full")
         return revised.fillna({"deleted": True})
 
 
+def _singles(attempts: DataFrame) -> DataFrame:
+    """Each purchase as a burst of one."""
+    return project(attempts, "id_conta", "approved", burst_start="dt_venda", burst_end="dt_venda", attempts=F.lit(1))
+
+
 def _slots(attempts: DataFrame) -> DataFrame:
     """Purchases summed per account and ten-minute slot, as short bursts.
 
@@ -98,11 +109,11 @@ def _overlapping(bursts: DataFrame, stretches: DataFrame) -> DataFrame:
     return bursts.join(stretches, "id_conta").where(overlaps).drop("since", "until")
 
 
-def _bursts_among(slots: DataFrame) -> DataFrame:
+def _bursts_among(pieces: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("id_conta").orderBy("burst_start")
     after_gap = flag(F.col("burst_start") > F.lag("burst_end").over(in_time) + interval(MAX_GAP))
     runs = summarize(
-        slots.withColumn("after_gap", after_gap).withColumn("run", F.sum("after_gap").over(in_time)),
+        pieces.withColumn("after_gap", after_gap).withColumn("run", F.sum("after_gap").over(in_time)),
         "id_conta",
         "run",
         burst_start=F.min("burst_start"),

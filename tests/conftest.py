@@ -12,27 +12,12 @@ from cardmill.operators import joins, skew
 from cardmill.session import build_session, overridden
 from cardmill.sources.database import Database
 from tests.odd_rows import odd_tables
-from tests.support import write_sources
-
-# The tests run many plans over few rows, so the JVM's optimizing compiler would cost more than it saves.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import LARGE_DATA_SETTINGS, session_settings, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    home = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START_JVM}",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(home / "warehouse"),
-        # A zone with daylight saving, so that any dependence on the zone shows.
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("cardmill-tests", settings)
-    session.sparkContext.setLogLevel("OFF")
+    session = build_session("cardmill-tests", session_settings(tmp_path_factory.mktemp("spark")))
     yield session
     session.stop()
 
@@ -54,11 +39,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(skew, "COUNTED_SHARE", 1.0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, LARGE_DATA_SETTINGS):
         yield
 
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with SQL, and writing source tables for a test."""
+"""Session settings, comparing Spark results with SQL, and writing source tables for a test."""
 
 from __future__ import annotations
 
@@ -21,6 +21,30 @@ from cardmill.sources.database import Database
 from cardmill.sources.schemas import SOURCE_SCHEMAS
 from cardmill.sources.tables import Load, ParquetTable
 
+# The tests run many plans over few rows, so the JVM's optimizing compiler would cost more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+# Without these, Spark would broadcast the small tables and merge every shuffle into one task.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def session_settings(home: Path) -> dict[str, str]:
+    """The settings of a local session that keeps its files in ``home``."""
+    return {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START_JVM}",
+        "spark.log.level": "OFF",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        # A zone with daylight saving, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
 
 def sql_over(source: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each source table in a folder."""

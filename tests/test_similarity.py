@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from cardmill.identity.matching import similar_customers
+from cardmill.operators import similarity
 from cardmill.operators.similarity import near_duplicates
 from tests.support import assert_same_rows, frame, sql_over
 
@@ -21,7 +22,9 @@ def edit_distance(one, another):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_near_duplicates_miss_no_pair(spark):
+@pytest.mark.parametrize("crowded", [2, 10_000], ids=["five segments", "three segments"])
+def test_near_duplicates_miss_no_pair(spark, monkeypatch, crowded):
+    monkeypatch.setattr(similarity, "CROWDED_BLOCK", crowded)
     chance, alphabet = random.Random(4), "abcé😀 "
     texts = set()
     for length in [0, 1, 2, 3, 4, 5, 6, 7, 9, 11, 14, 23, 60]:
