@@ -8,11 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardmill.operators import joins, skew
-from cardmill.session import build_session, overridden
+from cardmill.session import build_session
 from cardmill.sources.database import Database
 from tests.odd_rows import odd_tables
-from tests.support import LARGE_DATA_SETTINGS, session_settings, write_sources
+from tests.support import large_data_paths, session_settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +33,8 @@ def odd_source(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send a few rows down the paths that large data take: shuffled joins, many blocks and salted keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(skew, "COUNTED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    with overridden(spark, LARGE_DATA_SETTINGS):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
         yield
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardmill.operators import joins, skew
+from cardmill.session import overridden
 from cardmill.sources.database import Database
 from cardmill.sources.schemas import SOURCE_SCHEMAS
 from cardmill.sources.tables import Load, ParquetTable
@@ -46,6 +48,16 @@ def session_settings(home: Path) -> dict[str, str]:
     }
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Send a few rows down the paths that large data take: shuffled joins, many blocks and salted keys."""
+    with pytest.MonkeyPatch.context() as patch, overridden(spark, LARGE_DATA_SETTINGS):
+        patch.setattr(skew, "MIN_HOT_ROWS", 1)
+        patch.setattr(skew, "COUNTED_SHARE", 1.0)
+        patch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+        yield
+
+
 def sql_over(source: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each source table in a folder."""
     connection = duckdb.connect()
@@ -72,9 +84,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, source: str) -> int:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, source: str) -> int:
     """Require the same column names, types and rows as the SQL gives, and return the number of rows."""
-    found, wanted = actual.toArrow(), sql_over(source).sql(sql).to_arrow_table()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = sql_over(source).sql(sql).to_arrow_table()
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert_same_rows(found, wanted)
     return found.num_rows
