@@ -30,7 +30,7 @@ class Database:
 
     spark: SparkSession
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, object] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
     def table(self, name: str, split_by: str | None = None) -> DatabaseTable:
@@ -53,6 +53,10 @@ class Database:
         """The result of a statement in the database's own dialect."""
         return self.read(f"({sql}) extracted", split_by)
 
+    def column_names(self, relation: str) -> list[str]:
+        """The column names as the database spells them."""
+        return self.spark.read.format("jdbc").options(**self._spark_options(relation)).load().columns
+
     def bounds(self, relation: str, column: str) -> tuple[int | None, int | None]:
         """The least and greatest value of an integer column."""
         with self.transaction() as session:
@@ -169,8 +173,7 @@ class DatabaseTable:
                 session.execute(f"INSERT INTO {self._journal} VALUES (?, ?)", int(earlier) + 1, label)
 
     def _under_target_names(self, rows: DataFrame) -> DataFrame:
-        database = self.database
-        target = database.spark.read.jdbc(database.url, self.name, properties=dict(database.options)).columns
+        target = self.database.column_names(self.name)
         given, wanted = (sorted(name.lower() for name in names) for names in (rows.columns, target))
         if given != wanted:
             raise ColumnMismatchError(f"{self.name} has the columns {wanted}, but the rows have {given}")

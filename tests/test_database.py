@@ -106,3 +106,9 @@ def test_an_extract_keeps_names_and_types_even_when_empty(spark, database, tmp_p
     run_database_extract(ExtractRun(), cities, str(tmp_path), "t_gecidade")
     assert_same_rows(dataset.read(), [(1, 9, 5, " SÃO "), (3, None, 2, None)])
     assert codecs(tmp_path) == {"GZIP"}
+
+
+def test_options_may_be_numbers(spark, target):
+    tuned = Database(spark, target.database.url, {"batchsize": 2}).table(target.name)
+    tuned.append(frame(spark, ROWS, COLUMNS))
+    assert_same_rows(stored(tuned), ROWS)

@@ -13,7 +13,7 @@ from cardmill.streaming.registrations import NewRegistrations, stream_new_regist
 from cardmill.streaming.settlement import InvoicePayments, stream_invoice_payments
 from cardmill.streaming.takings import StoreDailyTotals, stream_store_daily
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, land, stop_before_mark, write_sources
+from tests.support import assert_matches_sql, assert_same_rows, data_files, land, stop_before_mark, write_sources
 
 NOON = datetime(2023, 6, 14, 12)
 
@@ -119,3 +119,18 @@ def test_a_batch_leaves_no_intermediate_rows_behind(spark, odd_source, tmp_path,
     monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     assert not PurchaseBursts(spark, odd_source, f"{tmp_path}/job").drain().isEmpty()
     assert not list((tmp_path / "shared").iterdir())
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    job = StoreDailyTotals(spark, write_sources(tmp_path), f"{tmp_path}/job")
+    stream = job.start(every="1 second")
+    try:
+        for number in (1, 2):
+            # The file is written elsewhere first, so that the stream never sees half of it.
+            land(tmp_path / "incoming", "purchases", [{"id_venda": n, "dt_venda": NOON} for n in range(number)])
+            [file] = data_files(tmp_path / "incoming" / "purchases.parquet")
+            file.rename(tmp_path / "purchases.parquet" / f"landed-{number}.parquet")
+            stream.processAllAvailable()
+            assert_same_rows(job.read().select("attempts"), [(number,)])
+    finally:
+        stream.stop()

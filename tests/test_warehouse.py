@@ -4,7 +4,9 @@ import pytest
 from cardmill.errors import ColumnMismatchError, UnknownNameError
 from cardmill.plans.contacts import account_top_phones
 from cardmill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, land
+from cardmill.specs import specification
+from cardmill.streaming.takings import stream_store_daily
+from tests.support import assert_matches_sql, assert_same_rows, land
 
 
 def test_a_catalog_serves_like_a_folder(spark, odd_source):
@@ -32,3 +34,9 @@ def test_verify_notices_a_missing_column(spark, tmp_path):
 def test_an_unknown_table_fails(spark, odd_source):
     with pytest.raises(UnknownNameError):
         Warehouse(spark, odd_source).read("phone")
+
+
+def test_a_catalog_table_can_be_streamed(spark, odd_source):
+    spark.sql("CREATE DATABASE landing")
+    Warehouse(spark, odd_source).read("purchases").write.saveAsTable("landing.purchases", partitionBy="fl_status")
+    assert_matches_sql(stream_store_daily(spark, "catalog:landing"), specification(stream_store_daily), odd_source)
