@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import ColumnOrName, present
 from cardmill.operators.shaping import stack
-from cardmill.operators.skew import find_hot_keys, is_hot, per_key, require_equal_types
+from cardmill.operators.skew import HotKeys, find_hot_keys, is_hot, per_key, require_equal_types
 
 
 def summarize(rows: DataFrame, /, *keys: ColumnOrName, **aggregates: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def summarize_details(parents: DataFrame, details: DataFrame, key: str, /, **agg
     return stack(summarize(part, *parents.columns, **aggregates) for part in parts)
 
 
-def with_group_aggregates(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+def with_group_aggregates(rows: DataFrame, key: str, hot: HotKeys | None = None, /, **aggregates: Column) -> DataFrame:
     """Put aggregate functions of each row's group on the row. Rows with a null key have no group and get nulls.
 
     A hot key's rows stay where they are, and its one row of aggregates is broadcast to them.
@@ -48,7 +48,8 @@ def with_group_aggregates(rows: DataFrame, key: str, /, **aggregates: Column) ->
         rows,
         key,
         lambda ordinary: ordinary.withColumns(windows),
-        lambda hot: hot.join(F.broadcast(summarize(hot, key, **aggregates)), key, "left"),
+        lambda busy: busy.join(F.broadcast(summarize(busy, key, **aggregates)), key, "left"),
+        hot,
     )
 
 

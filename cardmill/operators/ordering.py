@@ -59,6 +59,19 @@ def running_total(value: ColumnOrName) -> BlockWindow:
     return BlockWindow(F.sum(value), across, within)
 
 
+def latest_value(value: str) -> BlockWindow:
+    """The key's last value that isn't null, up to and including the row. This is the core of an as-of join."""
+
+    def within(received: Column, rows: WindowSpec) -> Column:
+        so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.coalesce(F.last(value, ignorenulls=True).over(so_far), received)
+
+    def across(summary: Column, blocks: WindowSpec) -> Column:
+        return F.last(summary, ignorenulls=True).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+
+    return BlockWindow(F.max_by(value, F.when(F.isnotnull(value), F.col(ROW))), across, within)
+
+
 def previous_value(value: ColumnOrName) -> BlockWindow:
     """The value on the key's previous row, or null on its first."""
     return _neighbour(value, F.max_by, F.lag)

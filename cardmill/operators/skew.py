@@ -86,7 +86,7 @@ def salt(
     copies stay together, so remove them or tell them apart first.
     """
     require_equal_types(large, other, keys)
-    pieces = _pieces(keys, hot)
+    pieces = pieces_of(keys, hot)
     return (
         large.withColumn(name, F.pmod(F.hash(*large.columns), pieces)),
         other.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
@@ -100,6 +100,9 @@ def require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise ColumnMismatchError(f"{key} must have the same type on both sides of a join with hot keys")
 
 
-def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
-    pieces_of = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
-    return F.coalesce(F.try_element_at(pieces_of, F.xxhash64(*keys)).cast("int"), F.lit(1))
+def pieces_of(keys: Sequence[str], hot: HotKeys) -> Column:
+    """The number of pieces that a row's key is cut into, which is 1 unless it is hot."""
+    if not hot:
+        return F.lit(1)
+    pieces = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    return F.coalesce(F.try_element_at(pieces, F.xxhash64(*keys)).cast("int"), F.lit(1))

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.errors import CardmillError
+from cardmill.session import shuffles_released
 from cardmill.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,3 +56,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(spark, 'intermediate')}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a step whose shuffles are as large as the input, and must make room for the next."""
+    with shuffles_released(rows.sparkSession):
+        return materialize(rows)

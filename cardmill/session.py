@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +43,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each action in a block free the disk of its shuffles as it ends, not at some later garbage collection.
+
+    This is a setting of the whole session, so it isn't meant for actions that run side by side.
+    """
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
