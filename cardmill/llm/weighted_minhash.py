@@ -14,12 +14,13 @@ class WeightedSampler:
     """Draws samples from a vector such that two vectors agree in each with their weighted Jaccard similarity.
 
     A sample needs three random variates per feature that are the same wherever the feature occurs. They are looked
-    up in a fixed table by a hash of the feature and the sample's number, which is cheaper than drawing them anew.
+    up in fixed tables by hashes of the feature and the sample's number, which is cheaper than drawing them anew.
+    The scale has a hash of its own, or in long vectors the same few table rows would decide every sample.
     """
 
     def __init__(self, samples: int, seed: int) -> None:
         random, size = np.random.RandomState(seed), 1 << VARIATE_BITS
-        self._multipliers = random.randint(1 << 32, size=(2, samples, 1), dtype=np.uint32) | 1
+        self._multipliers = random.randint(1 << 32, size=(2, 2, samples, 1), dtype=np.uint32) | 1
         self._step = np.float32(random.gamma(2, size=size))
         self._log_scale = np.float32(np.log(random.gamma(2, size=size)))
         self._offset = np.float32(random.uniform(size=size))
@@ -31,10 +32,11 @@ class WeightedSampler:
         for start in range(0, len(features), FEATURES_PER_STEP):
             part = slice(start, start + FEATURES_PER_STEP)
             low, high = features[part].astype(np.uint32), (features[part] >> 32).astype(np.uint32)
-            slot = ((self._multipliers[0] * low + self._multipliers[1] * high) >> 32 - VARIATE_BITS).astype(np.intp)
+            hashes = self._multipliers[0] * low + self._multipliers[1] * high
+            slot, scale_slot = (hashes >> 32 - VARIATE_BITS).astype(np.intp)
             step, offset = self._step.take(slot), self._offset.take(slot)
             level = np.floor(np.log(weights[part], dtype=np.float32) / step + offset)
-            rank = self._log_scale.take(slot) - step * (level - offset + 1)
+            rank = self._log_scale.take(scale_slot) - step * (level - offset + 1)
             chosen = rank.argmin(axis=1)
             drawn = features[part][chosen] + level[samples, chosen].astype(np.int64).view(np.uint64) * GOLDEN
             signature = np.where(rank[samples, chosen] < least, drawn, signature)
