@@ -8,8 +8,11 @@ a failing pair are merged step by step.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,9 @@ from cardmill.llm.arrays import owners, ranges, runs, starts_of
 
 NEVER = np.iinfo(np.int32).max
 
+# Merging in rounds takes time quadratic in a word's length, so words with more bytes than this use a heap.
+LONG_WORD = 256
+
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 onwards, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -132,7 +138,10 @@ class Vocabulary:
     def merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exact BPE: in each round every word applies its lowest merge wherever it fits, from the left."""
         result, all_words = self._byte_tokens[data[ranges(starts, sizes)]], owners(sizes)
-        place = np.arange(len(result))
+        is_long = sizes > LONG_WORD
+        for start, end in zip(starts_of(sizes)[is_long], np.cumsum(sizes)[is_long]):
+            result[start:end] = self._merge_long(result[start:end].tolist())
+        place = np.flatnonzero(~is_long[all_words])
         rank, stale = np.full(len(place), NEVER), place[:-1]
         while len(place):
             word = all_words[place]
@@ -150,6 +159,27 @@ class Vocabulary:
             rank[is_new], stale = NEVER, np.flatnonzero(is_new[:-1] | is_new[1:])
         return result[result >= 0], np.bincount(all_words[result >= 0], minlength=len(sizes))
 
+    def _merge_long(self, tokens: list[int]) -> list[int]:
+        """One word's tokens, with -1 in the place of each that was merged into the one before it."""
+        size, rank_of = len(tokens), self._rank_of
+        before, after, tokens = list(range(-1, size)), list(range(1, size + 2)), [*tokens, -1]
+        queue = sorted((rank_of[pair], place) for place, pair in enumerate(pairwise(tokens)) if pair in rank_of)
+        while queue:
+            rank, place = heapq.heappop(queue)
+            if rank_of.get((tokens[place], tokens[after[place]])) != rank:
+                continue
+            tokens[place], tokens[after[place]] = int(self._merged[rank]), -1
+            after[place] = after[after[place]]
+            before[after[place]] = place
+            for left, right in ((before[place], place), (place, after[place])):
+                if (pair := (tokens[left], tokens[right])) in rank_of:
+                    heapq.heappush(queue, (rank_of[pair], left))
+        return tokens[:size]
+
+    @cached_property
+    def _rank_of(self) -> dict[tuple[int, int], int]:
+        return {pair: rank for rank, pair in enumerate(zip(self._left.tolist(), self._right.tolist()))}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self._pairs.get_indexer(left.astype(np.int64) * len(self) + right)
         return np.where(found < 0, NEVER, found)
