@@ -78,7 +78,8 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
     special_words = starts_of(words_per_part)[is_special]
     places[special_words], counts[special_words] = len(tokens) + np.arange(len(special_ids)), 1
     text_of_word = np.repeat(owners(parts_per_text), words_per_part)
-    return as_lists(np.append(tokens, special_ids)[ranges(places, counts)], np.bincount(text_of_word, counts, len(texts)))
+    in_text_order = np.append(tokens, special_ids)[ranges(places, counts)]
+    return as_lists(in_text_order, np.bincount(text_of_word, counts, len(texts)))
 
 
 def decode_tokens(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:

@@ -40,6 +40,7 @@ WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 MIN_BUCKET_BYTES, MAX_BUCKET_BYTES = 256 << 10, 256 << 20
 COMBINED_BYTES = 32 << 20
+ROWS_PER_SLICE = 256
 
 # Loads are measured this many bits finer than an even spread needs, so that uneven buckets can split further.
 SPARE_BITS = 2
@@ -226,7 +227,8 @@ class _Entry:
 
 
 def _own_bucket(batches: Iterable[pa.RecordBatch], buckets: list[int]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch[start : start + 256].to_pylist())
+    slices = (batch.slice(start, ROWS_PER_SLICE) for batch in batches for start in range(0, len(batch), ROWS_PER_SLICE))
+    rows = (row for part in slices for row in part.to_pylist())
 
     def filed() -> Iterator[dict]:
         for (owner, key), same_key in groupby(rows, itemgetter("owner", "key")):

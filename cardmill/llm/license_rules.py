@@ -23,6 +23,7 @@ class Signature(NamedTuple):
 
 LICENSE = "licen[cs]e"
 LICENSE_WORDS = "license licence"
+SOME_WORDS = "(?: [^ ]+){0,8}?"
 VERSION = "(?:version |ver |v ?)?"
 UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
 OR_LATER = f"(?:of the {LICENSE} )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
@@ -228,8 +229,8 @@ STATEMENTS = (
     ("tdm-reserved", "tdm", "tdm reservation 1"),
     ("no-reproduction", "reproduced", "no part of this [^ ]+ may be (?:used or )?reproduced"),
     ("no-reproduction", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("no-reproduction", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution)(?: [^ ]+){1,8}? prohibited"),
-    ("no-reproduction", "permission", "not be (?:copied|reproduced|reprinted)(?: [^ ]+){0,6}? without(?: [^ ]+){0,4}? permission"),
+    ("no-reproduction", "prohibited", f"unauthori[sz]ed (?:copying|reproduction|distribution){SOME_WORDS} prohibited"),
+    ("no-reproduction", "permission", f"not be (?:copied|reproduced){SOME_WORDS} without{SOME_WORDS} permission"),
     ("no-reproduction", "interdite", "reproduction (?:m(?:ê|e)me partielle )?(?:est )?interdite"),
     ("no-reproduction", "nachdruck", "nachdruck (?:auch auszugsweise )?(?:verboten|nur mit genehmigung)"),
     ("no-reproduction", "prohibida", "prohibida (?:su|la) reproducci(?:ó|Ó|o)n"),
@@ -288,7 +289,6 @@ FAMILIES = (
 # Signs that somebody claims or grants rights, without saying which.
 HINTS = (
     ("some-rights-reserved", "reserved", "some rights reserved"),
-    ("unrecognised-spdx", "spdx", "spdx license identifier"),
     ("see-license-file", LICENSE_WORDS, f"(?:see|found in) the (?:accompanying )?{LICENSE} (?:txt |md )?file"),
     ("see-license-file", "copying", "see (?:the )?(?:file copying|copying file)"),
     ("copyright", "copyright copr", "(?:copyright|copr) (?:c |© ?)?(?:19|20)[0-9][0-9]"),
@@ -333,7 +333,8 @@ def _creative_commons() -> Iterator[tuple[str, str, str]]:
         spellings = f"(?:(?:cc|creative commons|creativecommons org licenses) {code}|(?:cc|creative commons) {name})"
         for version in CC_VERSIONS:
             number = version and f" (?:{LICENSE} )?{VERSION}{version.replace('.', ' ')}"
-            yield "-".join(filter(None, ["cc", "by", *conditions, version])), "cc commons creativecommons", spellings + number
+            label = "-".join(filter(None, ["cc", "by", *conditions, version]))
+            yield label, "cc commons creativecommons", spellings + number
 
 
 SIGNATURES = (

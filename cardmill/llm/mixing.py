@@ -57,7 +57,8 @@ class SourceMix:
         words_per_weight = 0.0
         while True:
             is_full = (weight > 0) & (weight * words_per_weight >= cap)
-            size, full, open_weight = sources.agg(tally("source_size"), tally(cap, is_full), tally(weight, ~is_full)).first()
+            sums = tally("source_size"), tally(cap, is_full), tally(weight, ~is_full)
+            size, full, open_weight = sources.agg(*sums).first()
             if not open_weight or (level := (budget * size - full) / open_weight) <= words_per_weight:
                 return project(sources, "source", "source_size", target=F.least(weight * words_per_weight, cap))
             words_per_weight = level

@@ -24,7 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import tally
-from cardmill.llm.arrays import JoinedTexts, as_lists, chunks, first_occurrences, gram_hashes, mix, ranges, runs, starts_of, utf8
+from cardmill.llm.arrays import (
+    JoinedTexts,
+    as_lists,
+    chunks,
+    first_occurrences,
+    gram_hashes,
+    mix,
+    ranges,
+    runs,
+    starts_of,
+    utf8,
+)
 from cardmill.llm.corpus import id_and_text, with_unique_ids, without
 from cardmill.llm.shared_keys import Records, take, with_shared_keys
 from cardmill.llm.weighted_minhash import SparseVectors, WeightedSampler
@@ -237,7 +248,8 @@ def _verify(members: DataFrame, vectors: DataFrame, threshold: float, hot: HotKe
 def _link_tile(docs: pa.Table, threshold: float) -> pa.Table:
     """One link for every two classes that a probe joins, so a tile yields fewer links than it has documents."""
     shingles, weights = (pc.list_flatten(docs[name]).to_numpy() for name in ("shingles", "weights"))
-    vectors = SparseVectors(shingles, weights, pc.list_value_length(docs["weights"]).to_numpy(), docs["total"].to_numpy())
+    sizes = pc.list_value_length(docs["weights"]).to_numpy()
+    vectors = SparseVectors(shingles, weights, sizes, docs["total"].to_numpy())
     labels, links = docs["label"].to_numpy().copy(), []
     for probe in np.flatnonzero(docs["is_probe"].to_numpy()):
         others = np.flatnonzero((labels != labels[probe]) & (vectors.upper_bounds(probe) >= threshold))

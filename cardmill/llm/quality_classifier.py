@@ -14,8 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from cardmill.llm.arrays import JoinedTexts, as_lists, chunks, first_occurrences, gram_hashes, owners, ranges, starts_of, utf8
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from cardmill.llm.arrays import (
+    JoinedTexts,
+    as_lists,
+    chunks,
+    first_occurrences,
+    gram_hashes,
+    owners,
+    ranges,
+    starts_of,
+    utf8,
+)
 from cardmill.llm.attention import AttentionModel, Training
 from cardmill.llm.corpus import id_and_text
 from cardmill.operators.groups import summarize
@@ -31,6 +42,10 @@ BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "
 REPEATED_GRAMS = (2, 5)
 FEATURES = len(BYTE_CLASSES) + 1 + WORD_LENGTHS + WORD_BUCKETS + len(REPEATED_GRAMS) + 2
 
+SCORED = pa.schema(
+    {"doc_id": pa.int64(), "score": pa.float64(), "n_passages": pa.int64(), "attention": pa.list_(pa.float32())}
+)
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -48,7 +63,8 @@ def fit_quality_model(
     """
     docs = id_and_text(docs)
     known = summarize(labels.where(F.col("label").isin(0, 1)), "doc_id", label=F.avg("label"))
-    drawn = known.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id"))
+    draw = F.xxhash64(F.lit(training.seed), "doc_id")
+    drawn = known.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", draw)
     chosen = docs.join(F.broadcast(drawn.orderBy("draw").limit(max_documents)), "doc_id")
     examples = chosen.select(F.xxhash64("draw", "text").alias("draw"), "label", "text").mapInArrow(
         _examples, "draw bigint, label double, size bigint, features array<float>"
@@ -75,9 +91,9 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
             passages, sizes = passage_features(utf8(chunk["text"]))
             scores, attention = model.predict(passages, sizes)
             shares = as_lists(np.float32(attention), sizes)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "n_passages": sizes, "attention": shares})
+            yield pa.record_batch([chunk["doc_id"], scores, sizes, shares], schema=SCORED)
 
-    return id_and_text(docs).mapInArrow(score, "doc_id bigint, score double, n_passages bigint, attention array<float>")
+    return id_and_text(docs).mapInArrow(score, from_arrow_schema(SCORED))
 
 
 def passage_features(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
-from cardmill.llm.arrays import JoinedTexts, chunks, common_prefix, gram_hashes, ranges, runs, sliding_min, starts_of, utf8
+from cardmill.llm.arrays import (
+    JoinedTexts,
+    chunks,
+    common_prefix,
+    gram_hashes,
+    ranges,
+    runs,
+    sliding_min,
+    starts_of,
+    utf8,
+)
 from cardmill.llm.corpus import id_and_text, total_bytes, with_unique_ids
 from cardmill.llm.shared_keys import Records, take, with_shared_keys
 from cardmill.llm.spans import cut_spans

@@ -31,7 +31,6 @@ from cardmill.llm.shared_keys import Records, take, with_shared_keys
 from cardmill.llm.spans import cut_spans, merge_spans
 from cardmill.llm.suffix_runs import Suffix, decode_run, encode_run, mark_repeats, merge_runs
 from cardmill.operators.groups import summarize
-from cardmill.operators.shaping import project
 from cardmill.scratch import materialize, materialize_and_release
 from cardmill.session import shuffle_partitions
 
@@ -162,7 +161,7 @@ class _Sorter:
         for key, suffix in self.keyed:
             dealt[key % shards].append(suffix)
         settled = _marked_spans([*self._seen.values(), *self._copies])
-        spans = pa.StructArray.from_arrays([column.combine_chunks() for column in settled.columns], settled.column_names)
+        spans = pa.StructArray.from_arrays([part.combine_chunks() for part in settled.columns], settled.column_names)
         shares = np.diff(np.arange(len(dealt) + 1) * len(spans) // len(dealt))
         encoded = pa.array(map(encode_run, dealt.values()), pa.binary())
         return pa.record_batch({"shard": list(dealt), "run": encoded, "settled": as_lists(spans, shares)})

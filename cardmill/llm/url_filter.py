@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on, prefilter
+from cardmill.operators.joins import prefilter
 from cardmill.operators.ordering import Windowed, latest_value, next_value, per_key_in_order
 from cardmill.operators.shaping import project, stack
 from cardmill.scratch import materialize
@@ -37,7 +37,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     host, segments = _host_and_segments(F.col("entry"))
     rank = F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action"))).cast("int")
     since = _time("effective_at", BEGINNING_OF_TIME)
-    known = project(changes.where(present(host) & (rank > 0)), entry=F.concat_ws("/", host, segments), valid_from=since, rank=rank)
+    usable = changes.where(present(host) & (rank > 0))
+    known = project(usable, entry=F.concat_ws("/", host, segments), valid_from=since, rank=rank)
 
     def with_ends(rows: DataFrame, windowed: Windowed) -> DataFrame:
         states = summarize(rows, "entry", "valid_from", action=F.element_at(F.lit(list(ACTIONS)), F.max("rank")))
@@ -61,9 +62,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id"
     intervals = materialize(validity_intervals(changes))
     host, segments = _host_and_segments(F.col("url"))
     # Stored before use, so that a task which runs again sees the same row numbers.
-    parsed = materialize(
-        project(captures, "url", "fetched_at", key=key, host=host, segments=segments, row=F.monotonically_increasing_id())
-    )
+    number = F.monotonically_increasing_id()
+    parsed = materialize(project(captures, "url", "fetched_at", key=key, host=host, segments=segments, row=number))
     lookups = materialize(prefilter(intervals.select("entry"))(_lookups(parsed, intervals)))
 
     def in_force(rows: DataFrame, windowed: Windowed) -> DataFrame:
