@@ -15,28 +15,30 @@ class WeightedSampler:
 
     A sample needs three random variates per feature that are the same wherever the feature occurs. They are looked
     up in fixed tables by hashes of the feature and the sample's number, which is cheaper than drawing them anew.
-    The scale has a hash of its own, or in long vectors the same few table rows would decide every sample.
+    The smallest scales decide the samples of a long vector, so a scale is the sum of two entries and far finer.
     """
 
     def __init__(self, samples: int, seed: int) -> None:
         random, size = np.random.RandomState(seed), 1 << VARIATE_BITS
         self._multipliers = random.randint(1 << 32, size=(2, 2, samples, 1), dtype=np.uint32) | 1
         self._step = np.float32(random.gamma(2, size=size))
-        self._log_scale = np.float32(np.log(random.gamma(2, size=size)))
+        self._exponential = np.float32(-np.log((np.arange(size) + 0.5) / size))
         self._offset = np.float32(random.uniform(size=size))
 
     def signature(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of the chosen feature and its quantised weight, per sample. Features are well-mixed 64-bit keys."""
-        samples = np.arange(self._multipliers.shape[1])
+        samples = np.arange(self._multipliers.shape[2])
         least, signature = np.full(len(samples), np.inf, np.float32), np.zeros(len(samples), np.uint64)
         for start in range(0, len(features), FEATURES_PER_STEP):
             part = slice(start, start + FEATURES_PER_STEP)
             low, high = features[part].astype(np.uint32), (features[part] >> 32).astype(np.uint32)
-            hashes = self._multipliers[0] * low + self._multipliers[1] * high
-            slot, scale_slot = (hashes >> 32 - VARIATE_BITS).astype(np.intp)
+            for_step, for_scale = self._multipliers[0] * low + self._multipliers[1] * high
+            slot = (for_step >> VARIATE_BITS).astype(np.intp)
             step, offset = self._step.take(slot), self._offset.take(slot)
+            upper = for_scale >> VARIATE_BITS
+            scale = self._exponential.take(upper) + self._exponential.take((for_scale ^ upper).astype(np.uint16))
             level = np.floor(np.log(weights[part], dtype=np.float32) / step + offset)
-            rank = self._log_scale.take(scale_slot) - step * (level - offset + 1)
+            rank = np.log(scale) - step * (level - offset + 1)
             chosen = rank.argmin(axis=1)
             drawn = features[part][chosen] + level[samples, chosen].astype(np.int64).view(np.uint64) * GOLDEN
             signature = np.where(rank[samples, chosen] < least, drawn, signature)
