@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from cardmill.identity import clusters, dependents, matching
+from cardmill.identity import clusters, dependents, golden_record, matching
 from cardmill.incremental import months, profiles
-from cardmill.jobs import exports, lake, queue, staging
+from cardmill.jobs import erasure, exports, lake, queue, staging
 from cardmill.models import inactivity, late_payment, propensity, segments
 from cardmill.plans import accounts, contacts, extracts, numbering, payments
-from cardmill.quality import feed_checks, integrity, profiling, snapshot_checks
+from cardmill.quality import feed_checks, integrity, profiling, snapshot_checks, tax_ids
 from cardmill.reports import billing, campaigns, customers, estimates, insurance, statements, stores
 from cardmill.streaming import activation, bursts, registrations, settlement, takings
 
@@ -17,6 +17,7 @@ QUERIES = {
     for query in (
         lake.lake_extract,
         lake.lake_inventory,
+        erasure.person_erasure,
         staging.card_snapshot,
         queue.customer_feed,
         queue.queue_daily_append,
@@ -63,6 +64,7 @@ QUERIES = {
         integrity.orphan_keys,
         integrity.repeated_keys,
         integrity.tax_id_conflicts,
+        tax_ids.tax_id_check_digits,
         profiling.approx_frequent_values,
         profiling.approx_source_profile,
         profiles.customer_profile_history,
@@ -96,6 +98,8 @@ QUERIES = {
         clusters.identity_clusters,
         dependents.dependent_reach,
         matching.similar_customers,
+        matching.similar_customer_groups,
+        golden_record.customer_golden_record,
         late_payment.late_payment_model,
         inactivity.inactivity_model,
         propensity.insurance_propensity,
@@ -103,6 +107,9 @@ QUERIES = {
     )
 }
 
+# The queries that lay out their own files in the ``folder`` that they are given.
+EXPORTS = (exports.phones_sorted_export, exports.pseudonymized_accounts, profiles.customer_profile_history)
+
 STREAMS = {
     "new-registrations": registrations.NewRegistrations,
     "invoice-payments": settlement.InvoicePayments,

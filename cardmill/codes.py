@@ -2,7 +2,7 @@
 
 from datetime import date, time
 
-# The business date that a query reports on when its caller names none.
+# The business date that a query reports on when a Python caller names none. The command line always asks for one.
 DEFAULT_RUN_DATE = date(2023, 6, 15)
 
 # The daily jobs start at this time, and the customer feed looks back this many days.
@@ -17,6 +17,8 @@ APPROVED = "A"
 ACTIVE = "A"
 YES = "S"
 CARD_ACTIVE = "ATIVO"
+ACCOUNT_CLOSED = "ENCERRADA"
+COMPANY = "J"
 
 # Insurance: the statuses of a live enrolment, the product codes, and the codes of the form fields.
 LIVE_ENROLMENT_STATUSES = ("ATIVA", "PENDENTE_CONFIRMACAO_PROVEDOR", "INCONSISTENTE")

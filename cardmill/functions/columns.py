@@ -5,8 +5,9 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 ColumnOrName = Column | str
 
@@ -15,6 +16,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def as_number(rows: DataFrame, column: str) -> Column:
+    """An integer column as a bigint, or a date column as days since 1970."""
+    return (F.unix_date(column) if rows.schema[column].dataType == DateType() else F.col(column)).cast("bigint")
+
+
 def present(*columns: ColumnOrName) -> Column:
     """Whether none of the columns is null."""
     return reduce(operator.and_, (as_column(column).isNotNull() for column in columns))

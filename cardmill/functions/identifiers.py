@@ -14,6 +14,12 @@ CHECK_DIGITS = 2
 # Written in full it has 11 digits for a person and 14 for a company, which this punctuation may separate.
 FULL_TAX_ID_PATTERN = r"\A([0-9]{11}|[0-9]{14})\z"
 TAX_ID_PUNCTUATION = r"[-./\s]"
+PERSON_DIGITS, COMPANY_DIGITS = 11, 14
+
+# A check digit comes from the digits before it, weighted 2, 3, 4 and so on from the right and summed modulo 11.
+# For a company the weights start again after 9.
+CHECK_MODULUS = 11
+COMPANY_WEIGHTS = 8
 
 # A mobile number is a two-digit area code and nine more digits.
 AREA_CODE_LENGTH = 2
@@ -59,6 +65,27 @@ def unpunctuated_tax_id(text: ColumnOrName) -> Column:
     return F.when(bare.rlike(FULL_TAX_ID_PATTERN), bare)
 
 
+def padded_tax_id(text: ColumnOrName, is_company: Column) -> Column:
+    """A tax id without dots, hyphens, slashes and spaces, with its leading zeros restored; null if it is no number."""
+    bare = F.translate(text, ".-/ ", "")
+    size = F.when(is_company | (F.length(bare) > PERSON_DIGITS), COMPANY_DIGITS).otherwise(PERSON_DIGITS)
+    return F.when(bare.rlike(rf"\A[0-9]{{1,{COMPANY_DIGITS}}}\z"), F.lpad(bare, size, "0"))
+
+
+def expected_check_digits(padded: ColumnOrName) -> Column:
+    """The two digits that a tax id of 11 or 14 digits should end in."""
+
+    def with_next_digit(body: Column, _: Column) -> Column:
+        weights = F.when(F.length(body) > PERSON_DIGITS, COMPANY_WEIGHTS).otherwise(PERSON_DIGITS)
+        from_the_right = F.split(F.reverse(body), "").cast("array<int>")
+        terms = F.transform(from_the_right, lambda digit, place: digit * (2 + place % weights))
+        rest = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % CHECK_MODULUS
+        return F.concat(body, ((CHECK_MODULUS - rest) % CHECK_MODULUS % 10).cast("string"))
+
+    body = F.left(padded, F.length(padded) - CHECK_DIGITS)
+    return F.right(F.aggregate(F.lit([0] * CHECK_DIGITS), body, with_next_digit), F.lit(CHECK_DIGITS))
+
+
 def pseudonym(tax_id: ColumnOrName) -> Column:
     """The upper-case MD5 of a tax id. It hides the id from a reader, but tax ids can be enumerated."""
     return F.upper(F.md5(tax_id))

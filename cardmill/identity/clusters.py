@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
 from cardmill.functions.identifiers import digits, plain_email, plain_tax_id
-from cardmill.operators.components import connected_components
-from cardmill.operators.groups import top_per_group, with_group_aggregates
+from cardmill.operators.components import named_components
+from cardmill.operators.groups import top_per_group
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project, stack
 from cardmill.operators.skew import find_hot_keys
-from cardmill.scratch import materialize
 from cardmill.sources.warehouse import Warehouse
 
 # An identifier that more accounts than this hold is a placeholder, and says nothing about who they are.
@@ -28,19 +27,8 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     master = warehouse.read("customer_master").where(present("id_conta"))
     accounts = master.select("id_conta").distinct()
-    components = connected_components(_links(_identifiers(master, warehouse.read("phones"), accounts)))
-    clusters = with_group_aggregates(
-        materialize(components.withColumnRenamed("node", "id_conta")),
-        "component",
-        lowest=F.min("id_conta"),
-        size=F.count("*"),
-    )
-    return project(
-        accounts.join(clusters, "id_conta", "left"),
-        "id_conta",
-        cluster_id=F.coalesce("lowest", "id_conta"),
-        cluster_size=F.coalesce("size", F.lit(1)),
-    )
+    links = _links(_identifiers(master, warehouse.read("phones"), accounts))
+    return named_components(accounts, links).toDF("id_conta", "cluster_id", "cluster_size")
 
 
 def _identifiers(master: DataFrame, phones: DataFrame, accounts: DataFrame) -> DataFrame:

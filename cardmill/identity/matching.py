@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmill.codes import PLACEHOLDER_BIRTH_DATE
 from cardmill.functions.dates import parse_date
 from cardmill.functions.identifiers import plain_name
+from cardmill.operators.components import named_components
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project, stack
@@ -25,9 +26,7 @@ def similar_customers(spark: SparkSession, source: str) -> DataFrame:
     Each spelling is compared once however many accounts have it, and accounts are paired only for spellings
     that match.
     """
-    master = Warehouse(spark, source).read("customer_master")
-    people = project(master, "id_conta", born=parse_date("dt_nascimento"), name=plain_name("nm_cliente")).dropna()
-    people = materialize(people.where(F.col("born") != PLACEHOLDER_BIRTH_DATE).distinct())
+    people = _comparable(Warehouse(spark, source).read("customer_master"))
     spellings = summarize(people, *SPELLING, accounts=F.count("*"))
     matches = stack(
         [
@@ -45,3 +44,27 @@ def similar_customers(spark: SparkSession, source: str) -> DataFrame:
         F.greatest("one", "another").alias("id_conta_b"),
         distance=F.min("distance"),
     )
+
+
+def similar_customer_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every account's group: those linked to it, in any number of steps, by birth date and nearly the same name.
+
+    A group is named after its lowest account. No pairs of accounts are formed: each is linked to the lowest account
+    with its spelling, and those are linked for spellings at most two edits apart. So a common name costs no more
+    than its rows.
+    """
+    master = Warehouse(spark, source).read("customer_master")
+    people = _comparable(master)
+    spellings = materialize(summarize(people, *SPELLING, lowest=F.min("id_conta")))
+    alike = join_on(people, spellings, SPELLING, hot_left=find_hot_keys(people, *SPELLING))
+    near = near_duplicates(spellings, "born", "name")
+    for text, account in (("text_a", "one"), ("text_b", "another")):
+        near = join_on(near, spellings.withColumnsRenamed({"name": text, "lowest": account}), ["born", text])
+    links = alike.select("id_conta", "lowest").union(near.select("one", "another"))
+    groups = named_components(master.select("id_conta").dropna().distinct(), links)
+    return groups.toDF("id_conta", "group_id", "group_size")
+
+
+def _comparable(master: DataFrame) -> DataFrame:
+    people = project(master, "id_conta", born=parse_date("dt_nascimento"), name=plain_name("nm_cliente")).dropna()
+    return materialize(people.where(F.col("born") != PLACEHOLDER_BIRTH_DATE).distinct())

@@ -15,7 +15,7 @@ from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
 from cardmill.operators.shaping import project
 from cardmill.plans.payments import invoice_status
-from cardmill.scratch import materialize, scratch_folder
+from cardmill.scratch import materialize, scratch_table
 from cardmill.sources.schemas import DATE, ID, INT, TEXT, schema
 from cardmill.sources.tables import ParquetTable
 from cardmill.sources.warehouse import Warehouse
@@ -86,7 +86,7 @@ class AccountBilling:
 
 def invoice_status_backfill(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A new invoice status table for all months, with the run date's month then built again on its own."""
-    table = InvoiceStatusTable(Warehouse(spark, source), scratch_folder(spark, "invoice-status"))
+    table = InvoiceStatusTable(Warehouse(spark, source), scratch_table(spark, "invoice-status"))
     table.backfill()
     table.redo_month(run_date)
     return table.read()
@@ -95,7 +95,7 @@ def invoice_status_backfill(spark: SparkSession, source: str, run_date: date = D
 def billing_changes_merge(spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Bring a new billing table from last month to the run date's month, and report the changes."""
     invoices = Warehouse(spark, source).read("invoices")
-    billing = AccountBilling(spark, scratch_folder(spark, "account-billing"))
+    billing = AccountBilling(spark, scratch_table(spark, "account-billing"))
     billing.apply(billing.changes_to(invoices, first_of_month(run_date, -1)))
     changes = materialize(billing.changes_to(invoices, run_date))
     billing.apply(changes)

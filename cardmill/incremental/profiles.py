@@ -10,7 +10,7 @@ from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
 from cardmill.operators.ordering import Windowed, next_value, per_key_in_order, previous_value, running_total
 from cardmill.plans.extracts import EXTRACTS
-from cardmill.scratch import scratch_folder
+from cardmill.scratch import scratch_table
 from cardmill.sources.schemas import ID, INT, TEXT, TIME, extended, schema
 from cardmill.sources.tables import ParquetTable
 from cardmill.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def profile_versions(registrations: DataFrame) -> DataFrame:
 
 def customer_profile_history(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """Write the table of profile versions, which the daily replacement of the lake would lose."""
-    history = ParquetTable(spark, folder or scratch_folder(spark, "profile-history"), HISTORY_SCHEMA)
+    history = ParquetTable(spark, folder or scratch_table(spark, "profile-history"), HISTORY_SCHEMA)
     history.replace(profile_versions(Warehouse(spark, source).read("registrations")))
     return history.read()
 

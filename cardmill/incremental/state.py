@@ -1,125 +1,87 @@
 """The two kinds of table behind every incremental job: a log that takes each key once, and a keyed table.
 
-Both keep their state in Parquet beside the results. Rows may repeat or arrive however late, so no watermark
-could ever clear that state, and files that are skipped by their statistics cost far less than a state store.
+Both keep their state in sorted Parquet files beside the results. Rows may repeat or arrive however late, so no
+watermark could ever clear that state, and files and pages that are skipped cost far less than a state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardmill.functions.columns import flag
+from cardmill.incremental.loads import VERSION, SortedLoads
+from cardmill.incremental.ranges import Ranges
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import few_enough, join_on, new_rows, prefilter
 from cardmill.operators.shaping import stack
 from cardmill.operators.skew import Transform
 from cardmill.scratch import materialize
 from cardmill.sources.schemas import BOOLEAN, extended
-from cardmill.sources.tables import LOAD, Load, ParquetTable
 
 DELETED = "deleted"
 
-# A keyed table is rewritten as one load once a reader would have to merge this many.
-MAX_UNMERGED_LOADS = 16
-
-
-class Days(NamedTuple):
-    """A range of days since 1970, which is empty if it is reversed, and whether undated rows belong to it."""
-
-    first: int
-    last: int
-    undated: int
-
-    @classmethod
-    def spanned_by(cls, rows: DataFrame, first_day: Column, last_day: Column) -> Days:
-        first, last = (F.unix_date(day.cast("date")) for day in (first_day, last_day))
-        extremes = summarize(rows, first=F.min(first), last=F.max(last), undated=F.max(flag(first.isNull())))
-        return cls(*extremes.fillna({"first": 1, "last": 0, "undated": 0}).first())
-
-    @classmethod
-    def from_label(cls, label: str) -> Days:
-        return cls(*map(int, label.split("_")))
-
-    @property
-    def label(self) -> str:
-        return "_".join(map(str, self))
-
-    def overlaps(self, other: Days) -> bool:
-        return bool(self.undated and other.undated) or max(self.first, other.first) <= min(self.last, other.last)
-
-    def contain(self, day: Column) -> Column:
-        dated = day.between(*(F.date_from_unix_date(F.lit(bound)) for bound in (self.first, self.last)))
-        return dated | day.isNull() if self.undated else dated
-
 
 class UniqueLog:
     """An append-only table that takes each key once, however often it is delivered.
 
-    ``day`` is a date column that all deliveries of a key share. Every load is labelled with its range of days
-    and sorted by them, so a batch is compared only with its own days and its cost doesn't grow with the log.
+    ``day`` is a date column that all deliveries of a key share. The log is sorted by it, so a batch is compared
+    only with its own days and its cost doesn't grow with the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], day: str) -> None:
-        self.table = ParquetTable(spark, path, schema)
+        self.loads = SortedLoads(spark, path, schema, list(dict.fromkeys([day, *keys, *schema.names])))
         self._keys = keys
-        self._day = F.col(day)
+        self._day = day
 
     def add(self, batch: DataFrame, complete: Transform = lambda rows: rows) -> None:
         """Store the batch's distinct rows whose keys are new, with any columns that ``complete`` adds to them."""
         unseen = batch.distinct()
-        if self.table.loads():
+        if self.loads.current().loads:
             # The comparison looks at the batch several times, and its source may be costly to open.
-            batch = unseen = materialize(unseen)
-        days = Days.spanned_by(batch, self._day, self._day)
-        if self._loads_of(days):
-            unseen = new_rows(unseen, self.rows_of(days).transform(prefilter(batch.select(*self._keys))), self._keys)
-        self.table.append(complete(unseen).sortWithinPartitions(self._day), days.label)
-
-    def rows_of(self, days: Days) -> DataFrame:
-        """The stored rows of some days. Loads that hold none of them aren't opened."""
-        return self.table.read_loads(self._loads_of(days)).drop(LOAD).where(days.contain(self._day))
+            batch = materialize(unseen)
+            known = self.read(Ranges.covering(batch, self._day)).transform(prefilter(batch.select(*self._keys)))
+            unseen = new_rows(batch, known, self._keys)
+        self.loads.append(complete(unseen))
 
-    def _loads_of(self, days: Days) -> list[Load]:
-        return [load for load in self.table.loads() if days.overlaps(Days.from_label(load.label))]
+    def read(self, days: Ranges | None = None) -> DataFrame:
+        """The stored rows, or those of some days."""
+        return self.loads.read(days).drop(VERSION)
 
 
 class KeyedTable:
-    """A table with one row per key. A merge writes only the rows that change; readers take each key's newest."""
+    """A table with one row per key. A merge writes only the rows that change; readers take each key's newest.
+
+    It is sorted by its keys, of which the first must be an integer or a date.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self._changes = ParquetTable(spark, path, extended(schema, **{DELETED: BOOLEAN}))
+        self.loads = SortedLoads(spark, path, extended(schema, **{DELETED: BOOLEAN}), keys, self._newest)
         self._schema = schema
         self._keys = keys
 
     def read(self, sharing_keys_with: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or just the rows that agree with some frame in the key columns that it has.
 
-        Narrowing comes before the loads are merged, so a few keys cost a scan of the table but no shuffle.
+        That frame must have the first key, by which the scan skips the files and pages that it doesn't need.
         """
-        loads = self._changes.loads()
-        rows = self._changes.read_loads(loads)
-        if loads and sharing_keys_with is not None:
+        load_count = len(self.loads.current().loads)
+        if load_count and sharing_keys_with is not None:
             keys = sharing_keys_with.select(*(key for key in self._keys if key in sharing_keys_with.columns))
             wanted = F.broadcast(keys) if few_enough(keys) else keys.distinct()
-            rows = join_on(rows, wanted, keys.columns, "semi", nulls_match=True)
-        if len(loads) > 1:
-            values = [name for name in self._changes.schema.names if name not in self._keys]
-            rows = summarize(rows, *self._keys, **{name: F.max_by(name, LOAD) for name in values})
-        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+            nearby = self.loads.read(Ranges.covering(keys, self._keys[0]))
+            rows = join_on(nearby, wanted, keys.columns, "semi", nulls_match=True)
+        else:
+            rows = self.loads.read()
+        return (self._newest(rows) if load_count > 1 else rows).where(~F.col(DELETED)).select(*self._schema.names)
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Insert or update one row per key, all or nothing. A true ``deleted`` column removes the key."""
-        loads = self._changes.loads()
-        if len(loads) >= MAX_UNMERGED_LOADS:
-            self._changes.replace(self.read().withColumn(DELETED, F.lit(False)), loads[-1].label)
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._changes.append(changes, label)
+        self.loads.append(changes, label)
 
     def combined_with(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """For each key in ``rows``, aggregates over those rows together with the key's stored row."""
@@ -128,10 +90,13 @@ class KeyedTable:
     def catch_up(self, log: UniqueLog, changes_from: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the changes that follow from the rows which the log has gained since the last call.
 
-        Each merge is labelled with the last load of the log that it covers. So every logged row is applied
+        Each merge is labelled with the version of the log that it covers. So every logged row is applied
         exactly once, even if the job stopped between writing the log and writing this table.
         """
-        applied = int(self._changes.labels()[-1]) if self._changes.loads() else 0
-        pending = [load for load in log.table.loads() if load.number > applied]
-        if pending:
-            self.merge(changes_from(log.table.read_loads(pending).drop(LOAD)), str(pending[-1].number))
+        applied, logged = int(self.loads.current().label or 0), log.loads.current().number
+        if logged > applied:
+            self.merge(changes_from(log.loads.read(after=applied).drop(VERSION)), str(logged))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self._keys]
+        return summarize(rows, *self._keys, **{name: F.max_by(name, VERSION) for name in values})

@@ -10,7 +10,7 @@ from cardmill.operators.ordering import OrderedRows, running_total
 from cardmill.operators.shaping import conform
 from cardmill.operators.skew import told_apart
 from cardmill.plans.extracts import run_extract
-from cardmill.scratch import scratch_folder
+from cardmill.scratch import scratch_table
 from cardmill.sources.schemas import COUNT, ID, INT, TEXT, schema
 from cardmill.sources.tables import ParquetTable
 from cardmill.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def phones_sorted_export(spark: SparkSession, source: str, folder: str | None =
     """
     phones = told_apart(run_extract(Warehouse(spark, source), "t_telefone"), "copy")
     ordered = OrderedRows(phones, [F.asc_nulls_last("id_conta"), F.desc_nulls_last("fone_celular"), "copy"])
-    export = ParquetTable(spark, folder or scratch_folder(spark, "phones"), PHONE_EXPORT_SCHEMA)
+    export = ParquetTable(spark, folder or scratch_table(spark, "phones"), PHONE_EXPORT_SCHEMA)
     export.replace(ordered.windowed("id_conta", position="row_position", phone_rank=running_total(F.lit(1))))
     return export.read()
 
@@ -37,6 +37,6 @@ def pseudonymized_accounts(spark: SparkSession, source: str, folder: str | None
     The hash is unsalted so that it joins across exports. It is a pseudonym, and the data stay personal.
     """
     accounts = run_extract(Warehouse(spark, source), "t_conta").withColumn("id_pessoa", pseudonym("nu_cpf_cnpj"))
-    export = ParquetTable(spark, folder or scratch_folder(spark, "pseudonyms"), PSEUDONYM_SCHEMA)
+    export = ParquetTable(spark, folder or scratch_table(spark, "pseudonyms"), PSEUDONYM_SCHEMA)
     export.replace(conform(accounts, PSEUDONYM_SCHEMA).distinct())
     return export.read()

@@ -26,8 +26,8 @@ def with_features(rows: DataFrame, signals: Sequence[Column]) -> DataFrame:
     return rows.withColumn(FEATURES, array_to_vector(F.array(*numbers)))
 
 
-def with_learned_chance(rows: DataFrame, examples: DataFrame, label: str) -> DataFrame:
-    """Add a ``score``: the chance that ``label`` is 1, as learned from ``examples``.
+def with_learned_chance(rows: DataFrame, examples: DataFrame, label: str, weight: str | None = None) -> DataFrame:
+    """Add a ``score``: the chance that ``label`` is 1, as learned from ``examples`` and their ``weight``.
 
     Both frames come from ``with_features``. If the examples don't show both outcomes there is nothing to
     learn, and every row gets their smoothed rate.
@@ -36,5 +36,7 @@ def with_learned_chance(rows: DataFrame, examples: DataFrame, label: str) -> Dat
     if positive in (0, count):
         return rows.withColumn("score", F.lit((positive + 1) / (count + 2)))
     regression = LogisticRegression(featuresCol=FEATURES, labelCol=label, regParam=PRIOR_ROWS / count, tol=TOLERANCE)
+    if weight:
+        regression.setWeightCol(weight)
     scored = regression.fit(examples).transform(rows)
     return project(scored, *rows.columns, score=F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS))

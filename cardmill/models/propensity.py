@@ -9,21 +9,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmill.codes import DEFAULT_RUN_DATE, PLACEHOLDER_BIRTH_DATE
-from cardmill.functions.columns import flag, flag_equals
+from cardmill.codes import COMPANY, DEFAULT_RUN_DATE, PLACEHOLDER_BIRTH_DATE
+from cardmill.functions.columns import flag, flag_equals, tally
 from cardmill.functions.dates import days_before, parse_date
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.models.chance import with_features, with_learned_chance
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import flag_exists, join_dimension
+from cardmill.operators.joins import join_dimension
 from cardmill.operators.shaping import project, stack
 from cardmill.plans.insurance import insurance_holders, with_insurance_flags
 from cardmill.running import concurrently
 from cardmill.scratch import materialize
 from cardmill.sources.warehouse import Warehouse
 
-COMPANY = "J"
-
 # A product's or store's insured rate is pulled towards the overall one as if by this many more accounts.
 CATEGORIES = ("product", "store")
 PRIOR_ACCOUNTS = 40
@@ -38,15 +36,16 @@ TYPICAL_AGE = 40
 
 
 def insurance_propensity(
-    spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE, folds: int = 4
+    spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE, folds: int = 4, dominant_share: float = 0.02
 ) -> DataFrame:
     """Every account's chance of being insured, from its income, age, product and store, and whether it is.
 
     Persons are dealt into folds, and each fold is scored by a model that has seen only the others. So a
     score never reflects the person's own insurance, and a high one on an uninsured account marks a prospect.
-    Only a person's first account serves as an example, or a company with thousands would decide the model.
+    Every account of the other folds is an example of equal weight. The exception is a tax id that holds more than
+    ``dominant_share`` of all accounts: together they weigh as one, or that single holder would decide the model.
     """
-    accounts = materialize(_described_accounts(Warehouse(spark, source), run_date, folds))
+    accounts = materialize(_described_accounts(Warehouse(spark, source), run_date, folds, dominant_share))
     described = accounts
     for category in CATEGORIES:
         tallies = F.array(*(_tally(F.col("fold") == fold) for fold in range(folds)))
@@ -57,7 +56,7 @@ def insurance_propensity(
     return stack(scored).select("id_conta", "insured", "score")
 
 
-def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> DataFrame:
+def _described_accounts(warehouse: Warehouse, run_date: date, folds: int, dominant_share: float) -> DataFrame:
     columns = ("id_conta", "nu_cpf_cnpj", "id_produto", "nm_origem_comercial", "vl_renda_titular")
     holders = insurance_holders(warehouse.read("enrolments"))
     flagged = with_insurance_flags(warehouse.read("accounts").select(*columns), holders)
@@ -68,12 +67,12 @@ def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> Dat
         company=F.max(flag_equals("fl_tipo_pessoa", COMPANY)),
     )
     person = F.coalesce(plain_tax_id("nu_cpf_cnpj"), "nu_cpf_cnpj", F.col("id_conta").cast("string"))
-    first_accounts = summarize(warehouse.read("accounts"), person.alias("person"), id_conta=F.min("id_conta"))
+    weights = _dominant_holders(warehouse.read("accounts"), dominant_share)
     return project(
-        flag_exists(flagged, first_accounts, "id_conta", "example").join(customers, "id_conta", "left"),
+        flagged.join(F.broadcast(weights), "nu_cpf_cnpj", "left").join(customers, "id_conta", "left"),
         "id_conta",
         "company",
-        "example",
+        weight=F.coalesce("weight", F.lit(1.0)),
         insured="fl_possui_seguros",
         product="id_produto",
         store=F.upper(F.trim("nm_origem_comercial")),
@@ -83,6 +82,13 @@ def _described_accounts(warehouse: Warehouse, run_date: date, folds: int) -> Dat
     )
 
 
+def _dominant_holders(accounts: DataFrame, share: float) -> DataFrame:
+    """The tax ids with more than a share of all accounts, so fewer than ``1 / share``, and one account's weight."""
+    held = summarize(accounts.select("id_conta", "nu_cpf_cnpj").distinct(), "nu_cpf_cnpj", accounts=F.count("*"))
+    dominant = held.where(F.col("accounts") > held.agg(F.sum("accounts") * share).scalar())
+    return project(dominant, "nu_cpf_cnpj", weight=1 / F.col("accounts"))
+
+
 def _scored_fold(accounts: DataFrame, fold: int, folds: int) -> DataFrame:
     held_out = F.col("fold") == fold
     count, insured = accounts.agg(_tally(~held_out)).first()[0]
@@ -97,8 +103,7 @@ def _scored_fold(accounts: DataFrame, fold: int, folds: int) -> DataFrame:
         *(_category_lift(category, training_folds, (insured + 1) / (count + 2)) for category in CATEGORIES),
     ]
     described = with_features(accounts, signals)
-    examples = described.where(~held_out & (F.col("example") == 1))
-    return with_learned_chance(described.where(held_out), examples, "insured")
+    return with_learned_chance(described.where(held_out), described.where(~held_out), "insured", "weight")
 
 
 def _category_lift(category: str, training_folds: Sequence[int], usual_rate: float) -> Column:
@@ -115,9 +120,8 @@ def _category_lift(category: str, training_folds: Sequence[int], usual_rate: flo
 
 
 def _tally(among: Column) -> Column:
-    counted = among & (F.col("example") == 1)
-    insured = counted & (F.col("insured") == 1)
-    return F.struct(F.count_if(counted).alias("accounts"), F.count_if(insured).alias("insured"))
+    insured = among & (F.col("insured") == 1)
+    return F.struct(tally("weight", among).alias("accounts"), tally("weight", insured).alias("insured"))
 
 
 def _plausible(value: Column, bounds: tuple[int, int]) -> Column:

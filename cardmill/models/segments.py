@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -19,12 +20,13 @@ MEASURES = ("recency_days", "purchases", "spent")
 
 # k-means stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
-MAX_ITERATIONS = 50
 SEED = 1
 
+log = logging.getLogger(__name__)
+
 
 def account_segments(
-    spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE, segments: int = 5
+    spark: SparkSession, source: str, run_date: date = DEFAULT_RUN_DATE, segments: int = 5, max_iterations: int = 300
 ) -> DataFrame:
     """Every buying account's recency, purchases and spending, and its k-means segment by those three.
 
@@ -38,9 +40,12 @@ def account_segments(
         return activity.withColumn("segment", F.lit(0))
     points = with_features(activity, coordinates)
     k_means = KMeans(
-        featuresCol=FEATURES, predictionCol="segment", k=segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=SEED
+        featuresCol=FEATURES, predictionCol="segment", k=segments, tol=TOLERANCE, maxIter=max_iterations, seed=SEED
     )
-    return k_means.fit(points).transform(points).drop(FEATURES)
+    model = k_means.fit(points)
+    if model.summary.numIter >= max_iterations:
+        log.warning("the segments had not settled after %d iterations; raise max_iterations", max_iterations)
+    return model.transform(points).drop(FEATURES)
 
 
 def _standardised_logs(activity: DataFrame) -> list[Column]:

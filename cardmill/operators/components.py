@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.operators.groups import summarize
+from cardmill.operators.groups import summarize, with_group_aggregates
 from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import HotKeys, find_hot_keys
@@ -41,6 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def named_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each of some distinct one-column ``nodes`` with the ``lowest`` node and the ``size`` of its component."""
+    components = materialize(connected_components(links))
+    linked = with_group_aggregates(components, "component", lowest=F.min("node"), size=F.count("*"))
+    found = nodes.toDF("node").join(linked, "node", "left")
+    return project(found, "node", lowest=F.coalesce("lowest", "node"), size=F.coalesce("size", F.lit(1)))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("node") != F.col("other")).distinct())
 

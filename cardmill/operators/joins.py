@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import flag_not_null
 from cardmill.operators.skew import HotKeys, Transform, find_hot_keys, salt, told_apart
+from cardmill.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_BROADCAST_KEYS = 1_000_000
+
+# A Bloom filter has a 64-bit word per few keys, up to a size that may be broadcast. Each key sets three bits of one
+# word, and a filter with too many keys per word would let nearly everything through.
+MAX_BLOOM_WORDS = 4_000_000
+USUAL_KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 32
+
 JOIN_TYPES = ("inner", "left", "semi", "anti")
 
 
@@ -82,14 +89,30 @@ def few_enough(keys: DataFrame) -> bool:
 def prefilter(keys: DataFrame) -> Transform:
     """A step for a large table that is about to be joined with a batch, given the batch's ids or dates.
 
-    If those are few, the step drops the rows that can't match as they are scanned, so the table is never
-    shuffled for a small batch. Otherwise it does nothing, and leaves them to the join.
+    The step drops rows that can't match as they are scanned, so the table is never shuffled for a small batch.
+    Few keys are broadcast themselves. More go into a Bloom filter, which lets a few other rows through. Beyond
+    what that can hold, the step does nothing and leaves all rows to the join.
     """
     if not few_enough(keys):
-        return lambda rows: rows
+        keys = materialize(keys.distinct())
+        if (count := keys.count()) > MAX_KEYS_PER_WORD * MAX_BLOOM_WORDS:
+            return lambda rows: rows
+        if count > MAX_BROADCAST_KEYS:
+            return _bloom_filter(keys, min(count // USUAL_KEYS_PER_WORD + 1, MAX_BLOOM_WORDS))
     return lambda rows: join_on(rows, F.broadcast(keys), keys.columns, "semi", nulls_match=True)
 
 
+def _bloom_filter(keys: DataFrame, words: int) -> Transform:
+    digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    word = F.shiftrightunsigned(digest, 18) % words
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    table = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return lambda rows: rows.join(F.broadcast(table), may_match, "semi")
+
+
 def join_attribute(
     entities: DataFrame, values: DataFrame, fields: DataFrame, entity_key: str, field_key: str, wanted: Column
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """How many nodes each node of a directed graph reaches, and how far away the farthest is.
 
-Exact counts need the pairs that reach each other. A hub, such as a placeholder that thousands point to and
-that points to thousands, would pair everything before it with everything behind it. So ways stop at hubs.
-What lies behind them is found once, and each node before them is only handed the counts.
+Exact counts need to know who reaches whom. Two things keep that far smaller than a list of pairs:
+
+- Nodes are numbered, well-connected ones side by side, and what a node reaches is kept as bit sets of 64 numbers.
+- A hub, such as a placeholder that thousands point to and that points to thousands, would pair everything before
+  it with everything behind it. So ways stop at hubs. What lies behind them is found once, and each node before
+  them is only handed the counts.
 """
 
 from __future__ import annotations
@@ -10,55 +13,142 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import tally
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_dimension, join_on
+from cardmill.operators.ordering import OrderedRows
 from cardmill.operators.shaping import add_constants, project, stack
-from cardmill.operators.skew import HotKeys, find_hot_keys, is_hot
+from cardmill.operators.skew import HotKeys, find_hot_keys, is_hot, pieces_of
 from cardmill.running import concurrently
 from cardmill.scratch import materialize
+from cardmill.session import shuffle_partitions
+
+SET_BITS = 64
+
+# A node is a hub if it pairs at least this many nodes before it with nodes behind it for each link that it has.
+MIN_PAIRS_PER_HUB_LINK = 50
+
+# Each hub is written into the plans. Ways pass through those that don't get a place, which is as exact but slower.
+HUBS_PER_PARTITION = 8
+
+# A pass takes several steps at once while that joins at most this many times the rows that single steps would.
+MAX_LEAP_COST = 1.5
 
 
 def reach(links: DataFrame) -> DataFrame:
     """For every ``source`` of two-column directed ``links``: its ``direct`` and all its ``reached`` nodes,
     and the ``steps`` of the shortest way to the farthest. A node never counts as reaching itself.
     """
-    proper = links.toDF("source", "target").where(F.col("source") != F.col("target"))
-    links = materialize(add_constants(proper.distinct(), steps=1))
-    many_out, many_in = _hot_ends(links)
-    hubs = {**many_out, **many_in}
-    ways = _shortest_ways(links, hubs)
-    levels = add_constants(ways, nodes=1)
+    links = materialize(links.toDF("source", "target").where(F.col("source") != F.col("target")).distinct())
+    nodes, *hot_ends = concurrently(
+        links.sparkSession,
+        partial(_numbered_nodes, links),
+        *(partial(find_hot_keys, links, end) for end in links.columns),
+    )
+    for end, hot in zip(links.columns, hot_ends):
+        numbered = join_on(links, project(nodes, "number", **{end: "node"}), end, hot_left=hot)
+        links = numbered.withColumn(end, F.col("number")).drop("number")
+    hubs = _hubs(nodes, {**hot_ends[0], **hot_ends[1]})
+    sets = _reached_sets(links, hubs)
+    levels = project(sets, "source", "steps", nodes=F.bit_count("members"))
     if hubs:
-        levels = summarize(stack([levels, _behind_hubs(ways, hubs)]), "source", "steps", nodes=F.sum("nodes"))
-    return summarize(
+        levels = summarize(stack([levels, _behind_hubs(_ways(sets), hubs)]), "source", "steps", nodes=F.sum("nodes"))
+    counts = summarize(
         levels.where(F.col("nodes") > 0),
-        "source",
+        F.col("source").alias("number"),
         direct=tally("nodes", where=F.col("steps") == 1),
         reached=tally("nodes"),
         steps=F.max("steps"),
     )
+    return counts.join(nodes, "number").select(F.col("node").alias("source"), "direct", "reached", "steps")
+
 
+def _numbered_nodes(links: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``links``, the ``pairs`` of nodes that it joins, and its ``number``."""
+    ends = links.unpivot([], ["source", "target"], "end", "node")
+    out, into = F.count_if(F.col("end") == "source"), F.count_if(F.col("end") == "target")
+    nodes = summarize(ends, "node", pairs=out.cast("double") * into, links=F.count("*"))
+    return OrderedRows(nodes, ["pairs", "node"]).numbered("number")
 
-def _hot_ends(ways: DataFrame) -> list[HotKeys]:
-    return concurrently(ways.sparkSession, *(partial(find_hot_keys, ways, end) for end in ("source", "target")))
 
+def _hubs(nodes: DataFrame, hot: HotKeys) -> HotKeys:
+    """By their numbers, the hot nodes and those that join far more pairs than they have links."""
+    is_hub = is_hot("node", hot) | (F.col("pairs") >= MIN_PAIRS_PER_HUB_LINK * F.col("links"))
+    hubs = project(nodes.where(is_hub), "pairs", key=F.xxhash64("number"), pieces=pieces_of(["node"], hot))
+    places = HUBS_PER_PARTITION * shuffle_partitions(nodes.sparkSession)
+    return {hub.key: hub.pieces for hub in hubs.orderBy(F.desc("pieces"), F.desc("pairs"), "key").take(places)}
 
-def _shortest_ways(ways: DataFrame, hubs: HotKeys) -> DataFrame:
-    """``(source, target, steps)`` for every pair with a way between them that doesn't pass through a hub.
 
-    With all ways of up to n steps known, a way of up to 2n is one of exactly n followed by a known one. So
-    the number of passes is logarithmic in the longest chain.
+def _reached_sets(links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """``(source, block, steps, members)``: the nodes of a block whose shortest way past no hub has so many steps.
+
+    With all ways of up to n steps known, a longer one is a known way followed by one of exactly n. A pass extends
+    only the latter, and stores only what is new. Along chains it doubles n; where ways branch, and long ones would
+    reach the same node over and over, it adds one link.
     """
-    known = 1
-    while not (longest := ways.where((F.col("steps") == known) & ~is_hot("target", hubs))).isEmpty():
-        many_out, many_in = _hot_ends(ways)
-        longer = join_on(_ending_at(longest), _starting_at(ways), "via", hot_left=many_in, hot_right=many_out)
-        ways, known = _with_longer_ways(ways, longer), 2 * known
-    return ways
+    block, bit = _block_and_bit("target")
+    found = [materialize(summarize(links, "source", block.alias("block"), steps=F.lit(1), members=F.bit_or(bit)))]
+    known, leap = 1, 1
+    while True:
+        sets = stack(found)
+        frontier = _starting_at(found[-1].where((F.col("steps") == known) & ~is_hot("source", hubs)))
+        lead_ins = _ending_at(_ways(sets.where(F.col("steps") <= 2 * leap)).where(~is_hot("target", hubs)))
+        leap, many_in, many_out = concurrently(
+            links.sparkSession,
+            partial(_affordable_leap, lead_ins, frontier),
+            partial(find_hot_keys, lead_ins, "via"),
+            partial(find_hot_keys, frontier, "via"),
+        )
+        if not leap:
+            return sets
+        lead_ins = lead_ins.where(F.col("steps_before") <= leap)
+        joined = join_on(lead_ins, frontier, "via", hot_left=many_in, hot_right=many_out)
+        longer = project(joined, "source", "block", "members", steps=F.col("steps_before") + F.col("steps"))
+        found.append(materialize(_newly_reached(longer, sets)))
+        known += leap
+
+
+def _newly_reached(longer: DataFrame, known: DataFrame) -> DataFrame:
+    """The members of longer ways that are neither the source itself nor reached in fewer steps."""
+    both = stack([longer, add_constants(known, steps=0)])
+    levels = summarize(both, "source", "block", "steps", members=F.bit_or("members"))
+    shorter = Window.partitionBy("source", "block").orderBy("steps").rowsBetween(Window.unboundedPreceding, -1)
+    own_block, own_bit = _block_and_bit("source")
+    itself = F.when(F.col("block") == own_block, own_bit).otherwise(0)
+    old = F.coalesce(F.bit_or("members").over(shorter), F.lit(0)).bitwiseOR(itself)
+    new = levels.withColumn("members", F.col("members").bitwiseAND(F.bitwise_not(old)))
+    return new.where((F.col("steps") > 0) & (F.col("members") != 0))
+
+
+def _affordable_leap(lead_ins: DataFrame, frontier: DataFrame) -> int:
+    """How many steps the next pass should add, from the size that its join would have; 0 if no way goes on."""
+    octave = F.ceil(F.log2("steps_before")).alias("octave")
+    arriving = summarize(lead_ins, "via", octave, arriving=F.count("*"), steps=F.max("steps_before"))
+    meeting = arriving.join(summarize(frontier, "via", leaving=F.count("*")), "via")
+    rows = F.sum(F.col("arriving").cast("double") * F.col("leaving"))
+    costs = sorted(summarize(meeting, "octave", steps=F.max("steps"), rows=rows).collect())
+    leap, total = 0, 0
+    for cost in costs:
+        total += cost.rows
+        if total > MAX_LEAP_COST * cost.steps * costs[0].rows:
+            break
+        leap = cost.steps
+    return leap
+
+
+def _block_and_bit(node: str) -> tuple[Column, Column]:
+    place = (F.col(node) % SET_BITS).cast("int")
+    return F.expr(f"{node} DIV {SET_BITS}"), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def _ways(sets: DataFrame) -> DataFrame:
+    """Bit sets as ``(source, target, steps)``."""
+    places = sets.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(SET_BITS - 1))))
+    members = places.where(F.bit_get("members", "place") == 1)
+    return project(members, "source", "steps", target=F.col("block") * SET_BITS + F.col("place"))
 
 
 def _ways_from_hubs(ways: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -66,7 +156,8 @@ def _ways_from_hubs(ways: DataFrame, hubs: HotKeys) -> DataFrame:
     ways = ways.where(is_hot("source", hubs))
     for _ in range(math.ceil(math.log2(len(hubs)))):
         between_hubs = _ending_at(ways.where(is_hot("target", hubs)))
-        ways = _with_longer_ways(ways, join_dimension(_starting_at(ways), between_hubs, "via"))
+        longer = _end_to_end(join_dimension(_starting_at(ways), between_hubs, "via"))
+        ways = materialize(summarize(stack([ways, longer]), "source", "target", steps=F.min("steps")))
     return ways
 
 
@@ -107,7 +198,6 @@ def _starting_at(ways: DataFrame) -> DataFrame:
     return ways.withColumnRenamed("source", "via")
 
 
-def _with_longer_ways(ways: DataFrame, joined: DataFrame) -> DataFrame:
+def _end_to_end(joined: DataFrame) -> DataFrame:
     longer = project(joined, "source", "target", steps=F.col("steps_before") + F.col("steps"))
-    found = stack([ways, longer.where(F.col("source") != F.col("target"))])
-    return materialize(summarize(found, "source", "target", steps=F.min("steps")))
+    return longer.where(F.col("source") != F.col("target"))

@@ -6,12 +6,15 @@ shuffle. It can't when one side was just aggregated on the join key, which is th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.errors import ColumnMismatchError
+from cardmill.operators.shaping import stack
 from cardmill.scratch import materialize
 from cardmill.session import shuffle_partitions
 
@@ -39,6 +42,47 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     return dict(hot.select("key", F.ceil(PIECES_PER_PARTITION * size / average)).collect())
 
 
+class FanOut(NamedTuple):
+    """How to spread some tables that are joined in turn on one key."""
+
+    tables: list[HotKeys]
+    """For each table, the keys that are hot in it alone."""
+    joins: list[tuple[HotKeys, HotKeys]]
+    """For each join, the pieces to cut its left and its right side into."""
+
+
+def find_fan_out(key: str, *tables: DataFrame) -> FanOut:
+    """The hot keys of several tables and of their join, in one pass over their key columns.
+
+    A key that is moderate in each table can be too large in their product, which no sample would show. So the rows
+    are counted exactly. For each table and for the join, fewer keys than partitions can be above the average.
+    """
+    tagged = stack(rows.select(F.xxhash64(key).alias("key"), F.lit(n).alias("table")) for n, rows in enumerate(tables))
+    counts = [F.greatest(F.count_if(F.col("table") == n), F.lit(1)).cast("double") for n in range(len(tables))]
+    sizes = tagged.groupBy("key").agg(F.array(*counts, math.prod(counts)).alias("sizes"))
+    partitions = shuffle_partitions(tagged.sparkSession)
+    averages = (F.greatest(F.sum(sizes["sizes"][n]) / partitions, F.lit(MIN_HOT_ROWS)) for n in range(len(tables) + 1))
+    measured = sizes.withColumn("limits", sizes.agg(F.array(*averages)).scalar())
+    found = FanOut([{} for _ in tables], [({}, {}) for _ in tables[1:]])
+    for hot, own, limits in measured.where(F.array_max(F.zip_with("sizes", "limits", lambda a, b: a > b))).collect():
+        for pieces, size, limit in zip(found.tables, own, limits):
+            if size > limit:
+                pieces[hot] = math.ceil(PIECES_PER_PARTITION * size / limit)
+        for step, sides in enumerate(found.joins, 1):
+            left, right = math.prod(own[:step]), own[step]
+            shares = (left * right / limits[-1], *(size / limit for size, limit in zip(own[: step + 1], limits)))
+            for pieces, count in zip(sides, _grid(left, right, PIECES_PER_PARTITION * max(shares))):
+                if max(shares) > 1 and count > 1:
+                    pieces[hot] = count
+    return found
+
+
+def _grid(left: float, right: float, cells: float) -> tuple[int, int]:
+    """Pieces for two sides that make about so many cells, as square as can be, so that few rows are copied."""
+    across = round(min(max(math.sqrt(cells * left / right), 1), max(cells, 1)))
+    return across, round(cells / across)
+
+
 def is_hot(key: str, hot: HotKeys) -> Column:
     """Whether a row has one of the hot keys. It is never null, not even for a null key."""
     return F.xxhash64(key).isin(*hot)

@@ -22,7 +22,7 @@ from cardmill.functions.dates import in_month
 from cardmill.functions.money import MONEY
 from cardmill.operators.groups import summarize
 from cardmill.operators.shaping import add_constants, conform, project, unnest
-from cardmill.plans.insurance import insurance_holders
+from cardmill.plans.insurance import insurance_holders, insurance_holders_from_forms
 from cardmill.sources.database import Database
 from cardmill.sources.schemas import DATE, ID, INT, LIMIT, TEXT, TIME, schema
 from cardmill.sources.warehouse import Warehouse
@@ -47,19 +47,25 @@ class Output(NamedTuple):
 
 @dataclass(frozen=True)
 class Extract:
-    """The recipe of one dataset."""
+    """The recipe of one dataset. One that unnests a list has a second recipe for ``flat`` sources."""
 
     table: str
     columns: list[Output]
     rows: Callable[[DataFrame, ExtractRun], DataFrame] | None = None
+    flat_tables: tuple[str, ...] = ()
+    flat_rows: Callable[..., DataFrame] | None = None
 
     @property
     def schema(self) -> StructType:
         return schema(**{column.name: column.data_type for column in self.columns})
 
-    def apply(self, table: DataFrame, run: ExtractRun) -> DataFrame:
-        """The dataset, from the source table's rows wherever they are stored."""
-        rows = self.rows(table, run) if self.rows else table
+    def apply(self, warehouse: Warehouse, run: ExtractRun) -> DataFrame:
+        """The dataset, from its source tables wherever they are stored."""
+        if warehouse.flat and self.flat_rows:
+            rows = self.flat_rows(*map(warehouse.read, self.flat_tables))
+        else:
+            table = warehouse.read(self.table)
+            rows = self.rows(table, run) if self.rows else table
         return conform(project(rows, **{name: source or name for name, _, source in self.columns}), self.schema)
 
 
@@ -69,6 +75,10 @@ def purchase_spans(purchases: DataFrame) -> DataFrame:
     return summarize(approved, "id_conta", dt_ultima_compra=F.max("dt_venda"), dt_primeira_compra=F.min("dt_venda"))
 
 
+def _importing(stores: DataFrame) -> DataFrame:
+    return stores.where(F.col("importar_venda") == YES)
+
+
 def _with_queue_constants(master: DataFrame, run: ExtractRun) -> DataFrame:
     # The fixed values that the queue's consumer expects, and two columns that the feed fills in later.
     return add_constants(
@@ -106,6 +116,8 @@ EXTRACTS = {
     "t_seguros": Extract(
         table="enrolments",
         rows=lambda enrolments, _: insurance_holders(enrolments),
+        flat_tables=("enrolments", "answers", "form_fields"),
+        flat_rows=insurance_holders_from_forms,
         columns=[Output("cpf", TEXT), Output("id_produto", INT)],
     ),
     "t_venda": Extract(
@@ -125,7 +137,9 @@ EXTRACTS = {
     ),
     "t_vd_lojas": Extract(
         table="cities",
-        rows=lambda cities, _: unnest(cities, "lojas").where(F.col("importar_venda") == YES),
+        rows=lambda cities, _: _importing(unnest(cities, "lojas")),
+        flat_tables=("stores",),
+        flat_rows=_importing,
         columns=[Output("codigo_loja", INT, "cod_loja"), Output("cnpj", TEXT, "cgc")],
     ),
     "t_conta": Extract(
@@ -223,6 +237,8 @@ EXTRACTS = {
     "t_dependentes": Extract(
         table="accounts",
         rows=lambda accounts, _: unnest(accounts, "dependentes", "id_conta"),
+        flat_tables=("dependents",),
+        flat_rows=lambda dependents: dependents,
         columns=[
             Output("id_dependente", ID),
             Output("id_conta", ID),
@@ -245,8 +261,7 @@ def find_extract(name: str) -> Extract:
 
 def run_extract(warehouse: Warehouse, name: str, run: ExtractRun = ExtractRun()) -> DataFrame:
     """A dataset straight from its source, without going through the lake."""
-    extract = find_extract(name)
-    return extract.apply(warehouse.read(extract.table), run)
+    return find_extract(name).apply(warehouse, run)
 
 
 def run_extracts(warehouse: Warehouse, names: Iterable[str], run: ExtractRun) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from cardmill.functions.dates import parse_date, parse_day_of_time, within_lookb
 from cardmill.functions.identifiers import is_tax_id, split_tax_id
 from cardmill.operators.joins import join_on, prefilter
 from cardmill.operators.shaping import add_constants, truncate_to_widths
-from cardmill.operators.skew import HotKeys, find_hot_keys, partition_unless_hot
+from cardmill.operators.skew import FanOut, find_fan_out, partition_unless_hot
 from cardmill.plans.contacts import top_phones
 from cardmill.running import concurrently
 from cardmill.sources.schemas import DATE, ID, TEXT, schema
@@ -91,28 +91,27 @@ def screen_new_customers(
     """
     master = extracts["t_cliente_gold"]
     recent = extracts["t_cliente_cadastro"].where(may_be_recent(run_date, lookback_days))
-    only_recent, many_masters, many_registrations = concurrently(
+    only_recent = prefilter(recent.select("id_conta"))
+    fan_out, phones = concurrently(
         master.sparkSession,
-        lambda: prefilter(recent.select("id_conta")),
-        lambda: find_hot_keys(master, "id_conta"),
-        lambda: find_hot_keys(recent, "id_conta"),
+        lambda: find_fan_out("id_conta", only_recent(master), recent),
+        lambda: top_phones(only_recent(extracts["t_telefone"])).drop("fone_celular_1", "fone_celular_2"),
     )
-    phones = top_phones(only_recent(extracts["t_telefone"])).drop("fone_celular_1", "fone_celular_2")
+    _, many_registrations = fan_out.tables
     once = partition_unless_hot(recent, "id_conta", many_registrations).distinct()
     reachable = join_on(once, phones, "id_conta", hot_left=many_registrations)
-    customers = with_master_rows(reachable, only_recent(master), many_masters, many_registrations)
+    customers = with_master_rows(reachable, only_recent(master), fan_out)
     return add_constants(customers, data_selecao=run_date).withColumn("reason", _rejection_reason())
 
 
-def with_master_rows(
-    recent: DataFrame, master: DataFrame, hot_in_master: HotKeys, hot_in_recent: HotKeys | None = None
-) -> DataFrame:
-    """Pair rows of recent accounts with each distinct master row of the account.
+def with_master_rows(recent: DataFrame, master: DataFrame, fan_out: FanOut) -> DataFrame:
+    """Pair rows of recent accounts with each distinct master row of the account, given their ``find_fan_out``.
 
     The master is wide and mostly old, so its copies are removed after the join has narrowed it down, unless
     some account has so many rows that they would weigh on the join.
     """
-    if hot_in_master:
+    [(hot_in_master, hot_in_recent)] = fan_out.joins
+    if hot_in_master or hot_in_recent:
         master = master.distinct()
     return join_on(master, recent, "id_conta", hot_left=hot_in_master, hot_right=hot_in_recent).distinct()
 

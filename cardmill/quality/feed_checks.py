@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill.codes import DEFAULT_RUN_DATE, FEED_LOOKBACK_DAYS
-from cardmill.functions.columns import flag, present
+from cardmill.functions.columns import present
 from cardmill.functions.dates import daily_run_start, guess_date
-from cardmill.functions.identifiers import dialable_mobile, is_dialable_mobile, plain_name, unpunctuated_tax_id
+from cardmill.functions.identifiers import dialable_mobile, plain_name, unpunctuated_tax_id
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import flag_exists
 from cardmill.operators.shaping import conform, project, stack
@@ -81,13 +81,14 @@ def width_overflow(spark: SparkSession, source: str) -> DataFrame:
 
 
 def displaced_phones(spark: SparkSession, source: str) -> DataFrame:
-    """The accounts for which neither of the feed's two phones can be dialled, although they have one that can.
+    """The accounts for which neither of the feed's two phones is a mobile number, although they have one.
 
-    The feed ranks phones as text and doesn't clean them, so junk such as ``999`` can push a good number out.
+    The feed ranks phones as text, so junk such as ``999`` can push a good number out. Punctuation and a country
+    code spoil neither a delivered number nor one that was left behind.
     """
     phones = run_extract(Warehouse(spark, source), "t_telefone")
     delivered = ("fone_celular_1", "fone_celular_2")
-    is_served = F.greatest(*(flag(is_dialable_mobile(name)) for name in delivered)) == 1
+    is_served = present(F.coalesce(*map(dialable_mobile, delivered)))
     unserved = top_phones(phones).where(~is_served).select("id_conta", *delivered)
     usable = project(phones, "id_conta", dialable=dialable_mobile("fone_celular")).dropna()
     return unserved.join(summarize(usable, "id_conta", dialable=F.max("dialable")), "id_conta")
@@ -96,19 +97,22 @@ def displaced_phones(spark: SparkSession, source: str) -> DataFrame:
 def city_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """The addresses whose city is none of those that their postal code lies in, each with the city to propose.
 
-    Case and spacing don't count as a difference. A postal code that is in no city's range can't be checked.
+    Case, spacing and accents don't count as a difference. The ``cause`` is ``missing`` if the address names no
+    city, and otherwise ``different``. A postal code that is in no city's range can't be checked.
     """
     warehouse = Warehouse(spark, source)
     address = ("id_conta", "nu_cep", "nm_cidade")
     addresses = warehouse.read("customer_master").select(*address).distinct()
+    typed, listed = (F.collate(plain_name(name), "UNICODE_CI_AI") for name in ("nm_cidade", "cidade"))
     compared = summarize(
         with_cities(addresses, run_extract(warehouse, "t_gecidade")).where(present("seqcidade")),
         *address,
         seqcidade=F.min("seqcidade"),
         cidade=F.min_by("cidade", "seqcidade"),
-        agreeing=F.count_if(plain_name("cidade") == plain_name("nm_cidade")),
+        agreeing=F.count_if(typed == listed),
     )
-    return compared.where(F.col("agreeing") == 0).drop("agreeing")
+    cause = F.when(typed.isNull(), "missing").otherwise("different")
+    return compared.where(F.col("agreeing") == 0).drop("agreeing").withColumn("cause", cause)
 
 
 def feed_coverage(spark: SparkSession, source: str, lookback_days: int = FEED_LOOKBACK_DAYS) -> DataFrame:

@@ -14,8 +14,9 @@ from cardmill.functions.dates import first_of_month, in_month, parse_day_of_time
 from cardmill.functions.identifiers import plain_tax_id
 from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import summarize
-from cardmill.operators.joins import join_on
+from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
+from cardmill.operators.skew import find_hot_keys
 from cardmill.plans.extracts import ExtractRun, run_extract
 from cardmill.plans.insurance import insurance_holders
 from cardmill.plans.payments import with_month_payments
@@ -82,7 +83,8 @@ def unseen_payments(spark: SparkSession, source: str, run_date: date = DEFAULT_R
     """The month's invoices whose ``vlr_pago`` in the snapshot isn't what was ``paid`` on them by the month's end.
 
     The snapshot misses payments of earlier months, and those of a month in which only other accounts paid.
-    A reminder that went by the snapshot alone would reach customers who owe nothing.
+    A reminder that went by the snapshot alone would reach customers who owe nothing. Invoices that the snapshot
+    leaves out altogether aren't listed here; ``snapshot_reconciliation`` counts them.
     """
     warehouse = Warehouse(spark, source)
     invoices = run_extract(warehouse, "t_fatura", ExtractRun(run_date)).where(present("id_conta"))
@@ -92,7 +94,11 @@ def unseen_payments(spark: SparkSession, source: str, run_date: date = DEFAULT_R
         paid_earlier=total("vl_pagamento", where=F.col("dt_pagamento") < first_of_month(run_date)),
         paid=total("vl_pagamento"),
     )
-    unseen = compared.where(F.col("paid") != F.coalesce("vlr_pago", F.lit(0)))
+    products = warehouse.read("fee_products").select("id_produto").distinct()
+    shown = join_dimension(warehouse.read("accounts"), products, "id_produto", "semi", nulls_match=True)
+    differing = compared.where(F.col("paid") != F.coalesce("vlr_pago", F.lit(0)))
+    hot = find_hot_keys(invoices, "id_conta")
+    unseen = join_on(differing, shown.select("id_conta").distinct(), "id_conta", "semi", hot_left=hot)
     return unseen.select("id_fatura", "id_conta", "vlr_fatura", "vlr_pago", "paid_earlier", "paid")
 
 

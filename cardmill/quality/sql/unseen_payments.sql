@@ -11,3 +11,4 @@ WITH compared AS (
 )
 FROM compared
 WHERE paid <> coalesce(vlr_pago, 0)
+  AND id_conta IN (SELECT id_conta FROM accounts a JOIN fee_products f ON a.id_produto IS NOT DISTINCT FROM f.id_produto)

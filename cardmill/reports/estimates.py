@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
 from cardmill.functions.dates import month_of
+from cardmill.functions.money import MONEY
 from cardmill.functions.sketches import distinct_estimate, distinct_sketch
 from cardmill.operators.groups import summarize
-from cardmill.operators.shaping import project
+from cardmill.operators.joins import join_on
 from cardmill.operators.skew import find_hot_keys, partition_unless_hot
 from cardmill.plans.accounts import with_card_product
 from cardmill.plans.activity import approved
@@ -20,6 +21,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is at most one place in this many away from the true one.
 QUANTILE_ACCURACY = 2_000
 
+# The sketch holds doubles, which tell all amounts apart to the cent below this size.
+EXACT_AS_DOUBLE = 10**13
+
 
 def approx_active_accounts(spark: SparkSession, source: str) -> DataFrame:
     """About how many different accounts buy per store and month, per store, per month and in all.
@@ -38,17 +42,25 @@ def approx_active_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_invoice_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """The median and upper percentiles of invoice amounts per card product and due month."""
-    warehouse = Warehouse(spark, source)
+    """The median and upper percentiles of invoice amounts per card product and due month.
+
+    Each is an amount that the group has. One that is too large for a double is looked up among such amounts.
+    """
+    warehouse, keys = Warehouse(spark, source), ["id_produto", "due_month"]
     invoices = warehouse.read("invoices").where(present("id_conta", "dt_vencimento", "vl_fatura"))
-    hot = find_hot_keys(invoices, "id_conta")
-    once = partition_unless_hot(invoices, "id_conta", hot).dropDuplicates(["id_conta", "id_fatura"])
-    groups = summarize(
-        with_card_product(once, warehouse.read("accounts"), "inner", hot),
-        "id_produto",
-        month_of("dt_vencimento").alias("due_month"),
-        invoices=F.count("*"),
-        amounts=F.percentile_approx("vl_fatura", list(QUANTILES.values()), QUANTILE_ACCURACY),
-    )
-    amounts = {name: F.col("amounts")[index] for index, name in enumerate(QUANTILES)}
-    return project(groups, "id_produto", "due_month", "invoices", **amounts)
+    hot, amount = find_hot_keys(invoices, "id_conta"), F.col("vl_fatura")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        once = partition_unless_hot(rows, "id_conta", hot).dropDuplicates(["id_conta", "id_fatura"])
+        described = with_card_product(once, warehouse.read("accounts"), "inner", hot)
+        return described.withColumns({"due_month": month_of("dt_vencimento"), "rough": amount.cast("double")})
+
+    sketch = F.percentile_approx("rough", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    groups = summarize(grouped(invoices), *keys, invoices=F.count("*"), estimates=sketch)
+    is_huge = (amount >= EXACT_AS_DOUBLE) | (amount <= -EXACT_AS_DOUBLE)
+    huge = summarize(grouped(invoices.where(is_huge)), *keys, "rough", exact=F.min(amount))
+    for index, name in enumerate(QUANTILES):
+        estimated = groups.withColumn("rough", F.col("estimates")[index])
+        found = join_on(estimated, huge, [*keys, "rough"], "left", nulls_match=True)
+        groups = found.withColumn(name, F.coalesce("exact", F.col("rough").try_cast(MONEY))).drop("exact")
+    return groups.select(*keys, "invoices", *QUANTILES)

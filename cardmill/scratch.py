@@ -38,6 +38,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def scratch_table(spark: SparkSession, purpose: str) -> str:
+    """A path in a new scratch folder, for a table or lake that keeps its history beside it."""
+    return f"{scratch_folder(spark, purpose)}/{purpose}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a block makes as it ends, so that a job which never ends doesn't pile them up."""

@@ -8,6 +8,7 @@ the database moves them to the target in one transaction. The same transaction n
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
@@ -23,6 +24,10 @@ from cardmill.operators.shaping import apply_header
 BATCH_ROWS = 10_000
 FILL_ATTEMPTS = 3
 
+# The databases in which Spark's own type for text holds only 255 bytes, and the JDBC codes of the bounded text types.
+SHORT_TEXT_URLS = ("jdbc:oracle", "jdbc:teradata")
+BOUNDED_TEXT_TYPES = (1, 12, -9, -15)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -119,6 +124,14 @@ class Transaction:
                 rows.append(tuple(result.getString(position) for position in positions))
             return rows
 
+    def text_widths(self, table: str) -> dict[str, int]:
+        """The declared width of each bounded text column of a table."""
+        with closing(self._connection.createStatement()) as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            positions = range(1, columns.getColumnCount() + 1)
+            bounded = (n for n in positions if columns.getColumnType(n) in BOUNDED_TEXT_TYPES)
+            return {columns.getColumnName(n): columns.getPrecision(n) for n in bounded}
+
     def quoted(self, name: str) -> str:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return mark + name.replace(mark, mark * 2) + mark
@@ -187,7 +200,7 @@ class DatabaseTable:
         for _ in range(FILL_ATTEMPTS):
             side = f"{self.name}_{uuid.uuid4().hex[:8]}"
             try:
-                self.database.create_from(rows, side)
+                self._with_room_for_text(rows).create_from(rows, side)
                 with self.database.transaction() as session:
                     [(stored,)] = session.query(f"SELECT COUNT(*) FROM {side}")
                 if int(stored) == expected:
@@ -198,6 +211,18 @@ class DatabaseTable:
                     session.execute(f"DROP TABLE {side}")
         raise OSError(f"tasks kept writing their rows twice; {self.name} is unchanged")
 
+    def _with_room_for_text(self, rows: DataFrame) -> Database:
+        """The connection, set to make a side table's text columns as wide as the target's where Spark's are narrow."""
+        if not self.database.url.startswith(SHORT_TEXT_URLS):
+            return self.database
+        with self.database.transaction() as session:
+            widths = session.text_widths(self.name)
+        texts = (name for name, data_type in rows.dtypes if data_type == "string" and name in widths)
+        # The target may count characters where the side table counts bytes.
+        types = ", ".join(f"`{name}` VARCHAR({max(widths[name], min(4 * widths[name], 4000))})" for name in texts)
+        options = {"createTableColumnTypes": types} if types else {}
+        return dataclasses.replace(self.database, options={**options, **self.database.options})
+
     @property
     def _journal(self) -> str:
         return f"{self.name}_loads"

@@ -1,8 +1,9 @@
-"""Listing and marking folders on whatever file system the session is configured for."""
+"""Listing, marking and renaming folders on whatever file system the session is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,16 @@ class Folder:
     """A folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names directly in the folder; none if it doesn't exist."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
@@ -24,18 +29,37 @@ class Folder:
         """Whether the name is that of a file in the folder, and not of a further folder."""
         return self._file_system.isFile(self._path.suffix(f"/{name}"))
 
-    def mark(self, name: str) -> None:
-        """Create an empty file, which appears whole or not at all. It is an error if it exists."""
-        self._file_system.create(self._path.suffix(f"/{name}"), False).close()
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def mark(self, name: str, text: str = "") -> None:
+        """Create a small file. It is an error if it exists. If it is empty, it appears whole or not at all."""
+        with closing(self._file_system.create(self._path.suffix(f"/{name}"), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._path.suffix(f"/{name}"))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def rename(self, target: Folder) -> None:
+        """Give the whole folder another name, which must be free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+
+    def move_file(self, name: str, target: Folder) -> None:
+        """Move a file to an existing folder, unless somebody else just has."""
+        if not self._file_system.rename(self._path.suffix(f"/{name}"), target._path.suffix(f"/{name}")):
+            if self.has_file(name) or not target.has_file(name):
+                raise OSError(f"{name} could not be moved from {self.path} to {target.path}")
 
 
 class TemporaryFolder(Folder):
     """A folder that is made here under a new name, and removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
-        self._file_system.mkdirs(self._path)
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:

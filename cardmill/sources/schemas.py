@@ -106,4 +106,17 @@ SOURCE_SCHEMAS = {
     "cities": schema(
         seqcidade=ID, cepinicial=INT, cepfinal=INT, cidade=TEXT, codmunicipio=INT, lojas=T.ArrayType(STORE)
     ),
+    "business_applications": schema(id_proposta=ID, nm_cliente=TEXT, nu_cpf_cnpj=TEXT, fl_tipo_pessoa=TEXT),
+}
+
+# A relational source has no lists. Their elements are rows of four further tables.
+FLAT_SCHEMAS = {
+    **{
+        table: T.StructType([field for field in declared if not isinstance(field.dataType, T.ArrayType)])
+        for table, declared in SOURCE_SCHEMAS.items()
+    },
+    "stores": STORE,
+    "dependents": extended(DEPENDENT, id_conta=ID),
+    "answers": schema(id_adesao=ID, id_campo=INT, vl_resposta=TEXT),
+    "form_fields": schema(id_campo=INT, ds_codigo=TEXT),
 }

@@ -1,21 +1,19 @@
-"""Parquet tables whose writes take effect whole or not at all.
+"""Parquet tables at fixed paths, where any Parquet reader finds exactly the current rows.
 
-Spark's own overwrite deletes the old files before it writes the new ones, and a folder can't be renamed
-atomically on an object store. So every write goes to a folder of its own and counts once it is marked::
+Spark's own overwrite deletes the old files before it writes the new ones. So every write goes to a folder beside
+the table first, and is renamed into place once it is complete::
 
-    <table>/load=1/part-*.parquet
-    <table>/load=2/part-*.parquet             a failed write: no mark, so nobody reads it
-    <table>/load=3/part-*.parquet
-    <table>/_loads/1.replace.2023-06-14
-    <table>/_loads/3.replace.2023-06-15       <number>.<mode>.<label>
+    <table>/part-*.parquet                      the current rows
+    <table>/_loads/3.2023-06-15                 the number and label of each write that they come from
+    <table>_history/2.written/part-*.parquet    a write that failed
+    <table>_history/3.replaced/part-*.parquet   the rows that write 3 replaced
 
-Files are never changed or deleted here, so a running reader is never disturbed. ``superseded_folders``
-tells a retention job what it may expire. A table has one writer at a time.
+Nothing is deleted here; ``superseded_folders`` tells a retention job what it may expire. A table has one writer at
+a time. A reader that a replacement overtakes fails, and never mixes old rows with new ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
@@ -24,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardmill.errors import CardmillError
 from cardmill.operators.shaping import conform, no_rows, require_columns
 from cardmill.sources.folders import Folder
-from cardmill.sources.schemas import INT, extended
 
-LOAD = "load"
-REPLACE, APPEND, REPLACE_PARTITION = "replace", "append", "partition"
+MARKS = "_loads"
+HISTORY_SUFFIX = "_history"
 
 
 class Target(Protocol):
@@ -47,103 +45,127 @@ class Target(Protocol):
 
 
 class Load(NamedTuple):
-    """One completed write."""
+    """One write."""
 
     number: int
-    mode: str
     label: str
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet loads with a declared schema. Rows are matched to it by column name."""
+    """A folder of Parquet files with a declared schema. Rows are matched to it by column name.
+
+    ``history`` is a folder on the same file system for unfinished and replaced writes, by default beside the table.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
     compression: str = "snappy"
+    history: str | None = None
 
     def loads(self) -> list[Load]:
-        """The writes that make up the table, oldest first: the last replacement and all after it."""
-        marks = (name.split(".", 2) for name in self._marks.names())
-        loads = sorted(Load(int(number), mode, unquote("".join(label))) for number, mode, *label in marks)
-        start = max((index for index, load in enumerate(loads) if load.mode == REPLACE), default=0)
-        return loads[start:]
+        """The writes that make up the table, oldest first. An append that stopped after its mark is completed."""
+        marks = (name.partition(".") for name in self._live(MARKS).names())
+        loads = sorted(Load(int(number), unquote(label)) for number, _, label in marks)
+        if loads:
+            self._move_in(loads[-1])
+        return loads
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table, oldest first."""
         return [load.label for load in self.loads()]
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows, for readers outside this library."""
-        return [self._folder(load.number) for load in self.loads()]
-
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, which no new reader will open."""
-        live = {load.number for load in self.loads()}
-        newest = max(live, default=0)
-        return [self._folder(number) for number in self._written() if number < newest and number not in live]
+        """The folders of replaced writes, and of failed ones that a later write has overtaken."""
+        newest = max((load.number for load in self.loads()), default=0)
+        return [f"{self._history.path}/{name}" for number, name in self._set_aside() if number <= newest]
 
     def verify(self) -> None:
         """Fail if the stored files lack a declared column, which would otherwise be read as nulls."""
-        for folder in self.folders():
-            require_columns(self.spark.read.parquet(folder), self.schema.names, self.path)
+        require_columns(self.spark.read.parquet(self.path), self.schema.names, self.path)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes don't show in the result. It is empty before the first."""
-        return self.read_loads(self.loads()).drop(LOAD)
+        """The table as it is now; later appends don't show in the result. It is empty before the first write."""
+        if not self.loads():
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows.select(*self.schema.names) if self.partition_by else rows
 
     def highest(self, column: str) -> int | None:
         """The greatest value of an integer column."""
         return self.read().agg(F.max(column)).first()[0] if self.loads() else None
 
-    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
-        """The rows of some loads, each with its load's number in a last column."""
-        schema = extended(self.schema, **{LOAD: INT})
-        if not loads:
-            return no_rows(self.spark, schema)
-        folders = [self._folder(load.number) for load in loads]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        rewritten = {load.label: load.number for load in loads if load.mode == REPLACE_PARTITION}
-        if rewritten:
-            load_of = F.create_map(*(F.lit(part) for entry in rewritten.items() for part in entry))
-            first_valid = F.try_element_at(load_of, F.col(self.partition_by).cast("string"))
-            rows = rows.where(F.col(LOAD) >= F.coalesce(first_valid, F.lit(0)))
-        return rows.select(*schema.names) if self.partition_by else rows
-
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows and leave the stored ones as they are."""
-        self._write(rows, APPEND, label)
+        """Add rows to a table without partitions, and leave the stored ones as they are."""
+        if self.partition_by:
+            raise ValueError("a partitioned table is written a whole partition at a time")
+        if not self.loads():
+            return self.replace(rows, label)
+        load = self._write(rows, label)
+        self._mark(load, self._live())
+        self._move_in(load)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the table's whole content. They may be computed from the table itself."""
-        self._write(rows, REPLACE, label)
+        load = self._write(rows, label)
+        written = self._aside(load, "written")
+        self._mark(load, written)
+        self._swap(load, written, self._live())
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Replace one partition with those of ``rows`` that belong in it, even if there are none."""
-        self._write(rows.where(F.col(self.partition_by) == value), REPLACE_PARTITION, str(value))
-
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+        partition = f"{self.partition_by}={value}"
+        if quote(partition, safe="=") != partition:
+            raise ValueError(f"{value!r} can't name a folder as it stands")
+        load = self._write(rows.where(F.col(self.partition_by) == value), str(value))
+        written = self._aside(load, f"written/{partition}")
+        written.create()
+        self._mark(load, self._live())
+        self._swap(load, written, self._live(partition))
+
+    def _write(self, rows: DataFrame, label: str) -> Load:
+        if (names := self._live().names()) and MARKS not in names:
+            raise CardmillError(f"{self.path} holds files that aren't a table's")
         writer = conform(rows, self.schema).write
-        number = max(self._written(), default=0) + 1
-        writer.parquet(self._folder(number), partitionBy=self.partition_by, compression=self.compression)
-        self._mark(Load(number, mode, label))
-
-    def _mark(self, load: Load) -> None:
-        parts = (str(load.number), load.mode, quote(load.label, safe=""))
-        self._marks.mark(".".join(part for part in parts if part))
+        taken = [number for number, _ in (*self.loads(), *self._set_aside())]
+        load = Load(max(taken, default=0) + 1, label)
+        writer.parquet(self._aside(load, "written").path, partitionBy=self.partition_by, compression=self.compression)
+        return load
+
+    def _mark(self, load: Load, table: Folder) -> None:
+        table.mark(f"{MARKS}/{load.number}" + (load.label and f".{quote(load.label, safe='')}"))
+
+    def _swap(self, load: Load, written: Folder, live: Folder) -> None:
+        replaced = self._aside(load, "replaced")
+        if live.exists():
+            live.rename(replaced)
+        try:
+            written.rename(live)
+        except BaseException:
+            if replaced.exists() and not live.exists():
+                replaced.rename(live)
+            raise
+
+    def _move_in(self, load: Load) -> None:
+        written = self._aside(load, "written")
+        for name in written.names():
+            if name.endswith(".parquet"):
+                written.move_file(name, self._live())
+
+    def _live(self, name: str = "") -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def _marks(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_loads")
+    def _history(self) -> Folder:
+        return Folder(self.spark, self.history or self.path.rstrip("/") + HISTORY_SUFFIX)
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{LOAD}={number}"
+    def _aside(self, load: Load, kind: str) -> Folder:
+        return Folder(self.spark, f"{self._history.path}/{load.number}.{kind}")
 
-    def _written(self) -> list[int]:
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{LOAD}="))
+    def _set_aside(self) -> list[tuple[int, str]]:
+        return sorted((int(name.partition(".")[0]), name) for name in self._history.names())
 
 
 def open_target(spark: SparkSession, target: Target | str, schema: StructType) -> Target:

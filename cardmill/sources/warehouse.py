@@ -1,19 +1,20 @@
-"""Reading the source tables, from Parquet files or from a catalog."""
+"""Reading the source tables, from Parquet files, a catalog or a database."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cardmill.errors import MissingDatasetError, UnknownNameError
+from cardmill.errors import CardmillError, MissingDatasetError, UnknownNameError
 from cardmill.operators.shaping import apply_header, conform, require_columns
+from cardmill.sources.database import DatabaseTable
 from cardmill.sources.folders import Folder
-from cardmill.sources.schemas import SOURCE_SCHEMAS
+from cardmill.sources.schemas import FLAT_SCHEMAS, SOURCE_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 
@@ -25,6 +26,10 @@ class Warehouse:
     The location is a folder that holds a file or folder ``<table>.parquet`` per table, or
     ``catalog:<database>`` for the tables of a database in the session's catalog, such as a Hive metastore.
 
+    ``places`` names the tables that lie elsewhere or under another name: each is a Parquet path,
+    ``catalog:<database>.<table>`` or a database table. If the sources are ``flat``, stores, dependants, answers
+    and form fields are tables of their own and not lists in their parents.
+
     Spark reads a declared column that the files lack as nulls. With ``verify`` that is an error instead,
     at the price of opening one file per table beforehand.
     """
@@ -32,38 +37,45 @@ class Warehouse:
     spark: SparkSession
     location: str
     verify: bool = False
+    places: Mapping[str, str | DatabaseTable] = field(default_factory=dict)
+    flat: bool = False
 
     def read(self, table: str) -> DataFrame:
-        declared, path = _declared_schema(table), f"{self.location}/{table}.parquet"
+        declared, place = self._declared_schema(table), self._place(table)
+        if isinstance(place, DatabaseTable):
+            return conform(place.read(), declared)
         with self._expecting(table):
-            if self._in_catalog:
-                return conform(self.spark.table(self._catalog_name(table)), declared)
+            if place.startswith(CATALOG_PREFIX):
+                return conform(self.spark.table(place.removeprefix(CATALOG_PREFIX)), declared)
             if self.verify:
-                require_columns(self.spark.read.parquet(path), declared.names, table)
-            return self.spark.read.schema(declared).parquet(path)
+                require_columns(self.spark.read.parquet(place), declared.names, table)
+            return self.spark.read.schema(declared).parquet(place)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run Spark SQL that names source tables as ``{table}`` and values as ``:parameter``.
 
         The result's column names are in lower case, however the statement spells them.
         """
-        tables = {table: self.read(table) for table in SOURCE_SCHEMAS if f"{{{table}}}" in statement}
+        tables = {table: self.read(table) for table in self._schemas if f"{{{table}}}" in statement}
         result = self.spark.sql(statement, parameters, **tables)
         return apply_header(result, result.columns)
 
     def stream(self, table: str, max_bytes_per_batch: str | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, in batches of at most a size such as ``64g``."""
-        declared, name = _declared_schema(table), f"{table}.parquet"
+        declared, place = self._declared_schema(table), self._place(table)
+        if isinstance(place, DatabaseTable):
+            raise CardmillError(f"{table} is in a database, where no files land")
         reader = self.spark.readStream
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         with self._expecting(table):
-            if self._in_catalog:
-                return conform(reader.table(self._catalog_name(table)), declared)
-            if Folder(self.spark, str(self.location)).has_file(name):
+            if place.startswith(CATALOG_PREFIX):
+                return conform(reader.table(place.removeprefix(CATALOG_PREFIX)), declared)
+            parent, _, name = place.rpartition("/")
+            if Folder(self.spark, parent).has_file(name):
                 # A stream takes a single file only as a pattern, and would lose partition columns under one.
-                name = f"{{{name}}}"
-            return reader.schema(declared).parquet(f"{self.location}/{name}")
+                place = f"{parent}/{{{name}}}"
+            return reader.schema(declared).parquet(place)
 
     @contextmanager
     def _expecting(self, table: str) -> Iterator[None]:
@@ -71,18 +83,24 @@ class Warehouse:
             yield
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
-                raise MissingDatasetError(f"{self.location} has no table {table}") from error
+                raise MissingDatasetError(f"{self.places.get(table, self.location)} has no table {table}") from error
             raise
 
+    def _place(self, table: str) -> str | DatabaseTable:
+        in_catalog = str(self.location).startswith(CATALOG_PREFIX)
+        return self.places.get(table, f"{self.location}.{table}" if in_catalog else f"{self.location}/{table}.parquet")
+
     @property
-    def _in_catalog(self) -> bool:
-        return str(self.location).startswith(CATALOG_PREFIX)
+    def _schemas(self) -> Mapping[str, StructType]:
+        return FLAT_SCHEMAS if self.flat else SOURCE_SCHEMAS
 
-    def _catalog_name(self, table: str) -> str:
-        return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
+    def _declared_schema(self, table: str) -> StructType:
+        for name in (table, *self.places):
+            if name not in self._schemas:
+                raise UnknownNameError(f"unknown source table {name!r}; known are {', '.join(self._schemas)}")
+        return self._schemas[table]
 
 
-def _declared_schema(table: str) -> StructType:
-    if table not in SOURCE_SCHEMAS:
-        raise UnknownNameError(f"unknown source table {table!r}; known are {', '.join(SOURCE_SCHEMAS)}")
-    return SOURCE_SCHEMAS[table]
+def open_verified(spark: SparkSession, source: Warehouse | str) -> Warehouse:
+    """The given sources, or those at a location, such that a missing column is an error."""
+    return replace(source, verify=True) if isinstance(source, Warehouse) else Warehouse(spark, source, verify=True)

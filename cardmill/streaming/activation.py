@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
-from cardmill.incremental.state import Days, KeyedTable, UniqueLog
+from cardmill.incremental.ranges import Ranges
+from cardmill.incremental.state import KeyedTable, UniqueLog
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import prefilter
 from cardmill.operators.shaping import project, stack
@@ -54,9 +55,10 @@ class CardActivations(StreamJob):
         return self._activations.read()
 
     def _touched_weeks(self, new: DataFrame) -> DataFrame:
-        reached = Days.spanned_by(new, F.date_sub("day", ACTIVATION_DAYS), F.date_add("day", ACTIVATION_DAYS))
+        around = F.sequence(F.date_sub("day", ACTIVATION_DAYS), F.date_add("day", ACTIVATION_DAYS))
+        reached = Ranges.covering(project(new.select("day").distinct(), day=F.explode(around)), "day")
         days = summarize(
-            self._events.rows_of(reached).transform(prefilter(new.select("id_conta"))),
+            self._events.read(reached).transform(prefilter(new.select("id_conta"))),
             "id_conta",
             "day",
             registered=F.max("registered"),
@@ -73,8 +75,8 @@ class CardActivations(StreamJob):
             dt_primeira_compra=F.min("first").over(week),
             purchases=F.sum("purchases").over(week),
         )
-        was_read_in_full = F.unix_date("dtainclusao") + ACTIVATION_DAYS <= reached.last
-        return weeks.where(F.col("registered") & was_read_in_full & (F.col("purchases") > 0))
+        read_in_full = Ranges([(first, last - ACTIVATION_DAYS) for first, last in reached.bounds], has_null=False)
+        return read_in_full.narrow(weeks, "dtainclusao").where(F.col("registered") & (F.col("purchases") > 0))
 
 
 def stream_card_activation(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

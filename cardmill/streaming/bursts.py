@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmill.codes import APPROVED
-from cardmill.functions.columns import flag, flag_equals, present
+from cardmill.functions.columns import ColumnOrName, as_column, flag, flag_equals, present
 from cardmill.functions.dates import interval
-from cardmill.incremental.state import Days, KeyedTable, UniqueLog
+from cardmill.incremental.ranges import Ranges
+from cardmill.incremental.state import KeyedTable, UniqueLog
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import prefilter
 from cardmill.operators.shaping import add_constants, project, stack
-from cardmill.operators.skew import per_key
 from cardmill.scratch import materialize
 from cardmill.sources.schemas import COUNT, DATE, ID, INT, TIME, schema
 from cardmill.streaming.job import StreamJob
@@ -27,10 +27,11 @@ MAX_GAP = timedelta(minutes=MAX_GAP_MINUTES)
 ATTEMPT_SCHEMA = schema(id_venda=ID, id_conta=ID, dt_venda=TIME, day=DATE, approved=INT)
 BURST_SCHEMA = schema(id_conta=ID, burst_start=TIME, burst_end=TIME, attempts=COUNT, approved=COUNT)
 BURST_KEYS = ["id_conta", "burst_start"]
+ACCOUNT_DAY = ["id_conta", "day"]
 
 
 class PurchaseBursts(StreamJob):
-    """Logs each purchase once, and finds the bursts anew in the stretch of time that a batch touches.
+    """Logs each purchase once, and finds the bursts anew on the days of an account that a batch touches.
 
     So a late purchase can start a burst, extend one or join two, and an open burst is reported at once.
     """
@@ -62,27 +63,31 @@ class PurchaseBursts(StreamJob):
 
     def _revised_bursts(self, new: DataFrame) -> DataFrame:
         # A run that was too short to be stored ends within this reach of a new purchase that joins it.
-        reach = interval(MAX_GAP * (MIN_ATTEMPTS - 1))
-        touched = summarize(new, "id_conta", since=F.min("dt_venda") - reach, until=F.max("dt_venda") + reach)
-        stale = _overlapping(self._bursts.read(sharing_keys_with=new), touched)
-        widened = stack([touched, project(stale, "id_conta", since="burst_start", until="burst_end")])
-        stretches = materialize(summarize(widened, "id_conta", since=F.min("since"), until=F.max("until")))
-
-        days = Days.spanned_by(stretches, F.col("since"), F.col("until"))
-        attempts = self._attempts.rows_of(days).transform(prefilter(stretches.select("id_conta")))
-        found = per_key(
-            attempts,
-            "id_conta",
-            lambda ordinary: _bursts_among(_overlapping(_singles(ordinary), stretches)),
-            lambda busy: _bursts_among(_overlapping(_slots(busy), stretches)),
-        )
-        revised = add_constants(found, deleted=False).join(stale.select(*BURST_KEYS), BURST_KEYS, "full")
-        return revised.fillna({"deleted": True})
+        reach, time = interval(MAX_GAP * (MIN_ATTEMPTS - 1)), F.col("dt_venda")
+        touched = materialize(_account_days(new, time - reach, time + reach))
+        stored = self._bursts.read(sharing_keys_with=touched).withColumn("day", _each_day("burst_start", "burst_end"))
+        stale = materialize(_on_days(stored, touched).drop("day").distinct())
+        needed = materialize(stack([touched, _account_days(stale, "burst_start", "burst_end")]).distinct())
+
+        logged = self._attempts.read(Ranges.covering(needed, "day")).transform(prefilter(needed))
+        found = _bursts_among(_on_days(_slots(logged), needed))
+        # Only a burst with a part on a touched day can have changed, and only those are sure to have been read whole.
+        revised = _on_days(found.withColumn("day", _each_day("burst_start", "burst_end")), touched)
+        changes = stack([add_constants(revised, deleted=False), add_constants(stale.select(*BURST_KEYS), deleted=True)])
+        values = [name for name in (*BURST_SCHEMA.names, "deleted") if name not in BURST_KEYS]
+        return summarize(changes, *BURST_KEYS, **{name: F.min(name) for name in values})
+
+
+def _each_day(since: ColumnOrName, until: ColumnOrName) -> Column:
+    return F.explode(F.sequence(as_column(since).cast("date"), as_column(until).cast("date")))
 
 
-def _singles(attempts: DataFrame) -> DataFrame:
-    """Each purchase as a burst of one."""
-    return project(attempts, "id_conta", "approved", burst_start="dt_venda", burst_end="dt_venda", attempts=F.lit(1))
+def _account_days(rows: DataFrame, since: ColumnOrName, until: ColumnOrName) -> DataFrame:
+    return project(rows, "id_conta", day=_each_day(since, until)).distinct()
+
+
+def _on_days(bursts: DataFrame, days: DataFrame) -> DataFrame:
+    return bursts.join(days, ACCOUNT_DAY, "semi")
 
 
 def _slots(attempts: DataFrame) -> DataFrame:
@@ -101,27 +106,29 @@ def _slots(attempts: DataFrame) -> DataFrame:
         burst_end=F.max("dt_venda"),
         attempts=F.count("*"),
         approved=F.sum("approved"),
-    ).select(*BURST_SCHEMA.names)
+    ).select("day", *BURST_SCHEMA.names)
 
 
-def _overlapping(bursts: DataFrame, stretches: DataFrame) -> DataFrame:
-    overlaps = (F.col("burst_end") >= F.col("since")) & (F.col("burst_start") <= F.col("until"))
-    return bursts.join(stretches, "id_conta").where(overlaps).drop("since", "until")
+def _bursts_among(slots: DataFrame) -> DataFrame:
+    """Runs are found per account and day. Only the two a day that come close to midnight meet the account's others."""
+    daily, gap = _runs(slots, *ACCOUNT_DAY), interval(MAX_GAP)
+    may_go_on = (F.col("burst_start") - gap).cast("date") != (F.col("burst_end") + gap).cast("date")
+    runs = stack([daily.where(~may_go_on).drop("day"), _runs(daily.where(may_go_on), "id_conta")])
+    return runs.where(F.col("attempts") >= MIN_ATTEMPTS)
 
 
-def _bursts_among(pieces: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy("id_conta").orderBy("burst_start")
+def _runs(pieces: DataFrame, *keys: str) -> DataFrame:
+    in_time = Window.partitionBy(*keys).orderBy("burst_start")
     after_gap = flag(F.col("burst_start") > F.lag("burst_end").over(in_time) + interval(MAX_GAP))
-    runs = summarize(
+    return summarize(
         pieces.withColumn("after_gap", after_gap).withColumn("run", F.sum("after_gap").over(in_time)),
-        "id_conta",
+        *keys,
         "run",
         burst_start=F.min("burst_start"),
         burst_end=F.max("burst_end"),
         attempts=F.sum("attempts"),
         approved=F.sum("approved"),
-    )
-    return runs.where(F.col("attempts") >= MIN_ATTEMPTS).drop("run")
+    ).drop("run")
 
 
 def stream_purchase_bursts(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from cardmill.codes import FEED_LOOKBACK_DAYS
 from cardmill.functions.columns import present
 from cardmill.functions.dates import parse_day_of_time
+from cardmill.incremental.loads import SortedLoads
+from cardmill.incremental.ranges import Ranges
 from cardmill.incremental.state import UniqueLog
 from cardmill.operators.joins import prefilter
-from cardmill.operators.skew import find_hot_keys
+from cardmill.operators.skew import find_fan_out
 from cardmill.plans.extracts import run_extract
 from cardmill.plans.feed import with_master_rows
+from cardmill.running import concurrently
 from cardmill.sources.schemas import DATE, ID, SOURCE_SCHEMAS, TEXT, extended, schema
-from cardmill.sources.tables import ParquetTable
 from cardmill.streaming.job import StreamJob
 
 REGISTRATION_KEYS = ("id_conta", "dtainclusao")
@@ -29,8 +31,8 @@ class NewRegistrations(StreamJob):
     """
 
     @property
-    def quarantine(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/quarantine", SET_ASIDE_SCHEMA)
+    def quarantine(self) -> SortedLoads:
+        return SortedLoads(self.spark, f"{self.folder}/quarantine", SET_ASIDE_SCHEMA, SET_ASIDE_SCHEMA.names)
 
     @property
     def _delivered(self) -> UniqueLog:
@@ -46,15 +48,26 @@ class NewRegistrations(StreamJob):
         return dated.withColumn("reason", reason)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) not in self.quarantine.labels():
-            self.quarantine.append(batch.where(present("reason")), str(batch_id))
-        usable = batch.where(F.col("reason").isNull()).select(*REGISTRATION_KEYS)
-        master = run_extract(self.warehouse, "t_cliente_gold").select("id_conta", "cpf_cnpj", "nomerazao", "email")
-        theirs, hot = master.transform(prefilter(usable.select("id_conta"))), find_hot_keys(master, "id_conta")
-        self._delivered.add(usable, complete=lambda new: with_master_rows(new, theirs, hot))
+        set_aside, usable = batch.where(present("reason")), batch.where(F.isnull("reason")).select(*REGISTRATION_KEYS)
+        concurrently(self.spark, lambda: self._set_aside(set_aside, str(batch_id)), lambda: self._deliver(usable))
 
     def read(self) -> DataFrame:
-        return self._delivered.table.read()
+        return self._delivered.read()
+
+    def _set_aside(self, rows: DataFrame, label: str) -> None:
+        if self.quarantine.current().label != label:
+            self.quarantine.append(rows, label)
+
+    def _deliver(self, usable: DataFrame) -> None:
+        master, accounts, only_theirs = concurrently(
+            self.spark,
+            lambda: run_extract(self.warehouse, "t_cliente_gold").select("id_conta", "cpf_cnpj", "nomerazao", "email"),
+            lambda: Ranges.covering(usable, "id_conta"),
+            lambda: prefilter(usable.select("id_conta")),
+        )
+        theirs = only_theirs(accounts.narrow(master, "id_conta"))
+        fan_out = find_fan_out("id_conta", theirs, usable)
+        self._delivered.add(usable, complete=lambda new: with_master_rows(new, theirs, fan_out))
 
 
 def stream_new_registrations(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

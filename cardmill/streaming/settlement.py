@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.functions.columns import present
 from cardmill.functions.money import MONEY, MONEY_TOTAL, total
+from cardmill.incremental.ranges import Ranges
 from cardmill.incremental.state import KeyedTable
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import prefilter
@@ -56,7 +57,8 @@ class InvoicePayments(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is stored because every use of it would otherwise update the state again.
         paid = materialize(batch)
-        invoices = self.warehouse.read("invoices").transform(prefilter(paid.select("id_fatura")))
+        nearby = Ranges.covering(paid, "id_fatura").narrow(self.warehouse.read("invoices"), "id_fatura")
+        invoices = nearby.transform(prefilter(paid.select("id_fatura")))
         changed = paid.join(summarize(invoices, "id_fatura", vlr_fatura=F.max("vl_fatura")), "id_fatura", "left")
         self._paid.merge(changed.withColumn("settled", F.col("vlr_pago") >= F.col("vlr_fatura")))
 

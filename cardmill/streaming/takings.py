@@ -22,7 +22,7 @@ class StoreDailyTotals(StreamJob):
 
     @property
     def _totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", TOTALS_SCHEMA, ["cod_loja", "purchase_day"])
+        return KeyedTable(self.spark, f"{self.folder}/totals", TOTALS_SCHEMA, ["purchase_day", "cod_loja"])
 
     def rows(self) -> DataFrame:
         return project(

@@ -2,11 +2,11 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.session import build_session
 from cardmill.sources.database import Database
@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -32,6 +34,12 @@ def odd_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Runs a query on the tables that are given by name; all others are empty."""
+    return lambda query, **tables: query(spark, write_sources(tmp_path, **tables))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with large_data_paths(spark):

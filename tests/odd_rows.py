@@ -203,4 +203,7 @@ def odd_tables(seed: int) -> dict[str, list[Row]]:
         "phones": with_copies(120, lambda _: {"id_conta": account(busiest=2), "telefone_celular": one_of(*PHONES)}),
         "fee_products": [{"id_produto": product, "vl_faturamento_minimo": amount} for product, amount in minimums],
         "cities": [city_row(number) for number in range(25)],
+        "business_applications": with_copies(
+            80, lambda n: {"id_proposta": n, "nu_cpf_cnpj": one_of(*TAX_IDS, "191"), "fl_tipo_pessoa": one_of("J", "j")}
+        ),
     }

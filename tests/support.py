@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardmill.incremental.loads import SortedLoads
 from cardmill.operators import joins, skew
 from cardmill.session import overridden
 from cardmill.sources.database import Database
 from cardmill.sources.schemas import SOURCE_SCHEMAS
-from cardmill.sources.tables import Load, ParquetTable
+from cardmill.sources.tables import ParquetTable
 
 # The tests run many plans over few rows, so the JVM's optimizing compiler would cost more than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -98,6 +99,11 @@ def source_rows(table: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema=to_arrow_schema(SOURCE_SCHEMAS[table]))
 
 
+def records(columns: str, *rows: Sequence[object]) -> list[dict[str, object]]:
+    """Tuples as rows for ``write_sources``, with their columns given as ``"name name ..."``."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def land(source: Path, table: str, rows: pa.Table | Sequence[Mapping[str, object]]) -> None:
     """Add one more file to a source table."""
     folder = source / f"{table}.parquet"
@@ -127,15 +133,18 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def stop_before_mark(monkeypatch: pytest.MonkeyPatch, table_name: str) -> None:
     """Let the next write to a table die with all its files written but not yet marked."""
-    mark = ParquetTable._mark
     pending = [OSError("stop made up for a test")]
 
-    def stopping_mark(table: ParquetTable, load: Load) -> None:
-        if pending and table.path.endswith(f"/{table_name}"):
-            raise pending.pop()
-        mark(table, load)
+    def stopping(mark: Callable[..., None]) -> Callable[..., None]:
+        def stopping_mark(table: ParquetTable | SortedLoads, *arguments: object) -> None:
+            if pending and table.path.endswith(f"/{table_name}"):
+                raise pending.pop()
+            mark(table, *arguments)
+
+        return stopping_mark
 
-    monkeypatch.setattr(ParquetTable, "_mark", stopping_mark)
+    for kind in (ParquetTable, SortedLoads):
+        monkeypatch.setattr(kind, "_mark", stopping(kind._mark))
 
 
 def data_files(folder: str | Path) -> list[Path]:

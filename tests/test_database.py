@@ -100,7 +100,7 @@ def test_an_extract_keeps_names_and_types_even_when_empty(spark, database, tmp_p
     cities, dataset = database.table("cities", "seqcidade"), Lake(spark, str(tmp_path)).dataset("t_gecidade")
 
     run_database_extract(ExtractRun(), cities, str(tmp_path), "t_gecidade")
-    assert spark.read.parquet(*dataset.folders()).schema.simpleString() == dataset.schema.simpleString()
+    assert spark.read.parquet(dataset.path).schema.simpleString() == dataset.schema.simpleString()
 
     execute(database, "INSERT INTO cities VALUES (1, 9, 5, ' SÃO ', 7), (2, 1, 2, 'B', NULL), (3, NULL, 2, NULL, 8)")
     run_database_extract(ExtractRun(), cities, str(tmp_path), "t_gecidade")
@@ -112,3 +112,18 @@ def test_options_may_be_numbers(spark, target):
     tuned = Database(spark, target.database.url, {"batchsize": 2}).table(target.name)
     tuned.append(frame(spark, ROWS, COLUMNS))
     assert_same_rows(stored(tuned), ROWS)
+
+
+def test_a_side_table_is_as_wide_as_the_target_where_the_default_is_narrow(spark, database, monkeypatch):
+    execute(database, "CREATE TABLE notes (id BIGINT, note VARCHAR(5000), code CHAR(2))")
+    create_from, widths = Database.create_from, {}
+
+    def measured(connection, rows, name):
+        create_from(connection, rows, name)
+        with connection.transaction() as session:
+            widths.update(session.text_widths(name))
+
+    monkeypatch.setattr(Database, "create_from", measured)
+    monkeypatch.setattr("cardmill.sources.database.SHORT_TEXT_URLS", ("jdbc:derby",))
+    database.table("notes").append(frame(spark, [(1, "a" * 5_000, "ÃÉ")], "id long, note string, code string"))
+    assert widths == {"NOTE": 5_000, "CODE": 8}

@@ -1,11 +1,14 @@
 """The sketched figures against exact ones."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from cardmill.quality.profiling import PROFILED_TABLES, WATCHED_COLUMNS, approx_frequent_values, approx_source_profile
 from cardmill.reports.estimates import QUANTILES, approx_active_accounts, approx_invoice_quantiles
 from cardmill.sources.schemas import SOURCE_SCHEMAS
-from tests.support import sql_over, write_sources
+from tests.support import assert_same_rows, records, sql_over, write_sources
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -67,3 +70,14 @@ def test_invoice_quantiles(spark, source):
         for name, share in QUANTILES.items():
             places = (place for place, amount in enumerate(amounts[key], start=1) if amount == row[name])
             assert any(abs(place - share * size) <= 0.005 * size + 1 for place in places)
+
+
+def test_a_quantile_is_a_stored_amount_however_large(run):
+    amounts = [Decimal(text) for text in ("1234567890123456.78", "9999999999999999.99", "-9999999999999.99", "0.07")]
+    invoices = [(month, 1, date(2023, month, 1), amount) for month, amount in enumerate(amounts, 1)]
+    found = run(
+        approx_invoice_quantiles,
+        accounts=[{"id_conta": 1}],
+        invoices=records("id_fatura id_conta dt_vencimento vl_fatura", *invoices),
+    )
+    assert_same_rows(found.select(*QUANTILES), [(amount,) * 3 for amount in amounts])

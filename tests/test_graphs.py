@@ -5,6 +5,7 @@ import pytest
 
 from cardmill.operators.components import connected_components
 from cardmill.operators.reach import reach
+from cardmill.scratch import materialize
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,7 +33,7 @@ def distances(links):
     for start in list(onward):
         steps, queue = {start: 0}, [start]
         for node in queue:
-            for other in onward[node] - steps.keys():
+            for other in onward[node].difference(steps):
                 steps[other] = steps[node] + 1
                 queue.append(other)
         yield start, steps
@@ -75,6 +76,27 @@ def test_the_ten_billion_pairs_through_a_hub_are_counted_but_not_built(spark):
     assert_same_rows(kinds, [(100_000, 100_000, 1, 1), (1, 100_000, 2, 100_000)])
 
 
+def test_a_well_connected_group_equals_a_search(spark):
+    chance = random.Random(5)
+    links = [(person, chance.randrange(1_600)) for person in range(1_600) for _ in range(3)]
+    test_reach_equals_a_search(spark, links)
+
+
+def test_a_hub_among_many_more_other_links_builds_no_pairs(spark, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("cardmill.operators.reach.materialize", store)
+    spokes, others = spark.range(1, 3_001), spark.range(10_000, 210_000, 2).selectExpr("id", "id + 1")
+    counts = reach(spokes.selectExpr("id", "0L").union(spokes.selectExpr("0L", "-id")).union(others))
+    kinds = counts.groupBy("direct", "reached", "steps").count()
+    assert_same_rows(kinds, [(3_000, 3_000, 1, 1), (1, 3_001, 2, 3_000), (1, 1, 1, 100_000)])
+    assert sum(rows.count() for rows in stored) < 3 * 106_000
+
+
 def test_no_links(spark):
     links = frame(spark, [], "a long, b long")
     assert connected_components(links).isEmpty()

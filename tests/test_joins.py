@@ -60,14 +60,24 @@ def test_a_dimension_is_broadcast_only_if_it_measures_small(spark, monkeypatch,
     assert_same_rows(joined, by_hand("left", nulls_match=True))
 
 
-@pytest.mark.parametrize(("limit", "kept_keys"), [(3, {None, 2}), (2, {None, 1, 2, 3, 5})])
-def test_a_prefilter_drops_rows_only_if_its_keys_are_few(spark, monkeypatch, limit, kept_keys):
+@pytest.mark.parametrize(
+    ("limit", "words", "kept_keys"),
+    [(3, 0, {None, 2}), (2, 1, {None, 2}), (1, 1, {None, 2}), (1, 0, {None, 1, 2, 3, 5})],
+)
+def test_a_prefilter_drops_rows_only_if_its_keys_fit_a_broadcast(spark, monkeypatch, limit, words, kept_keys):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BLOOM_WORDS", words)
     narrowed = frame(spark, LEFT, "k long, a int").transform(prefilter(frame(spark, zip([2, 2, None]), "k long")))
     assert ") Exchange" not in plan_of(narrowed)
     assert_same_rows(narrowed, [row for row in LEFT if row[0] in kept_keys])
 
 
+def test_a_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    narrowed = spark.range(200_000).transform(prefilter(spark.range(0, 200_000, 10).selectExpr("int(id) AS id")))
+    assert narrowed.where("id % 10 = 0").count() == 20_000
+    assert narrowed.count() < 23_000
+
+
 def test_flags_add_no_rows_and_a_null_key_sets_none(spark):
     persons = frame(spark, [("a",), ("b",), ("c",), (None,)], "k string")
     held = frame(spark, [("a", 1), ("a", 3), ("a", 3), ("b", None), (None, 3)], "k string, product int")

@@ -130,6 +130,28 @@ def test_one_holder_of_a_third_of_the_accounts_does_not_distort_the_others_score
     assert others.score.mean() == pytest.approx(others.insured.mean(), abs=0.05)
 
 
+def test_every_account_of_an_insured_person_counts(spark, source, tmp_path):
+    # The tax ids and policies of 800 persons with five accounts each are made up.
+    place = "dense_rank() OVER (ORDER BY hash(id_conta)) - 1"
+    tax_id = f"if({place} < 4000, '77' || ({place}) // 5, nu_cpf_cnpj)"
+    answer = f"{{id_campo: 1, ds_codigo: '{HOLDER_TAX_ID_FIELD}', vl_resposta: '77' || range}}"
+    with_families = altered(
+        source,
+        tmp_path,
+        accounts=f"SELECT * REPLACE ({tax_id} AS nu_cpf_cnpj) FROM accounts",
+        customer_master="FROM customer_master",
+        enrolments=f"FROM enrolments UNION ALL SELECT -1 - range, 1, 'ATIVA', [{answer}] FROM range(800)",
+    )
+    scored = checked(spark, insurance_propensity, with_families)
+    assert scored.insured.mean() > 0.4
+    assert scored.score.mean() == pytest.approx(scored.insured.mean(), abs=0.05)
+
+
+def test_segments_that_have_not_settled_say_so(spark, odd_source, caplog):
+    account_segments(spark, odd_source, max_iterations=1)
+    assert "had not settled" in caplog.text
+
+
 def test_segments_are_tighter_than_fifths_of_spending(spark, source):
     accounts = checked(spark, account_segments, source).sort_values(["spent", "id_conta"], ignore_index=True)
     logs = np.log1p(accounts[list(MEASURES)].astype(float))

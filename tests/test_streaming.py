@@ -45,20 +45,33 @@ def test_shuffled_batches_and_a_stop_do_not_show(spark, tmp_path, monkeypatch, j
     assert assert_matches_sql(drain_after_landing(2), specification(query), source) > 0
 
 
-def test_late_purchases_start_extend_and_join_bursts(spark, tmp_path):
+@pytest.fixture
+def bursts_after(spark, tmp_path):
+    """Lands purchases at some minutes after noon, and gives each burst's first minute and number of purchases."""
     job = PurchaseBursts(spark, write_sources(tmp_path), f"{tmp_path}/job")
 
-    def bursts_after(*minutes):
+    def land_and_drain(*minutes):
         rows = [{"id_venda": m, "id_conta": 1, "dt_venda": NOON + timedelta(minutes=m)} for m in minutes]
         land(tmp_path, "purchases", rows)
         return sorted(((row.burst_start - NOON) // timedelta(minutes=1), row.attempts) for row in job.drain().collect())
 
+    return land_and_drain
+
+
+def test_late_purchases_start_extend_and_join_bursts(bursts_after):
     assert bursts_after(0, 10, 40, 50, 60, 70, 80, 90, 101) == [(40, 6)]
     assert bursts_after(20) == [(0, 3), (40, 6)]
     assert bursts_after(30, 20) == [(0, 10)]
     assert bursts_after(-10) == [(-10, 11)]
 
 
+def test_a_burst_grows_across_midnights_at_either_end(bursts_after):
+    # A short burst spans one midnight. A long one starts on the day on which that ends, and spans the next two.
+    assert bursts_after(*range(-730, -699, 5), *range(0, 3_000, 10)) == [(-730, 7), (0, 300)]
+    assert bursts_after(3_000) == [(-730, 7), (0, 301)]
+    assert bursts_after(-740, -10) == [(-740, 8), (-10, 302)]
+
+
 def test_a_registration_may_arrive_after_its_purchases(spark, tmp_path):
     purchases = [
         {"id_venda": days, "id_conta": 1, "fl_status": "A", "dt_venda": NOON + timedelta(days)} for days in (-1, 6, 7)
