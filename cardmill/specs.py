@@ -15,7 +15,6 @@ from importlib.resources import files
 def specification(query: Callable[..., object], name: str | None = None) -> str | None:
     """The SQL named after a query, or another file beside it; ``None`` if there is none."""
     package = query.__module__.rpartition(".")[0]
-    file = files(package) / "sql" / f"{name or query.__name__}.sql"
-    if not file.is_file():
+    if not package or not (file := files(package) / "sql" / f"{name or query.__name__}.sql").is_file():
         return None
     return re.sub(r"\{\{(\w+)\}\}", lambda other: specification(query, other[1]), file.read_text(encoding="utf-8"))
