@@ -21,8 +21,9 @@ from cardmill.llm.near_dedup import drop_near_duplicates
 from cardmill.llm.quality_rules import drop_low_quality
 from cardmill.llm.queries import standard_targets, standard_vocabulary
 from cardmill.operators.shaping import project
-from cardmill.scratch import materialize_and_release
+from cardmill.scratch import scratch_scope, shared_folder
 from cardmill.session import build_session
+from cardmill.sources.folders import TemporaryFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +64,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``<sf_dir>/documents.parquet``, and return the tokens of the mix."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _name, stage in STAGES:
-        docs = materialize_and_release(stage(spark, docs, sf_dir))
+    """Apply all stages to ``<sf_dir>/documents.parquet``, and return the tokens of the mix.
+
+    The shared folder holds only the input, the working files and the output of the current stage.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark), name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(f"{folder.path}/rows"), folder
     return docs
 
 
