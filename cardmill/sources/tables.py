@@ -165,7 +165,7 @@ class ParquetTable:
         return Folder(self.spark, f"{self._history.path}/{load.number}.{kind}")
 
     def _set_aside(self) -> list[tuple[int, str]]:
-        return sorted((int(name.partition(".")[0]), name) for name in self._history.names())
+        return sorted((int(name.partition(".")[0]), name) for name in self._history.names() if name[0].isdigit())
 
 
 def open_target(spark: SparkSession, target: Target | str, schema: StructType) -> Target:
