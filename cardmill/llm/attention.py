@@ -22,12 +22,13 @@ MIN_SPREAD = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the course of its training."""
+    """The size of the network and the course of its training. A step takes whole bags, and fewer if they are long."""
 
     hidden: int = 32
     attention: int = 16
     steps: int = 800
     bags_per_step: int = 64
+    passages_per_step: int = 2_000
     learning_rate: float = 0.005
     weight_decay: float = 0.001
     seed: int = 0
@@ -75,6 +76,7 @@ class AttentionModel:
         means, variances = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
         for step in range(1, training.steps + 1):
             bags = random.randint(len(sizes), size=training.bags_per_step)
+            bags = bags[starts_of(sizes[bags]) < training.passages_per_step]
             gradients = model.gradients(passages[ranges(starts[bags], sizes[bags])], sizes[bags], labels[bags])
             rate = training.learning_rate * (1 - (step - 1) / training.steps)
             rate *= (1 - VARIANCE_DECAY**step) ** 0.5 / (1 - MOMENTUM**step)
