@@ -1,3 +1,3 @@
 """PySpark jobs for a store-card CRM: lake extracts, the card snapshot, the customer feed and reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
