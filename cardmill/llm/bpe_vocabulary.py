@@ -21,7 +21,7 @@ from cardmill.llm.arrays import owners, ranges, runs, starts_of
 
 NEVER = np.iinfo(np.int32).max
 
-# Merging in rounds takes time quadratic in a word's length, so words with more bytes than this use a heap.
+# Array steps pay off over many words, not along one. A word with more bytes than this is merged at once, with a heap.
 LONG_WORD = 256
 
 # The bytes that stand for themselves in a vocabulary file. The others are written as U+0100 onwards, in order.
@@ -89,11 +89,12 @@ class Vocabulary:
 
     def encode(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode words that lie end to end. Gives tokens, and for each word the start and number of its own."""
-        starts = starts_of(sizes)
-        tokens, counts = self.propose(data, starts, sizes)
+        starts, is_long = starts_of(sizes), sizes > LONG_WORD
+        counts = np.zeros(len(sizes), np.int64)
+        tokens, counts[~is_long] = self.propose(data, starts[~is_long], sizes[~is_long])
         word = owners(counts)
         pairs = np.flatnonzero(word[1:] == word[:-1])
-        failing = np.unique(word[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]])
+        failing = np.union1d(word[pairs[~self.compatible(tokens[pairs], tokens[pairs + 1])]], np.flatnonzero(is_long))
         places = starts_of(counts)
         mended, counts[failing] = self.merge(data, starts[failing], sizes[failing])
         places[failing] = len(tokens) + starts_of(counts[failing])
