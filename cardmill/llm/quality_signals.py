@@ -12,6 +12,9 @@ from cardmill.operators.shaping import project
 
 REPEAT_WINDOW = 5
 
+# Words of small letters between spaces. They are most of a text and match no other pattern here, so they go first.
+PLAIN_WORDS = r"(?: \p{Ll}++(?= ))++"
+
 
 def quality_signals(docs: DataFrame) -> DataFrame:
     """``doc_id`` and these counts for every row. A null text has none of anything.
@@ -35,11 +38,15 @@ def quality_signals(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
-
-    # A generator keeps the optimizer from copying these two splits into every expression that uses them.
-    parts = F.struct(F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), lines.alias("lines"))
-    split = id_and_text(docs).select("doc_id", "text", F.inline(F.array(parts)))
+        return F.regexp_count("rest", F.lit(pattern))
+
+    # A generator keeps the optimizer from copying these into every expression that uses them.
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        lines.alias("lines"),
+        F.concat(F.lit(" "), F.regexp_replace(text, PLAIN_WORDS, "")).alias("rest"),
+    )
+    split = id_and_text(docs).select("doc_id", F.inline(F.array(parts)))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -50,7 +57,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_non_letters": matches(r"[^a-z\s\p{L}\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
-        "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
+        "n_letterless_words": matches(r"\s[^\s\p{L}]++(?!\S)"),
         "n_mark_runs": matches(r"([!-\-/:-@\[-`{-~])\1++"),
         "n_sentence_ends": matches(r"[.!?。！？](?!\S)"),
     }
@@ -58,7 +65,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows to bring equal ones together, unless a hash set shows that all are different."""
+    """Sort the windows to bring equal ones together, unless their hashes show that all are different."""
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(REPEAT_WINDOW)))
@@ -70,15 +77,27 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, n: F.struct(window.alias("words"), n.alias("start")))
-        repeated = _once(_once(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
-
     # ``slice`` would copy all of the words for every window.
-    firsts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", *(words[first + n] for n in range(REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, _once(windows, count)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        spelled = F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
+        return F.struct(spelled.alias("words"), start.alias("start"))
+
+    count = F.size(words) - REPEAT_WINDOW + 1
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window_at))
+    all_differ = F.size(F.array_distinct(F.slice(_window_hashes(words), 1, count))) == count
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(_once(_once(ordered, repeated_starts), covered))
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window that starts at each word. Hashes of short runs are combined into those of longer ones."""
+
+    def extended(step: int) -> Callable[[Column], Column]:
+        return lambda runs: F.zip_with(runs, F.slice(runs, step + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        hashes, width = _once(hashes, extended(step)), width + step
+    return hashes
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
