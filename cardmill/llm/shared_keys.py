@@ -8,18 +8,23 @@ per sender and receiver, and only the repeated ones make the way back:
    third of the corpus has costs its owner one record per lot.
 2. An owner adds up the counts, and answers only for the keys that occur more than once.
 3. The answers and the bypassing records of a lot meet again, which puts each document's records in one place.
+
+With millions of owners a lot would have one record for each, and the arrays would save nothing. Records then go by
+way of relays, each of which settles one digit of their address.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cardmill.llm.arrays import as_lists, chunks, first_occurrences, runs
+from cardmill.llm.arrays import as_lists, chunks, first_occurrences, mix, runs
 from cardmill.session import shuffle_partitions
 
 # Equally long arrays by column name.
@@ -27,6 +32,7 @@ Records = dict[str, np.ndarray]
 
 RECORDS_PER_GROUP = 1_000_000
 OWNERS_PER_PARTITION = 3
+MAX_RECEIVERS = 20_000
 
 
 def with_shared_keys(
@@ -46,33 +52,63 @@ def with_shared_keys(
     have their key's corpus-wide ``count``, and as ``first_<name>`` the columns ``from_first`` of the key's first
     record in the document with the smallest id. ``expected_records`` only sizes the groups.
     """
-    owner_count = max(
-        OWNERS_PER_PARTITION * shuffle_partitions(docs.sparkSession), expected_records // RECORDS_PER_GROUP
-    )
-    types = {"key": "bigint", "doc_id": "bigint", **dict.fromkeys(fields, "int")}
+    fewest_owners = OWNERS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    routes = _Routes.among(max(fewest_owners, expected_records // RECORDS_PER_GROUP))
+    types = {"key": "bigint", "doc_id": "bigint", **dict.fromkeys(fields, "int"), "lot": "bigint"}
     answer_types = {"count": "bigint", **{f"first_{name}": types[name] for name in from_first}}
+    outward, homeward = _mail_schema(types | {"count": "int"}), _mail_schema(types | answer_types)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in _lots(map(extract, chunks(batches))):
-            yield from _questions(lot, owner_count)
+            yield from _questions(lot, routes).to_batches()
+
+    def relayed(mail: DataFrame, send: Callable[[Records, int, int], pa.Table], hop: int) -> DataFrame:
+        def relay(rows: pa.Table) -> pa.Table:
+            return rows if rows["bypass"][0].as_py() else send(_unpack(rows), rows["address"][0].as_py(), hop)
 
-    def arrays(columns: dict[str, str]) -> str:
-        return ", ".join(f"{name} array<{element}>" for name, element in columns.items())
+        return mail.groupBy("bypass", "address").applyInArrow(relay, mail.schema)
 
     # In a fixed order, a task that runs again after the loss of an executor forms the same lots.
-    sent = docs.sortWithinPartitions("doc_id").mapInArrow(
-        ask, f"address bigint, {arrays(types)}, count array<int>, lot bigint, bypass boolean"
-    )
-    answered = sent.groupBy("bypass", "address").applyInArrow(
-        lambda mail: _answers(mail, from_first), f"address bigint, {arrays(types | answer_types)}"
-    )
-    return answered.groupBy("address").applyInArrow(lambda mail: finish(_reunite(mail, list(answer_types))), schema)
+    mail = docs.sortWithinPartitions("doc_id").mapInArrow(ask, outward)
+    for hop in range(1, routes.hops):
+        mail = relayed(mail, routes.to_owners, hop)
+    mail = mail.groupBy("bypass", "address").applyInArrow(lambda rows: _answers(rows, from_first, routes), homeward)
+    for hop in range(1, routes.hops):
+        mail = relayed(mail, routes.to_lots, hop)
+    return mail.groupBy("address").applyInArrow(lambda rows: finish(_reunite(rows, list(answer_types))), schema)
 
 
 def take(records: Records, rows: np.ndarray) -> Records:
     return {name: column[rows] for name, column in records.items()}
 
 
+class _Routes(NamedTuple):
+    """An address has a digit in base ``receivers`` for each hop. A hop replaces one by that of the destination."""
+
+    receivers: int
+    hops: int
+
+    @classmethod
+    def among(cls, owners: int) -> _Routes:
+        hops = max(math.ceil(math.log(owners, MAX_RECEIVERS)), 1)
+        return cls(math.ceil(owners ** (1 / hops)), hops)
+
+    def home(self, lots: np.ndarray) -> np.ndarray:
+        return (mix(lots.view(np.uint64)) % self.receivers**self.hops).view(np.int64)
+
+    def to_owners(self, records: Records, here: int, hop: int = 0) -> pa.Table:
+        return self._towards(records["key"], records, here, hop)
+
+    def to_lots(self, records: Records, here: int, hop: int = 0) -> pa.Table:
+        if hop + 1 == self.hops:
+            return _pack(records, records["lot"])
+        return self._towards(self.home(records["lot"]), records, here, hop)
+
+    def _towards(self, destination: np.ndarray, records: Records, here: int, hop: int) -> pa.Table:
+        settled = self.receivers ** (hop + 1)
+        return _pack(records, here - here % settled + destination % settled)
+
+
 def _lots(parts: Iterator[Records]) -> Iterator[Records]:
     while True:
         held, size = [], 0
@@ -86,52 +122,51 @@ def _lots(parts: Iterator[Records]) -> Iterator[Records]:
         yield {name: np.concatenate([part.pop(name) for part in held]) for name in list(held[0])}
 
 
-def _questions(lot: Records, owner_count: int) -> Iterator[pa.RecordBatch]:
+def _questions(lot: Records, routes: _Routes) -> pa.Table:
     """A lot is named after its first document. The records that bypass the owners have the count 0."""
-    name = lot["doc_id"][0]
+    name, size = lot["doc_id"][:1].copy(), len(lot["key"])
     firsts, counts = first_occurrences(lot["key"])
-    lot["count"] = np.zeros(len(lot["key"]), np.int32)
+    lot |= {"lot": np.repeat(name, size), "count": np.zeros(size, np.int32)}
     lot["count"][firsts] = counts
-    further = np.flatnonzero(lot["count"] == 0)
-    owner = (lot["key"][firsts] % owner_count).astype(np.min_scalar_type(owner_count))
-    for rows, addresses, bypass in ((firsts, owner, False), (further, np.full(len(further), name), True)):
-        mail = _pack(lot, rows, addresses)
-        size = len(mail["address"])
-        yield pa.record_batch({**mail, "lot": np.full(size, name), "bypass": np.full(size, bypass)})
+    further = take(lot, lot["count"] == 0)
+    asking = {column: lot.pop(column)[firsts] for column in list(lot)}
+    return pa.concat_tables([routes.to_owners(asking, routes.home(name)[0]), _pack(further, further["lot"], True)])
 
 
-def _answers(mail: pa.Table, from_first: Sequence[str]) -> pa.Table:
+def _answers(mail: pa.Table, from_first: Sequence[str], routes: _Routes) -> pa.Table:
     records = _unpack(mail)
-    lots = np.repeat(mail["lot"].to_numpy(), pc.list_value_length(mail["key"]).to_numpy())
     records["count"] = records["count"].astype(np.int64)
     if mail["bypass"][0].as_py():
         records |= {f"first_{name}": np.zeros_like(records[name]) for name in from_first}
-        return pa.table(_pack(records, np.arange(len(lots)), lots))
+        return _pack(records, records["lot"], bypass=True)
 
     order = np.argsort(records["key"])
     starts, sizes = runs(records["key"][order])
     records["count"][order] = np.repeat(np.add.reduceat(records["count"][order], starts), sizes)
     shared = np.flatnonzero(records["count"] > 1)
-    shared = shared[np.argsort(records["doc_id"][shared], kind="stable")]
-    records = take(records, shared)
+    records = take(records, shared[np.argsort(records["doc_id"][shared], kind="stable")])
     _, first, group = np.unique(records["key"], return_index=True, return_inverse=True)
     records |= {f"first_{name}": records[name][first][group] for name in from_first}
-    return pa.table(_pack(records, np.arange(len(shared)), lots[shared]))
+    return routes.to_lots(records, mail["address"][0].as_py())
 
 
 def _reunite(mail: pa.Table, answer_columns: Sequence[str]) -> Records:
-    records = _unpack(mail)
+    records = _unpack(mail.drop_columns("lot"))
     answered = np.flatnonzero(records["count"])
     answered = answered[np.argsort(records["key"][answered])]
     answer = answered[np.searchsorted(records["key"][answered], records["key"])]
     return records | {name: records[name][answer] for name in answer_columns}
 
 
-def _pack(records: Records, rows: np.ndarray, addresses: np.ndarray) -> dict[str, pa.Array]:
-    order = np.argsort(addresses, kind="stable")
+def _mail_schema(types: dict[str, str]) -> str:
+    return ", ".join(["address bigint, bypass boolean", *(f"{name} array<{kind}>" for name, kind in types.items())])
+
+
+def _pack(records: Records, addresses: np.ndarray, bypass: bool = False) -> pa.Table:
+    order = pc.sort_indices(addresses).to_numpy()
     starts, sizes = runs(addresses[order])
-    lists = {name: as_lists(column, sizes) for name, column in take(records, rows[order]).items()}
-    return {"address": pa.array(addresses[order[starts]], pa.int64()), **lists}
+    lists = {name: as_lists(column, sizes) for name, column in take(records, order).items()}
+    return pa.table({"address": addresses[order[starts]], "bypass": np.full(len(starts), bypass), **lists})
 
 
 def _unpack(mail: pa.Table) -> Records:

@@ -39,9 +39,10 @@ def test_dropping_documents_broadcasts_only_few_ids(spark):
         assert_same_rows(rest, docs.where("doc_id = 1"))
 
 
-@pytest.mark.parametrize("records_per_group", [1, 1_000])
-def test_shared_keys_come_back_with_their_count_and_first_holder(spark, monkeypatch, draw, records_per_group):
-    monkeypatch.setattr(shared_keys, "RECORDS_PER_GROUP", records_per_group)
+@pytest.mark.parametrize(("group", "receivers"), [(1_000, 1_000), (8, 4)], ids=["direct", "two relays"])
+def test_shared_keys_come_back_with_their_count_and_first_holder(spark, monkeypatch, draw, group, receivers):
+    monkeypatch.setattr(shared_keys, "RECORDS_PER_GROUP", group)
+    monkeypatch.setattr(shared_keys, "MAX_RECEIVERS", receivers)
     keys = {doc_id: [0, *draw.choices(range(-150, 150), k=5)] for doc_id in range(-20, 40)}
 
     def extract(chunk):
