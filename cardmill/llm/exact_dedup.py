@@ -152,9 +152,12 @@ class TextIndex:
 
     def _entries(self, homes: dict[int, str | None]) -> DataFrame:
         """The entries of some buckets. A bucket that has never received anything has no folder."""
-        wanted = {f"{self.folder}/{generation}/buckets/bucket={bucket}" for bucket, generation in homes.items()}
-        parents = {path.rpartition("/")[0] for path in wanted}
-        paths = wanted & {f"{parent}/{name}" for parent in parents for name in Folder(self.spark, parent).names()}
+        paths = [
+            f"{self.folder}/{generation}/buckets/{name}"
+            for generation in set(homes.values()) - {None}
+            for name in Folder(self.spark, f"{self.folder}/{generation}/buckets").names()
+            if name.startswith("bucket=") and homes.get(int(name.removeprefix("bucket="))) == generation
+        ]
         schema = from_arrow_schema(BUCKET)
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
         return rows.where(present("size"))

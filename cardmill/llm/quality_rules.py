@@ -130,7 +130,7 @@ def fit_label_model(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelM
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """Every row's ``quality_signals``, ``base_failed``, ``kept``, ``quality`` (the posterior) and ``objections``.
+    """Every row's ``quality_signals``, ``base_failed``, ``kept``, ``posterior`` and ``objections``.
 
     A document is kept unless it fails the base conditions or its posterior is below ``min_probability``.
     ``objections`` names the rules that voted against it. The texts are read once and never shuffled.
@@ -139,12 +139,12 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     are judged, and vote, like any other. Other columns are ignored; no rows give no rows.
     """
     signals = materialize(quality_signals(docs))
-    quality, failed = fit_label_model(signals, rules).probability(F.col("votes")), F.expr(BASE_FAILURE)
+    posterior, failed = fit_label_model(signals, rules).probability(F.col("votes")), F.expr(BASE_FAILURE)
     objections = F.array(*(F.when(F.col("votes")[n] == BAD, rule.name) for n, rule in enumerate(rules)))
     verdict = {
         "base_failed": failed,
-        "kept": ~failed & (quality >= min_probability),
-        "quality": quality,
+        "kept": ~failed & (posterior >= min_probability),
+        "posterior": posterior,
         "objections": F.concat_ws(",", objections),
     }
     return signals.withColumn("votes", _votes(rules)).withColumns(verdict).drop("votes")

@@ -59,7 +59,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Whether the quality rules keep each document, with its main counts, its posterior and the rules against it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_table(spark, source, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "quality", "objections")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "posterior", "objections")
 
 
 def byte_removals(spark: SparkSession, source: str) -> DataFrame:
