@@ -56,10 +56,12 @@ def find_fan_out(key: str, *tables: DataFrame) -> FanOut:
 
     A key that is moderate in each table can be too large in their product, which no sample would show. So the rows
     are counted exactly. For each table and for the join, fewer keys than partitions can be above the average.
+    A null key can be hot in a table, but joins nothing.
     """
     tagged = stack(rows.select(F.xxhash64(key).alias("key"), F.lit(n).alias("table")) for n, rows in enumerate(tables))
     counts = [F.greatest(F.count_if(F.col("table") == n), F.lit(1)).cast("double") for n in range(len(tables))]
-    sizes = tagged.groupBy("key").agg(F.array(*counts, math.prod(counts)).alias("sizes"))
+    product = F.when(F.col("key") == F.xxhash64(F.lit(None)), 0.0).otherwise(math.prod(counts))
+    sizes = tagged.groupBy("key").agg(F.array(*counts, product).alias("sizes"))
     partitions = shuffle_partitions(tagged.sparkSession)
     averages = (F.greatest(F.sum(sizes["sizes"][n]) / partitions, F.lit(MIN_HOT_ROWS)) for n in range(len(tables) + 1))
     measured = sizes.withColumn("limits", sizes.agg(F.array(*averages)).scalar())
