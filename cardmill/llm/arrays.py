@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 1 << 16
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -33,6 +34,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def as_rows(*columns: pa.Array) -> Iterator[tuple]:
+    """Columns of numbers as Python tuples, of which only a few exist at a time."""
+    for start in range(0, len(columns[0]), CHUNK_ROWS):
+        yield from zip(*(np.asarray(column.slice(start, CHUNK_ROWS)).tolist() for column in columns))
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Cut flat values into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

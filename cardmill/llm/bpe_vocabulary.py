@@ -137,7 +137,7 @@ class Vocabulary:
         return result
 
     def merge(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exact BPE: in each round every word applies its lowest merge wherever it fits, from the left."""
+        """Exact BPE: in each pass every word applies its lowest merge wherever it fits, from the left."""
         result, all_words = self._byte_tokens[data[ranges(starts, sizes)]], owners(sizes)
         is_long = sizes > LONG_WORD
         for start, end in zip(starts_of(sizes)[is_long], np.cumsum(sizes)[is_long]):

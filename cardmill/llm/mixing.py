@@ -40,7 +40,7 @@ class SourceMix:
         self.sources = materialize(summarize(self._sizes, "source", source_size=F.sum("size")))
 
     def cycling_weights(self, *weights: float) -> DataFrame:
-        """``(source, weight)`` for the sources in order of code points, null last, going round the given weights."""
+        """``(source, weight)``: the sources in order of code points, null last, take the given weights in turn."""
         ranked = OrderedRows(self.sources, [F.asc_nulls_last("source")]).numbered("rank")
         weight = F.lit(list(map(float, weights)))[(F.col("rank") % len(weights)).cast("int")]
         return project(ranked, "source", weight=weight)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.columns import present
 from cardmill.llm.arrays import (
     JoinedTexts,
+    as_rows,
     chunks,
     common_prefix,
     gram_hashes,
@@ -194,7 +195,7 @@ def _excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = [text.split() for text in utf8(chunk["text"])]
         wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
-        places = _rows(chunk["wanted"].value_parent_indices(), wanted["start"], wanted["end"])
+        places = as_rows(chunk["wanted"].value_parent_indices(), wanted["start"], wanted["end"])
         texts = [b" ".join(words[row][start:end]) + b" " for row, start, end in places]
         yield wanted.append_column("text", pa.array(texts, pa.binary()))
 
@@ -204,7 +205,7 @@ def _parse(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Record
     types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
     for chunk in chunks(batches):
         found = []
-        places = _rows(chunk["is_block"], chunk["doc_id"], chunk["start"], chunk["source_id"])
+        places = as_rows(chunk["is_block"], chunk["doc_id"], chunk["start"], chunk["source_id"])
         for text, (is_block, doc_id, offset, source_id) in zip(utf8(chunk["text"]), places):
             if is_block:
                 block = ReferenceBlock(text)
@@ -223,7 +224,3 @@ def _check_boundaries(windows: DataFrame) -> DataFrame:
     shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
     matched = join_on(windows, shared, "unmatched", hot_left=find_hot_keys(windows, "unmatched"))
     return matched.where(F.col("source_id") < F.col("doc_id")).drop("unmatched")
-
-
-def _rows(*columns: pa.Array) -> Iterator[tuple]:
-    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))

@@ -25,7 +25,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cardmill.functions.columns import tally
-from cardmill.llm.arrays import GOLDEN, JoinedTexts, as_lists, chunks, ranges, runs, sliding_min, starts_of, utf8
+from cardmill.llm.arrays import (
+    GOLDEN,
+    JoinedTexts,
+    as_lists,
+    as_rows,
+    chunks,
+    mix,
+    ranges,
+    runs,
+    sliding_min,
+    starts_of,
+    utf8,
+)
 from cardmill.llm.corpus import id_and_text, total_bytes, with_unique_ids
 from cardmill.llm.shared_keys import Records, take, with_shared_keys
 from cardmill.llm.spans import cut_spans, merge_spans
@@ -113,8 +125,11 @@ def _pick_suffixes(chunk: pa.RecordBatch, length: int, prefix: int) -> Records:
     first, size = runs(picked)
     at = picked[first].astype(np.int64)
     row = np.searchsorted(texts.starts, at, "right") - 1
+    fingerprint = np.zeros(len(at), np.uint64)
+    for offset in (*range(0, prefix - 8, 8), prefix - 8):
+        fingerprint = mix(fingerprint + texts.eight_bytes()[at + offset])
     return {
-        "key": texts.hashes(at, at + prefix).view(np.int64),
+        "key": fingerprint.view(np.int64),
         "doc_id": chunk["doc_id"].to_numpy()[row],
         "position": np.int32(at - texts.starts[row]),
         "start": np.int32(first - starts_of(windows)[row]),
@@ -180,7 +195,7 @@ def _fill_sorters(batches: Iterable[pa.RecordBatch], length: int, crowded: froze
     for chunk in chunks(batches):
         texts, ids = utf8(chunk["text"]), chunk["doc_id"].to_pylist()
         columns = (chunk["position"].value_parent_indices(), *(chunk[name].flatten() for name in PICK_FIELDS))
-        for row, position, start, size in zip(*(column.to_numpy().tolist() for column in columns)):
+        for row, position, start, size in as_rows(*columns):
             text, end = texts[row], start + size - 1 + length
             sorter.add(Suffix(text[position:end], text[start:position][::-1], ids[row], position))
             if len(sorter) >= SUFFIXES_PER_GROUP:

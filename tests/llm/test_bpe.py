@@ -35,7 +35,7 @@ def ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(vocabulary, library, texts):
     tokens = encode_texts(texts, vocabulary)

@@ -39,7 +39,7 @@ def test_the_most_exact_reading_of_a_notice_speaks(text):
     assert {found.label for found in SCANNER.scan(text.encode())[1] if not found.suppressed} == NOTICES[text]
 
 
-@settings(deadline=None, max_examples=1_000, derandomize=True)
+@settings(max_examples=1_000)
 @given(st.sampled_from(SIGNATURES), st.data())
 def test_the_prefilter_hides_no_match(signature, data):
     text = data.draw(st.from_regex(signature.pattern, fullmatch=True))
