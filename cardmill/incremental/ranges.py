@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmill.functions.columns import as_number
 from cardmill.sources.schemas import DATE
 
-# At most this many different values come to the driver; beyond that, neighbours are first lumped together.
+# At most this many different values are listed; beyond that, neighbours are first lumped together.
 MAX_LISTED_VALUES = 20_000
 LUMP_BITS = 10
 
