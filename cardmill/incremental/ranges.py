@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -15,8 +16,9 @@ from cardmill.sources.schemas import DATE
 MAX_LISTED_VALUES = 20_000
 LUMP_BITS = 10
 
-# A scan tests every page against every range, so the closest ranges are joined until this many are left.
+# A scan tests every page against every range, so only the widest gaps are left out, and none that saves too little.
 MAX_RANGES = 64
+MIN_GAP_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,7 @@ class Ranges:
             if len(listed := {lump for lump, in lumps.collect()}) <= MAX_LISTED_VALUES:
                 break
         values = sorted(listed - {None})
-        gaps = sorted((after - before, place) for place, (before, after) in enumerate(pairwise(values), 1))
-        cuts = sorted({0, len(values), *(place for gap, place in gaps[1 - MAX_RANGES :] if gap > 1)})
+        cuts = sorted({0, len(values), *_wide_gaps(values)})
         bounds = [(values[first] << bits, (values[end - 1] + 1 << bits) - 1) for first, end in pairwise(cuts)]
         return cls(bounds, None in listed)
 
@@ -50,3 +51,14 @@ class Ranges:
         literal = "date_from_unix_date({})".format if rows.schema[column].dataType == DATE else str
         tests = [f"{column} >= {literal(first)} AND {column} <= {literal(last)}" for first, last in self.bounds]
         return rows.where(" OR ".join([f"{column} IS NULL" if self.has_null else "false", *tests]))
+
+
+def _wide_gaps(values: list[int]) -> Iterator[int]:
+    """The places in ascending values before which a gap is worth leaving out."""
+    gaps = sorted(((after - before, place) for place, (before, after) in enumerate(pairwise(values), 1)), reverse=True)
+    covered = sum(gap for gap, _ in gaps)
+    for gap, place in gaps[: MAX_RANGES - 1]:
+        if gap <= max(MIN_GAP_SHARE * covered, 1):
+            return
+        covered -= gap
+        yield place
