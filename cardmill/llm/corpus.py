@@ -16,6 +16,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 FIRST_DERIVED_ID = 1 << 62
 
+# A task holds several copies of an Arrow batch, outside the heap. At Spark's default of 64 MB, which suits narrow
+# rows that never reach it, batches of documents would take more memory than all the work on them.
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The table ``<source>/<table>.parquet`` with whatever columns it has."""
@@ -27,7 +31,12 @@ def text_or_empty() -> Column:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just the id and the text, null being empty, so that no other column can clash with a working one."""
+    """Just the id and the text, null being empty, so that no other column can clash with a working one.
+
+    Every operator starts here, so this also lowers the session's size of Arrow batches, unless one has been set.
+    """
+    if docs.sparkSession.conf.get(BATCH_SIZE_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
     return project(docs, doc_id=F.col("doc_id").cast("bigint"), text=text_or_empty())
 
 

@@ -30,9 +30,9 @@ from cardmill.session import shuffle_partitions
 # Equally long arrays by column name.
 Records = dict[str, np.ndarray]
 
-RECORDS_PER_GROUP = 1_000_000
+RECORDS_PER_GROUP = 500_000
 OWNERS_PER_PARTITION = 3
-MAX_RECEIVERS = 20_000
+MAX_RECEIVERS = 10_000
 
 
 def with_shared_keys(
