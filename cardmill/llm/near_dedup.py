@@ -45,8 +45,10 @@ from cardmill.operators.joins import join_on
 from cardmill.operators.shaping import project
 from cardmill.operators.skew import HotKeys, find_hot_keys
 from cardmill.scratch import materialize, materialize_and_release
+from cardmill.session import shuffle_partitions
 
-SHINGLES_PER_TILE_SIDE = 500_000
+# A block of a tile holds an average partition's share of all shingles, within these bounds.
+MIN_BLOCK_SHINGLES, MAX_BLOCK_SHINGLES = 5_000, 500_000
 
 # A similarity that equals the threshold must not miss it by the rounding of a sum.
 ROUNDING = 1e-9
@@ -228,9 +230,11 @@ def _verify(members: DataFrame, vectors: DataFrame, threshold: float, hot: HotKe
 
     Members and probes are dealt into blocks of bounded size, and a tile holds one block of each.
     """
+    share = vectors.agg(tally("size")).first()[0] // shuffle_partitions(vectors.sparkSession)
+    per_block = min(max(share, MIN_BLOCK_SHINGLES), MAX_BLOCK_SHINGLES)
     blocks = {
-        "columns": F.ceil(F.sum("size") / SHINGLES_PER_TILE_SIDE),
-        "rows": F.ceil(F.sum(F.when(F.col("is_probe"), F.col("size"))) / SHINGLES_PER_TILE_SIDE),
+        "columns": F.ceil(F.sum("size") / per_block),
+        "rows": F.ceil(F.sum(F.when(F.col("is_probe"), F.col("size"))) / per_block),
     }
     sized = join_on(members, summarize(members, "group", **blocks), "group", hot_left=hot)
     rows, columns = F.col("rows"), F.col("columns")

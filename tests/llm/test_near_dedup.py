@@ -53,14 +53,14 @@ def test_equals_brute_force(spark, draw):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_buckets_that_span_many_tiles_lose_no_link(spark, draw, monkeypatch):
-    monkeypatch.setattr(near_dedup, "SHINGLES_PER_TILE_SIDE", 600)
+    monkeypatch.setattr(near_dedup, "MAX_BLOCK_SHINGLES", 600)
     texts, similarity = numbered(draw, groups_and_chains(draw) + ["copy " * 9] * 80), Similarity(0.7, rows=4)
     assert classes_of(spark, texts, similarity) == brute_force(texts, similarity)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, draw):
     text, other = prose(draw, 300), prose(draw, 300)
-    docs = documents(spark, [(3, text), (3, text), (8, edited(draw, text, 1)), (None, text.upper()), (9, other)])
+    docs = documents(spark, [(3, text), (3, text), (8, edited(draw, text, 1)), (None, f" {text}"), (9, other)])
     assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id IN (3, 9)").distinct())
 
 
