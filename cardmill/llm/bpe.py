@@ -23,8 +23,8 @@ from cardmill.llm.corpus import id_and_text
 from cardmill.operators.shaping import project
 
 # A word is encoded once per chunk, so larger chunks save work and take more memory.
-ENCODED_BYTES = 2 << 20
-DECODED_TOKENS = 1 << 19
+ENCODED_BYTES = 1 << 19
+DECODED_TOKENS = 1 << 18
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
