@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,8 +67,11 @@ class ParquetTable:
     history: str | None = None
 
     def loads(self) -> list[Load]:
-        """The writes that make up the table, oldest first. An append that stopped after its mark is completed."""
-        marks = (name.partition(".") for name in self._live(MARKS).names())
+        """The writes that make up the table, oldest first. One that stopped while it took effect is completed."""
+        if not (names := self._live(MARKS).names()):
+            self._finish_replacement()
+            names = self._live(MARKS).names()
+        marks = (name.partition(".") for name in names)
         loads = sorted(Load(int(number), unquote(label)) for number, _, label in marks)
         if loads:
             self._move_in(loads[-1])
@@ -142,16 +146,26 @@ class ParquetTable:
         if live.exists():
             live.rename(replaced)
         try:
-            written.rename(live)
+            _put_in_place(written, live)
         except BaseException:
             if replaced.exists() and not live.exists():
                 replaced.rename(live)
             raise
 
+    def _finish_replacement(self) -> None:
+        """A writer that is killed between its two renames leaves no table, which must not pass for an empty one."""
+        newest = Load(max((number for number, _ in self._set_aside()), default=0), "")
+        if self._aside(newest, "replaced").exists() and self._aside(newest, f"written/{MARKS}").exists():
+            _put_in_place(self._aside(newest, "written"), self._live())
+
     def _move_in(self, load: Load) -> None:
+        """Bring in what a marked write still has aside: appended files, or a partition whose old rows are gone."""
         written = self._aside(load, "written")
         for name in written.names():
-            if name.endswith(".parquet"):
+            if "=" in name:
+                if self._aside(load, "replaced").exists():
+                    _put_in_place(self._aside(load, f"written/{name}"), self._live(name))
+            elif name.endswith(".parquet"):
                 written.move_file(name, self._live())
 
     def _live(self, name: str = "") -> Folder:
@@ -168,6 +182,15 @@ class ParquetTable:
         return sorted((int(name.partition(".")[0]), name) for name in self._history.names() if name[0].isdigit())
 
 
+def _put_in_place(written: Folder, live: Folder) -> None:
+    """Rename a complete write to its place, unless another user of the table just has."""
+    try:
+        written.rename(live)
+    except (OSError, Py4JJavaError):
+        if written.exists() or not live.exists():
+            raise
+
+
 def open_target(spark: SparkSession, target: Target | str, schema: StructType) -> Target:
     """The given target, or a Parquet table if it is a path."""
     return ParquetTable(spark, target, schema) if isinstance(target, str) else target
