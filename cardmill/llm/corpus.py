@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The text as every operator sees it: null is empty, and bytes that are no UTF-8 count as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
