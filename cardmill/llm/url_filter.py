@@ -55,9 +55,11 @@ def judge_captures(captures: DataFrame, changes: DataFrame, key: str = "page_id"
     ``entry``, with its ``valid_from`` and ``valid_to``. The ``verdict`` is ``block``, ``allow``, ``unlisted``, or
     ``malformed`` for a null URL or one without a host; ``kept`` is true for ``allow`` and ``unlisted``.
 
-    Scheme, user, port, query, fragment, case, percent-encoding and empty path segments make no difference. A capture
-    without a time is judged by the final list. Every row gets a row, whether its key is null or repeated. Other
-    columns are ignored and not read. No captures give no rows, and an empty list blocks nothing.
+    Scheme, user, port, query, fragment, case, percent-encoding and empty path segments make no difference. As in a
+    browser, a backslash is a slash, and ``.`` and ``..`` in a path are followed.
+
+    A capture without a time is judged by the final list. Every row gets a row, whether its key is null or repeated.
+    Other columns are ignored and not read. No captures give no rows, and an empty list blocks nothing.
     """
     intervals = materialize(validity_intervals(changes))
     host, segments = _host_and_segments(F.col("url"))
@@ -108,11 +110,23 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _host_and_segments(url: Column) -> tuple[Column, Column]:
     def part(group: int) -> Column:
-        raw = F.regexp_extract(url, URL, group)
+        raw = F.regexp_extract(F.replace(url, F.lit("\\"), F.lit("/")), URL, group)
         return F.lower(F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw))
 
     host = F.nullif(F.btrim(part(1), F.lit("*.")), F.lit(""))
-    return host, F.array_remove(F.split(F.rtrim(part(2)), "/"), "")
+    return host, _resolved(F.split(F.rtrim(part(2)), "/"))
+
+
+def _resolved(segments: Column) -> Column:
+    """The path that a fetch asks for: ``..`` takes back the segment before it, and ``.`` and empty ones go."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    steps = F.array_remove(F.array_remove(segments, ""), ".")
+    followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
 
 
 def _time(column: str, missing: str) -> Column:
