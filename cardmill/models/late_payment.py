@@ -14,7 +14,7 @@ from cardmill.functions.money import total
 from cardmill.models.chance import with_features, with_learned_chance
 from cardmill.operators.groups import summarize
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys, per_key
+from cardmill.operators.skew import per_key, table_hot_keys
 from cardmill.plans.payments import with_payment_aggregates
 from cardmill.scratch import materialize
 from cardmill.sources.warehouse import Warehouse
@@ -33,8 +33,9 @@ def late_payment_model(spark: SparkSession, source: str, run_date: date = DEFAUL
     """
     warehouse = Warehouse(spark, source)
     is_owed = present("id_conta") & (F.col("vl_fatura") > 0) & (F.col("dt_vencimento") < first_of_month(run_date))
-    invoices = warehouse.read("invoices").where(is_owed)
-    outcomes, hot = _outcomes(invoices, warehouse.read("payments")), find_hot_keys(invoices, "id_conta")
+    invoices = warehouse.read("invoices")
+    outcomes = _outcomes(invoices.where(is_owed), warehouse.read("payments"))
+    hot = table_hot_keys("id_conta", invoices, nulls=False)
     described = per_key(outcomes, "id_conta", _with_track_record, _with_monthly_track_record, hot)
     examples = with_features(materialize(described), _signals())
     is_past = F.col("month") < first_of_month(run_date, -1)

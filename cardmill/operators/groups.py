@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill.functions.columns import ColumnOrName, present
-from cardmill.operators.shaping import stack
 from cardmill.operators.skew import HotKeys, find_hot_keys, is_hot, per_key, require_equal_types
 
 
@@ -17,24 +16,27 @@ def summarize(rows: DataFrame, /, *keys: ColumnOrName, **aggregates: Column) ->
     return rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
 
-def summarize_details(parents: DataFrame, details: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+def summarize_details(
+    parents: DataFrame, details: DataFrame, key: str, hot: HotKeys | None = None, /, **aggregates: Column
+) -> DataFrame:
     """Each parent, of which there is one per key, with aggregates over the details that have its key.
 
     The aggregates see the columns of both sides; a parent without details has one row of nulls. The join and
     the aggregation share a shuffle. The details of a hot key aren't shuffled at all: its one parent row is
-    broadcast to them.
+    broadcast to them, and its one row of aggregates back. The hot keys are looked for in ``details`` unless they
+    are given, and a given one needn't have any details.
     """
     details = details.where(present(key))
-    if hot := find_hot_keys(details, key):
-        require_equal_types(parents, details, [key])
-        busy = is_hot(key, hot)
-        parts = [
-            parents.where(~busy).join(details.where(~busy), key, "left"),
-            details.where(busy).join(F.broadcast(parents.where(busy)), key),
-        ]
-    else:
-        parts = [parents.join(details, key, "left")]
-    return stack(summarize(part, *parents.columns, **aggregates) for part in parts)
+    hot = find_hot_keys(details, key) if hot is None else hot
+    if not hot:
+        return summarize(parents.join(details, key, "left"), *parents.columns, **aggregates)
+
+    require_equal_types(parents, details, [key])
+    busy, together = is_hot(key, hot), F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    ordinary = summarize(parents.join(details.where(~busy), key, "left"), *parents.columns, _ordinary=together)
+    apart = summarize(details.where(busy).join(F.broadcast(parents.where(busy)), key), *parents.columns, _hot=together)
+    both = ordinary.join(F.broadcast(apart.select(key, "_hot")), key, "left")
+    return both.select(*parents.columns, *(F.coalesce("_hot", "_ordinary")[name].alias(name) for name in aggregates))
 
 
 def with_group_aggregates(rows: DataFrame, key: str, hot: HotKeys | None = None, /, **aggregates: Column) -> DataFrame:

@@ -21,12 +21,15 @@ from cardmill.functions.columns import ColumnOrName
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys, per_key
+from cardmill.operators.skew import HotKeys, find_hot_keys, per_key
 from cardmill.scratch import materialize
 
 BLOCK = "_block"
 ROW = "_row"
 
+# A row's tag, from ``monotonically_increasing_id``, holds its place in its block in this many low bits.
+PLACE_BITS = 33
+
 
 @dataclass(frozen=True)
 class BlockWindow:
@@ -108,7 +111,7 @@ class OrderedRows:
         self._blocks = materialize(in_order.withColumns(tags))
 
     def count(self) -> int:
-        return sum(size for size, _ in self._extents)
+        return sum(self._sizes)
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """The rows with their positions, from ``start`` and without gaps. This needs no further shuffle."""
@@ -125,7 +128,7 @@ class OrderedRows:
         in_block = Window.partitionBy(BLOCK, key).orderBy(ROW)
         results = {name: function.within(F.col(f"_{name}"), in_block) for name, function in functions.items()}
         return (
-            informed.repartitionById(len(self._extents), BLOCK)
+            informed.repartitionById(len(self._sizes), BLOCK)
             .withColumns(results)
             .sortWithinPartitions(ROW)
             .drop(BLOCK, ROW, *(f"_{name}" for name in functions))
@@ -145,20 +148,22 @@ class OrderedRows:
         )
 
     @cached_property
-    def _extents(self) -> list[tuple[int, int]]:
-        """The size and first row tag of each block in turn. Within a block the tags are consecutive."""
-        measured = summarize(self._blocks, BLOCK, size=F.count("*"), first=F.min(ROW))
-        filled = {block: (size, first) for block, size, first in measured.collect()}
-        return [filled.get(block, (0, 0)) for block in range(max(filled, default=0) + 1)]
+    def _sizes(self) -> list[int]:
+        """The size of each block in turn. This reads one column that is constant in a file, so a few bytes a page."""
+        filled = dict(self._blocks.groupBy(BLOCK).count().collect())
+        return [filled.get(block, 0) for block in range(max(filled, default=0) + 1)]
 
     def _position(self, start: int) -> Column:
-        starts = accumulate((size for size, _ in self._extents), initial=start)
-        shifts = ", ".join(f"{block_start - first}L" for block_start, (_, first) in zip(starts, self._extents))
-        return F.col(ROW) + F.get(F.expr(f"array({shifts})"), F.col(BLOCK))
+        starts = ", ".join(f"{block_start}L" for block_start in accumulate(self._sizes, initial=start))
+        return F.get(F.expr(f"array({starts})"), F.col(BLOCK)) + F.col(ROW).bitwiseAND((1 << PLACE_BITS) - 1)
 
 
 def per_key_in_order(
-    rows: DataFrame, key: str, order: Sequence[ColumnOrName], work: Callable[[DataFrame, Windowed], DataFrame]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[ColumnOrName],
+    work: Callable[[DataFrame, Windowed], DataFrame],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``per_key`` for work with ordered windows, which it adds through the function that it is passed.
 
@@ -172,7 +177,7 @@ def per_key_in_order(
     def in_blocks(part: DataFrame, **functions: BlockWindow) -> DataFrame:
         return OrderedRows(part, [key, *order]).windowed(key, **functions)
 
-    return per_key(rows, key, lambda ordinary: work(ordinary, whole), lambda hot: work(hot, in_blocks))
+    return per_key(rows, key, lambda ordinary: work(ordinary, whole), lambda busy: work(busy, in_blocks), hot)
 
 
 def values_at_places(

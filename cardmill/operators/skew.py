@@ -7,6 +7,7 @@ shuffle. It can't when one side was just aggregated on the join key, which is th
 from __future__ import annotations
 
 import math
+from collections import OrderedDict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -22,11 +23,17 @@ from cardmill.session import shuffle_partitions
 # composite keys and keeps tax ids out of query plans; a collision merely splits one more key.
 HotKeys = Mapping[int, int]
 
+# What ``xxhash64`` gives for null, which is its seed.
+NULL_KEY = 42
+
 Transform = Callable[[DataFrame], DataFrame]
 
 MIN_HOT_ROWS = 500
 COUNTED_SHARE = 0.02
 PIECES_PER_PARTITION = 4
+MAX_REMEMBERED_SEARCHES = 64
+
+_searches: OrderedDict[tuple, HotKeys] = OrderedDict()
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -42,6 +49,37 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     return dict(hot.select("key", F.ceil(PIECES_PER_PARTITION * size / average)).collect())
 
 
+def table_hot_keys(key: str, *tables: DataFrame, nulls: bool = True) -> HotKeys:
+    """The keys that are hot in any of some stored tables, for all the plans of an application to share.
+
+    Each table's key column is searched once, and again when its list of files or the number of partitions changes.
+    One without files is always searched. Pass a table unfiltered unless the plan wants only a small part of it; a
+    plan that drops the rows without a key turns off ``nulls``.
+    """
+    hot: dict[int, int] = {}
+    for table in tables:
+        for found, pieces in _search_once(table.select(key), key).items():
+            if nulls or found != NULL_KEY:
+                hot[found] = max(pieces, hot.get(found, 0))
+    return hot
+
+
+def forget_hot_keys() -> None:
+    """Have every table searched anew, such as after files were rewritten under their old names."""
+    _searches.clear()
+
+
+def _search_once(rows: DataFrame, key: str) -> HotKeys:
+    if not (files := frozenset(rows.inputFiles())):
+        return find_hot_keys(rows, key)
+    search = (key, rows.semanticHash(), hash(files), shuffle_partitions(rows.sparkSession))
+    if (hot := _searches.get(search)) is None:
+        hot = _searches[search] = find_hot_keys(rows, key)
+        if len(_searches) > MAX_REMEMBERED_SEARCHES:
+            _searches.popitem(last=False)
+    return hot
+
+
 class FanOut(NamedTuple):
     """How to spread some tables that are joined in turn on one key."""
 
@@ -60,7 +98,7 @@ def find_fan_out(key: str, *tables: DataFrame) -> FanOut:
     """
     tagged = stack(rows.select(F.xxhash64(key).alias("key"), F.lit(n).alias("table")) for n, rows in enumerate(tables))
     counts = [F.greatest(F.count_if(F.col("table") == n), F.lit(1)).cast("double") for n in range(len(tables))]
-    product = F.when(F.col("key") == F.xxhash64(F.lit(None)), 0.0).otherwise(math.prod(counts))
+    product = F.when(F.col("key") == NULL_KEY, 0.0).otherwise(math.prod(counts))
     sizes = tagged.groupBy("key").agg(F.array(*counts, product).alias("sizes"))
     partitions = shuffle_partitions(tagged.sparkSession)
     averages = (F.greatest(F.sum(sizes["sizes"][n]) / partitions, F.lit(MIN_HOT_ROWS)) for n in range(len(tables) + 1))

@@ -14,7 +14,7 @@ from cardmill.codes import (
 )
 from cardmill.operators.joins import flag_exists_by_category, join_attribute
 from cardmill.operators.shaping import project, unnest
-from cardmill.operators.skew import find_hot_keys, partition_unless_hot
+from cardmill.operators.skew import partition_unless_hot, table_hot_keys
 
 
 def live_enrolments(enrolments: DataFrame) -> DataFrame:
@@ -50,6 +50,6 @@ def with_insurance_flags(accounts: DataFrame, holders: DataFrame) -> DataFrame:
         "fl_possui_fatura_garantida": product.isin(*INVOICE_PROTECTION_PRODUCTS),
     }
     holders = holders.withColumnRenamed("cpf", "nu_cpf_cnpj")
-    hot = find_hot_keys(accounts, "nu_cpf_cnpj")
+    hot = table_hot_keys("nu_cpf_cnpj", accounts)
     once = partition_unless_hot(accounts, "nu_cpf_cnpj", hot).distinct()
     return flag_exists_by_category(once, holders, "nu_cpf_cnpj", categories, hot)

@@ -14,7 +14,7 @@ from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import nth_per_group, summarize
 from cardmill.operators.joins import join_dimension, join_on
 from cardmill.operators.shaping import project
-from cardmill.operators.skew import find_hot_keys, partition_unless_hot
+from cardmill.operators.skew import partition_unless_hot, table_hot_keys
 from cardmill.plans.accounts import with_card_product
 from cardmill.plans.payments import paid_up_to, with_payment_aggregates
 from cardmill.sources.warehouse import Warehouse
@@ -29,15 +29,15 @@ def monthly_billing(spark: SparkSession, source: str) -> DataFrame:
     ``paid`` counts payments of any date. ``paid_in_month`` is the part of it that the card snapshot can see.
     """
     warehouse = Warehouse(spark, source)
-    invoices = _dated_invoices(warehouse)
+    hot = table_hot_keys("id_conta", warehouse.read("invoices"))
     settled = with_payment_aggregates(
-        invoices,
+        _dated_invoices(warehouse),
         warehouse.read("payments"),
         paid=total("vl_pagamento"),
         paid_in_month=total("vl_pagamento", where=month_of("dt_pagamento") == month_of("dt_vencimento")),
     )
     return summarize(
-        with_card_product(settled, warehouse.read("accounts"), "left", find_hot_keys(invoices, "id_conta")),
+        with_card_product(settled, warehouse.read("accounts"), "left", hot),
         year_month_key("dt_vencimento").alias("year_month"),
         "id_produto",
         invoices=F.count("*"),
@@ -77,7 +77,8 @@ def payment_roll_rates(spark: SparkSession, source: str, run_date: date = DEFAUL
     owed = _dated_invoices(warehouse).where(is_owed)
     in_time = total("vl_pagamento", where=F.col("dt_pagamento") <= F.col("dt_vencimento"))
     invoices = with_payment_aggregates(owed, warehouse.read("payments"), paid=in_time)
-    invoices = partition_unless_hot(invoices, "id_conta", find_hot_keys(owed, "id_conta"))
+    hot = table_hot_keys("id_conta", warehouse.read("invoices"), nulls=False)
+    invoices = partition_unless_hot(invoices, "id_conta", hot)
     paid = F.sum("paid")
     state = F.when(paid >= F.sum("vl_fatura"), "paid").when(paid > 0, "short").otherwise("unpaid")
     states = summarize(invoices, "id_conta", month_of("dt_vencimento").alias("due_month"), from_state=state)

@@ -11,7 +11,7 @@ from cardmill.functions.money import MONEY
 from cardmill.functions.sketches import distinct_estimate, distinct_sketch
 from cardmill.operators.groups import summarize
 from cardmill.operators.joins import join_on
-from cardmill.operators.skew import find_hot_keys, partition_unless_hot
+from cardmill.operators.skew import partition_unless_hot, table_hot_keys
 from cardmill.plans.accounts import with_card_product
 from cardmill.plans.activity import approved
 from cardmill.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def approx_invoice_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """
     warehouse, keys = Warehouse(spark, source), ["id_produto", "due_month"]
     invoices = warehouse.read("invoices").where(present("id_conta", "dt_vencimento", "vl_fatura"))
-    hot, amount = find_hot_keys(invoices, "id_conta"), F.col("vl_fatura")
+    hot, amount = table_hot_keys("id_conta", warehouse.read("invoices"), nulls=False), F.col("vl_fatura")
 
     def grouped(rows: DataFrame) -> DataFrame:
         once = partition_unless_hot(rows, "id_conta", hot).dropDuplicates(["id_conta", "id_fatura"])

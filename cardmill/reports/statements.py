@@ -11,7 +11,7 @@ from cardmill.functions.money import MONEY_TOTAL, total
 from cardmill.operators.groups import summarize
 from cardmill.operators.ordering import Windowed, per_key_in_order, running_total
 from cardmill.operators.shaping import project, stack
-from cardmill.operators.skew import per_key
+from cardmill.operators.skew import HotKeys, per_key, table_hot_keys
 from cardmill.plans.activity import approved
 from cardmill.sources.warehouse import Warehouse
 
@@ -40,7 +40,12 @@ def account_ledger(spark: SparkSession, source: str) -> DataFrame:
     )
     # At equal times "payment" sorts before "purchase", as it should.
     order = ["entry_time", "entry_type", "entry_id"]
-    return per_key_in_order(stack([purchases, payments]), "id_conta", order, _with_balances)
+    hot = _busy_accounts(warehouse, "purchases", "payments")
+    return per_key_in_order(stack([purchases, payments]), "id_conta", order, _with_balances, hot)
+
+
+def _busy_accounts(warehouse: Warehouse, *tables: str) -> HotKeys:
+    return table_hot_keys("id_conta", *map(warehouse.read, tables), nulls=False)
 
 
 def _with_balances(entries: DataFrame, windowed: Windowed) -> DataFrame:
@@ -83,5 +88,6 @@ def purchases_by_billing_cycle(spark: SparkSession, source: str) -> DataFrame:
         "id_conta",
         lambda ordinary: cycles(ordinary.distinct()),
         lambda busy: cycles(summarize(busy.distinct(), "id_conta", "day", "due", **sums)),
+        _busy_accounts(warehouse, "purchases", "invoices"),
     )
     return compared.withColumn("difference", (F.col("billed") - F.col("purchased")).cast(MONEY_TOTAL))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, OrderedDict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -55,6 +55,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, overridden(spark, LARGE_DATA_SETTINGS):
         patch.setattr(skew, "MIN_HOT_ROWS", 1)
         patch.setattr(skew, "COUNTED_SHARE", 1.0)
+        patch.setattr(skew, "_searches", OrderedDict())
         patch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         yield
 

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardmill.operators.groups import summarize
-from cardmill.operators.skew import find_hot_keys, is_hot, partition_unless_hot, per_key, told_apart
-from tests.support import assert_same_rows, plan_of
+from cardmill.operators import skew
+from cardmill.operators.groups import summarize, summarize_details
+from cardmill.operators.skew import find_hot_keys, is_hot, partition_unless_hot, per_key, table_hot_keys, told_apart
+from cardmill.session import overridden
+from tests.support import assert_same_rows, frame, plan_of
 
 
 @pytest.fixture
@@ -28,6 +30,46 @@ def test_a_key_on_the_threshold_is_judged_alike_on_every_run(spark):
     assert find_hot_keys(eighths, "k") == find_hot_keys(eighths, "k")
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The key of every search that has read rows."""
+    keys = []
+    monkeypatch.setattr(skew, "find_hot_keys", lambda rows, key: keys.append(key) or find_hot_keys(rows, key))
+    return keys
+
+
+def test_a_stored_table_is_searched_once_per_key(spark, skewed, searched, tmp_path):
+    skewed.write.parquet(path := f"{tmp_path}/rows")
+    found = [table_hot_keys(key, spark.read.parquet(path)) for key in ("k", "id", "k", "id")]
+    assert list(map(len, found)) == [2, 0, 2, 0]
+    keyed = table_hot_keys("k", spark.read.parquet(path), nulls=False)
+    assert_same_rows(skewed.where(is_hot("k", keyed)).select("k").distinct(), [(7,)])
+    assert searched == ["k", "id"]
+
+
+def test_other_rows_or_partitions_need_a_new_search(spark, skewed, tmp_path):
+    skewed.write.parquet(path := f"{tmp_path}/rows")
+    assert len(table_hot_keys("k", spark.read.parquet(path))) == 2
+    assert len(table_hot_keys("k", spark.read.parquet(path).dropna())) == 1
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert not table_hot_keys("k", spark.read.parquet(path))
+    skewed.withColumn("k", F.lit(8).cast("bigint")).write.parquet(path, mode="append")
+    assert len(table_hot_keys("k", spark.read.parquet(path))) == 3
+
+
+def test_tables_without_files_are_always_searched_and_their_keys_united(skewed, searched):
+    parts = skewed.where("k = 7"), skewed.where("k IS NULL")
+    assert len(table_hot_keys("k", *parts)) == len(table_hot_keys("k", *parts)) == 2
+    assert len(searched) == 4
+
+
+@pytest.mark.parametrize(("wanted", "count"), [("true", 10_000), ("k < 0", 0)], ids=["still hot", "no details left"])
+def test_a_parent_stays_whether_or_not_its_hot_key_has_details(spark, skewed, wanted, count):
+    parents = frame(spark, [("hot", 7), ("single", -1), ("none", 5), ("keyless", None)], "name string, k bigint")
+    summed = summarize_details(parents, skewed.where(wanted), "k", find_hot_keys(skewed, "k"), ids=F.count("id"))
+    assert_same_rows(summed, [("hot", 7, count), ("single", -1, 1), ("none", 5, 0), ("keyless", None, 0)])
+
+
 def test_every_row_takes_exactly_one_way(skewed):
     def marked(way):
         return lambda rows: rows.withColumn("way", F.lit(way))
