@@ -26,6 +26,9 @@ from cardmill.operators.shaping import project
 ENCODED_BYTES = 1 << 19
 DECODED_TOKENS = 1 << 18
 
+# A word ends wherever white space follows anything else, and the words on one side don't depend on the other.
+WORD_END = re.compile(r"\S(?=[ \t\r\n])")
+
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file from any file system that the session reaches."""
@@ -62,11 +65,28 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
-    """The tokens of each text. Every distinct word among them is encoded once."""
+    """The tokens of each text. A long one is worked through chunk by chunk, which gives the same tokens."""
     specials = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
-    cut = [re.split(f"({specials})", text) if specials else [text] for text in texts]
-    parts, parts_per_text = [part for text in cut for part in text], np.array(list(map(len, cut)))
-    is_special = ranges(0, parts_per_text) % 2 == 1
+    cut = [list(_parts(text, specials)) for text in texts]
+    parts, text_of_part = [part for text in cut for part in text], owners(np.array(list(map(len, cut))))
+    some_parts = (parts[some] for some in even_slices(np.array(list(map(len, parts))), ENCODED_BYTES))
+    tokens, counts = map(np.concatenate, zip(*(_encode_parts(some, vocabulary) for some in some_parts)))
+    return as_lists(tokens, np.bincount(text_of_part, counts))
+
+
+def _parts(text: str, specials: str) -> Iterator[str]:
+    """A text's special tokens and what lies between them, cut at the first end of a word after every chunk."""
+    for place, part in enumerate(re.split(f"({specials})", text) if specials else [text]):
+        start, is_special = 0, place % 2 == 1
+        while not is_special and (word := WORD_END.search(part, start + ENCODED_BYTES)):
+            yield part[start : word.end()]
+            start = word.end()
+        yield part[start:]
+
+
+def _encode_parts(parts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all parts end to end, and how many each has. Every distinct word among them is encoded once."""
+    is_special = np.array([part in vocabulary.special for part in parts])
     words, words_per_part = split_words(parts, is_special)
 
     coded = words.dictionary_encode()
@@ -77,14 +97,17 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
     special_ids = np.int32([vocabulary.special[parts[part]] for part in np.flatnonzero(is_special)])
     special_words = starts_of(words_per_part)[is_special]
     places[special_words], counts[special_words] = len(tokens) + np.arange(len(special_ids)), 1
-    text_of_word = np.repeat(owners(parts_per_text), words_per_part)
     in_text_order = np.append(tokens, special_ids)[ranges(places, counts)]
-    return as_lists(in_text_order, np.bincount(text_of_word, counts, len(texts)))
+    return in_text_order, np.bincount(owners(words_per_part), counts, len(parts))
 
 
 def decode_tokens(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     tokens = lists.flatten().fill_null(-1).to_numpy()
     known = (tokens >= 0) & (tokens < len(vocabulary))
-    data, sizes = vocabulary.spell(tokens[known])
-    ends = np.bincount(owners(lists.value_lengths().to_numpy())[known], sizes, len(lists)).cumsum(dtype=np.int64)
+    data, offsets = bytearray(), np.zeros(len(tokens) + 1, np.int64)
+    for start in range(0, len(tokens), DECODED_TOKENS):
+        places = start + np.flatnonzero(known[start : start + DECODED_TOKENS])
+        spelled, offsets[places + 1] = vocabulary.spell(tokens[places])
+        data += spelled.data
+    ends = np.cumsum(offsets, out=offsets)[np.cumsum(lists.value_lengths().to_numpy())]
     return pa.array([str(data[low:high], "utf-8", "replace") for low, high in pairwise([0, *ends])], pa.string())

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cardmill.llm import bpe
 from cardmill.llm.arrays import starts_of
 from cardmill.llm.bpe import decode, decode_tokens, encode, encode_texts
 from cardmill.llm.bpe_vocabulary import Vocabulary
@@ -43,6 +45,27 @@ def test_any_texts_encode_as_in_the_library_and_decode_to_themselves(vocabulary,
     assert decode_tokens(tokens, vocabulary).to_pylist() == texts
 
 
+@settings(max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1), st.integers(1, 9))
+def test_the_size_of_chunks_changes_no_token(vocabulary, library, texts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "ENCODED_BYTES", size)
+        patch.setattr(bpe, "DECODED_TOKENS", size)
+        tokens = encode_texts(texts, vocabulary)
+        assert tokens.to_pylist() == [ids(library, text) for text in texts]
+        assert decode_tokens(tokens, vocabulary).to_pylist() == texts
+
+
+def test_a_long_text_takes_a_few_times_its_size_in_memory(vocabulary, draw):
+    text = f"{prose(draw, 1_000)}\n" * 1_500
+    tracemalloc.start()
+    try:
+        decode_tokens(encode_texts([text], vocabulary), vocabulary)
+        assert tracemalloc.get_traced_memory()[1] < 12 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_very_long_words(vocabulary, library, draw):
     texts = ["a" * 100_001, " " * 5_000 + "x", "".join(draw.choices("abcdefghijklmnop", k=100_000)), "=-" * 9_000]
     assert encode_texts(texts, vocabulary).to_pylist() == [ids(library, text) for text in texts]
