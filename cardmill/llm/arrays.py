@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 16
 
+TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -34,6 +37,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def single_spaced(text: bytes) -> bytes:
+    """A text's words with one space between them, without making an object of every word."""
+    return re.sub(b"   *", b" ", text.translate(TO_SPACES)).strip()
+
+
 def as_rows(*columns: pa.Array) -> Iterator[tuple]:
     """Columns of numbers as Python tuples, of which only a few exist at a time."""
     for start in range(0, len(columns[0]), CHUNK_ROWS):

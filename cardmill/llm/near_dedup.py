@@ -33,6 +33,7 @@ from cardmill.llm.arrays import (
     mix,
     ranges,
     runs,
+    single_spaced,
     starts_of,
     utf8,
 )
@@ -127,9 +128,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        texts = [text.split() for text in utf8(pc.utf8_lower(chunk["text"]))]
-        digests = [sha256(b" ".join(words)).digest() for words in texts]
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": digests, "words": list(map(len, texts))})
+        texts = list(map(single_spaced, utf8(pc.utf8_lower(chunk["text"]))))
+        digests = [sha256(text).digest() for text in texts]
+        words = [text.count(b" ") + 1 if text else 0 for text in texts]
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": digests, "words": words})
 
 
 def _shingles(chunk: pa.RecordBatch, width: int) -> Records:

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cardmill.llm import shared_keys
-from cardmill.llm.arrays import JoinedTexts, common_prefix, sliding_min
+from cardmill.llm.arrays import JoinedTexts, common_prefix, single_spaced, sliding_min
 from cardmill.llm.corpus import FIRST_DERIVED_ID, with_unique_ids, without
 from cardmill.llm.spans import merge_spans
 from tests.llm.corpora import by_id, documents
@@ -73,6 +73,11 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+@given(st.binary() | st.text("ab \t\n\v\f\r\x1c\x85\xa0").map(str.encode))
+def test_single_spacing_keeps_exactly_the_words(text):
+    assert single_spaced(text) == b" ".join(text.split())
+
+
 @given(st.lists(st.integers(0, 9)), st.integers(1, 12))
 def test_sliding_minimum(values, width):
     expected = [min(values[start : start + width]) for start in range(len(values) - width + 1)]
