@@ -223,7 +223,8 @@ def _unsettled(members: DataFrame, oddness: Column, threshold: float, hot: HotKe
         fullest_probe=F.max(F.when(is_probe, F.col("shared"))),
         lightest_probe=F.min(F.when(is_probe, F.col("total"))),
     )
-    members = members.where(may_match("fullest_probe", "lightest_probe"))
+    # Only the leading class needs a probe as its partner. A probe may match any member, and was bounded so above.
+    members = members.where(is_probe | may_match("fullest_probe", "lightest_probe"))
     return materialize(project(members, "group", "doc_id", "size", "label", is_probe=is_probe))
 
 

@@ -51,6 +51,18 @@ def test_equals_brute_force(spark, draw):
     assert classes_of(spark, texts) == brute_force(texts, Similarity())
 
 
+def test_an_extended_copy_joins_a_class_whose_leader_it_does_not_match(spark, draw):
+    # Made-up texts. The truncated copy has the smallest id and leads; the extended one matches only the original.
+    texts = {}
+    for first in range(0, 24, 3):
+        original = prose(draw, 1_000)
+        truncated, extended = " ".join(original.split()[:880]), f"{original} {prose(draw, 150)}"
+        texts.update(enumerate([truncated, original, extended], first))
+    expected = brute_force(texts, Similarity())
+    assert {size for _, size, _ in expected.values()} == {3}
+    assert classes_of(spark, texts) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_buckets_that_span_many_tiles_lose_no_link(spark, draw, monkeypatch):
     monkeypatch.setattr(near_dedup, "MAX_BLOCK_SHINGLES", 600)
