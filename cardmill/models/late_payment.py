@@ -36,7 +36,7 @@ def late_payment_model(spark: SparkSession, source: str, run_date: date = DEFAUL
     invoices = warehouse.read("invoices")
     outcomes = _outcomes(invoices.where(is_owed), warehouse.read("payments"))
     hot = table_hot_keys("id_conta", invoices, nulls=False)
-    described = per_key(outcomes, "id_conta", _with_track_record, _with_monthly_track_record, hot)
+    described = per_key(outcomes, "id_conta", _with_track_record, _with_monthly_track_record, hot, invoices.count())
     examples = with_features(materialize(described), _signals())
     is_past = F.col("month") < first_of_month(run_date, -1)
     scored = with_learned_chance(examples.where(~is_past), examples.where(is_past), "late")

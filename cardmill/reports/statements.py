@@ -48,6 +48,11 @@ def _busy_accounts(warehouse: Warehouse, *tables: str) -> HotKeys:
     return table_hot_keys("id_conta", *map(warehouse.read, tables), nulls=False)
 
 
+def _stored_rows(warehouse: Warehouse, *tables: str) -> int:
+    """The rows of some tables together, which can be counted without reading a column."""
+    return stack(warehouse.read(table).select("id_conta") for table in tables).count()
+
+
 def _with_balances(entries: DataFrame, windowed: Windowed) -> DataFrame:
     ledger = windowed(entries.distinct(), balance=running_total("amount"))
     return ledger.withColumn("balance", F.col("balance").cast(MONEY_TOTAL))
@@ -89,5 +94,6 @@ def purchases_by_billing_cycle(spark: SparkSession, source: str) -> DataFrame:
         lambda ordinary: cycles(ordinary.distinct()),
         lambda busy: cycles(summarize(busy.distinct(), "id_conta", "day", "due", **sums)),
         _busy_accounts(warehouse, "purchases", "invoices"),
+        _stored_rows(warehouse, "purchases", "invoices"),
     )
     return compared.withColumn("difference", (F.col("billed") - F.col("purchased")).cast(MONEY_TOTAL))
