@@ -40,8 +40,8 @@ def account_ledger(spark: SparkSession, source: str) -> DataFrame:
     )
     # At equal times "payment" sorts before "purchase", as it should.
     order = ["entry_time", "entry_type", "entry_id"]
-    hot = _busy_accounts(warehouse, "purchases", "payments")
-    return per_key_in_order(stack([purchases, payments]), "id_conta", order, _with_balances, hot)
+    hot, size = _busy_accounts(warehouse, "purchases", "payments"), _stored_rows(warehouse, "purchases", "payments")
+    return per_key_in_order(stack([purchases, payments]), "id_conta", order, _with_balances, hot, size)
 
 
 def _busy_accounts(warehouse: Warehouse, *tables: str) -> HotKeys:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmill.operators import skew
 from cardmill.operators.skew import find_hot_keys, is_hot
-from cardmill.reports.statements import purchases_by_billing_cycle
+from cardmill.reports.statements import account_ledger, purchases_by_billing_cycle
 from cardmill.session import overridden
 from tests.support import assert_same_rows, largest_partition_share, records
 
@@ -38,3 +38,10 @@ def test_billing_cycles_are_summed_in_small_tasks(run):
     )
     assert_same_rows(cycles, [(n, DUE, 5, 1, 3, 2) for n in accounts])
     assert largest_partition_share(cycles) < 1.5 * TASK_ROWS / ROWS
+
+
+@pytest.mark.parametrize("entries", [2, ROWS], ids=["ordinary accounts", "one busy account"])
+def test_balances_are_kept_in_small_tasks(run, entries):
+    ledger = run(account_ledger, purchases=records(PURCHASE, *((n, n // entries, "A", NOON, 1) for n in range(ROWS))))
+    assert_same_rows(ledger, [("purchase", n, n // entries, NOON, 1, n % entries + 1) for n in range(ROWS)])
+    assert largest_partition_share(ledger) < 1.5 * TASK_ROWS / ROWS
