@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmill.operators import skew
+from cardmill.operators.keys import assign_dense_ids
 from cardmill.operators.skew import find_hot_keys, is_hot
 from cardmill.reports.statements import account_ledger, purchases_by_billing_cycle
 from cardmill.session import overridden
@@ -45,3 +46,12 @@ def test_balances_are_kept_in_small_tasks(run, entries):
     ledger = run(account_ledger, purchases=records(PURCHASE, *((n, n // entries, "A", NOON, 1) for n in range(ROWS))))
     assert_same_rows(ledger, [("purchase", n, n // entries, NOON, 1, n % entries + 1) for n in range(ROWS)])
     assert largest_partition_share(ledger) < 1.5 * TASK_ROWS / ROWS
+
+
+@pytest.mark.parametrize("copies", [2, ROWS], ids=["few", "many"])
+def test_dense_ids_are_sorted_in_small_blocks(spark, copies):
+    rows = spark.range(ROWS + copies).select(F.least("id", F.lit(ROWS - 1)).alias("id"))
+    numbered = assign_dense_ids(rows, ["id"], "n")
+    assert_same_rows(numbered, [(n, n) for n in range(ROWS)])
+    blocks = numbered.select(F.input_file_name().alias("block")).groupBy("block").count()
+    assert max(size for _, size in blocks.collect()) < 1.5 * TASK_ROWS
