@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
 
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cardmill.llm import suffix_dedup, suffix_runs
+from cardmill.llm.queries import byte_removals
 from cardmill.llm.suffix_dedup import remove_repeated_bytes
 from cardmill.llm.suffix_runs import Suffix, decode_run, encode_run, mark_repeats, merge_runs
 from tests.llm.corpora import by_id, documents, edited, numbered, patchwork, prose
@@ -91,6 +93,17 @@ def test_the_best_partner_is_found_even_if_it_is_no_neighbour(contexts):
         assert [suffix.repeated_behind, suffix.repeated_ahead] == [max(side) for side in zip(*long_enough)]
 
 
+def test_a_shared_passage_is_cut_from_400_bytes_whatever_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) + end for letter, end in (("a", ""), ("b", ".")))
+    passages = [(short, 399, short), (long, 400, ""), ("é" * 200, 400, "")]
+    texts, expected = {}, {}
+    for doc_id, ((passage, size, rest), mark) in enumerate(zip(2 * passages, "!#$%&*")):
+        texts[doc_id] = mark + passage + mark
+        expected[doc_id] = size + 2, size - len(rest), int(not rest), sha256((mark + rest + mark).encode()).hexdigest()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(byte_removals(spark, str(tmp_path)), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
 def test_a_cut_character_leaves_valid_text(spark):
     cut = remove_repeated_bytes(documents(spark, {1: "12345678é", 2: "12345678è"}), 8)
     assert by_id(cut, "remainder", "text") == {1: (b"\xa9", "�"), 2: (b"\xa8", "�")}
